@@ -23,14 +23,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Storage partition column ``column`` computed from a row by ``derive``."""
+    """Storage partition column ``column`` computed from a row by ``derive``.
+
+    ``source`` names the row column the partition is derived from and
+    ``bound`` maps a value of it to the partition value it falls in; together
+    they turn a range filter on the source into a partition filter, which the
+    optimizer cannot infer by itself.
+    """
 
     column: str
     derive: Callable[[], Column]
+    source: str | None = None
+    bound: Callable[[Column], Column] | None = None
 
     def tag(self, df: DataFrame) -> DataFrame:
         return df.withColumn(self.column, self.derive())
 
+    def prune(self, ts: str, start, end) -> Column:
+        """Partition predicate implied by ``start <= ts < end`` (TRUE if unknown)."""
+        if self.bound is None or ts != self.source:
+            return F.lit(True)
+        return (F.col(self.column) >= self.bound(F.lit(start))) & (F.col(self.column) <= self.bound(F.lit(end)))
+
 
 class BatchKeyError(ValueError):
     """A merge batch holds NULL or repeated keys."""
@@ -83,7 +97,6 @@ def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: st
 
 def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
     """Replace the whole table (rows and schema) with ``df``."""
-    spark = df.sparkSession
     if partitioning is None:
         df.write.mode("overwrite").parquet(path)
         return
@@ -91,7 +104,6 @@ def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None
     (tagged.hint("rebalance", partitioning.column)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partitioning.column).parquet(path))
-    del spark
 
 
 def append(df: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
@@ -211,7 +223,8 @@ def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
         append(inside, path, partitioning)
         return
     target = read_table(spark, path, partitioning, keep_partition_column=True)
-    touched = _partition_values(target.where(in_range), partitioning.column)
+    touched = _partition_values(target.where(partitioning.prune(ts, start, end) & in_range),
+                                partitioning.column)
     batch_staging = _staging_path(path)
     try:
         staged = _stage(inside, batch_staging, partitioning)

@@ -84,7 +84,7 @@ MART_SCHEMA = StructType([
 
 # Fact and staged-trip tables are stored by pickup month; a trip's key holds
 # its pickup time, so a key never moves between partitions.
-PICKUP_MONTH = Partitioning("pickup_month", lambda: month_text("pickup_datetime"))
+PICKUP_MONTH = Partitioning("pickup_month", lambda: month_text("pickup_datetime"), "pickup_datetime", month_text)
 
 SERVICE_GREEN = "Green"
 SERVICE_YELLOW = "Yellow"
