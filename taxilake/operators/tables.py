@@ -58,9 +58,16 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a written table."""
+    """True when ``path`` holds table data: a data file or a partition folder.
+
+    A folder left by writing an empty partitioned frame holds only markers and
+    counts as no table, so the next load is a first load.
+    """
     fs, p = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
+    if not fs.exists(p):
+        return False
+    return any(not (st.getPath().getName().startswith("_") or st.getPath().getName().startswith("."))
+               for st in fs.listStatus(p))
 
 
 def _remove_staging(spark: SparkSession, path: str) -> None:
@@ -75,9 +82,14 @@ def _staging_path(path: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, partitioning: Partitioning | None = None,
-               keep_partition_column: bool = False) -> DataFrame:
-    """Read a table; schemas of older files are merged by name."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+               keep_partition_column: bool = False, schema=None) -> DataFrame:
+    """Read a table; schemas of older files are merged by name.
+
+    With ``schema`` (which then includes the partition column) the files'
+    schemas are not inspected, and a table without data files reads as empty.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
+    df = reader.parquet(path)
     if partitioning is not None and not keep_partition_column:
         df = df.drop(partitioning.column)
     return df
@@ -114,7 +126,9 @@ def append(df: DataFrame, path: str, partitioning: Partitioning | None = None) -
 def _stage(df: DataFrame, path: str, partitioning: Partitioning | None) -> DataFrame:
     """Write ``df`` to a staging folder and read it back, cutting its lineage."""
     _write(df, path, partitioning, "overwrite")
-    return read_table(df.sparkSession, path, partitioning, keep_partition_column=True)
+    schema = (partitioning.tag(df) if partitioning is not None and partitioning.column not in df.columns
+              else df).schema
+    return read_table(df.sparkSession, path, partitioning, keep_partition_column=True, schema=schema)
 
 
 def _partition_values(df: DataFrame, column: str) -> list:
@@ -195,6 +209,8 @@ def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning
     try:
         staged = _stage(batch, batch_staging, partitioning)
         touched = _partition_values(staged, partitioning.column)
+        if not touched:
+            return
         target = read_table(spark, path, partitioning, keep_partition_column=True)
         batch_keys = staged.select(*keys).where(
             F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()

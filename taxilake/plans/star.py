@@ -353,7 +353,7 @@ def build_star(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataF
 # Jobs over a data folder holding the raw tables: each takes (spark, root).
 
 
-def _raw(spark, root: str):
+def raw_inputs(spark, root: str):
     return (read(spark, root, "green_tripdata"), read(spark, root, "yellow_tripdata"),
             read(spark, root, "payment_types"), read(spark, root, "taxi_zones"))
 
@@ -380,13 +380,13 @@ def dev_sample_trips(spark, root: str) -> DataFrame:
 
 def union_service_trips(spark, root: str) -> DataFrame:
     """Staged green and yellow trips of ``root``, stacked."""
-    green, yellow, _, _ = _raw(spark, root)
+    green, yellow, _, _ = raw_inputs(spark, root)
     return union_services(stage_green(green), stage_yellow(yellow))
 
 
 def clean_service_trips(spark, root: str) -> DataFrame:
     """Deduplicated, labelled and keyed trips of ``root``."""
-    green, yellow, payments, _ = _raw(spark, root)
+    green, yellow, payments, _ = raw_inputs(spark, root)
     return clean_trips(union_services(stage_green(green), stage_yellow(yellow)), payments)
 
 
@@ -397,7 +397,7 @@ def zone_dimension_table(spark, root: str) -> DataFrame:
 
 def _fresh_fact_table(spark, root: str) -> str:
     path = f"{work_dir(spark, 'trip_facts')}/trip_facts"
-    load_fact_table(facts_from_raw(*_raw(spark, root)), path)
+    load_fact_table(facts_from_raw(*raw_inputs(spark, root)), path)
     return path
 
 
@@ -418,11 +418,11 @@ def monthly_zone_revenue_mart(spark, root: str) -> DataFrame:
 
 def star_schema_build(spark, root: str) -> DataFrame:
     """Run the whole star model into a fresh folder and return its mart table."""
-    paths = build_star(*_raw(spark, root), out_dir=work_dir(spark, "star"))
+    paths = build_star(*raw_inputs(spark, root), out_dir=work_dir(spark, "star"))
     return read_table(spark, paths["monthly_zone_revenue"])
 
 
 def star_check_report(spark, root: str) -> DataFrame:
     """The star model's check report after a full build."""
-    paths = build_star(*_raw(spark, root), out_dir=work_dir(spark, "star"))
+    paths = build_star(*raw_inputs(spark, root), out_dir=work_dir(spark, "star"))
     return read_table(spark, paths["star_checks"])
