@@ -50,7 +50,7 @@ class BatchKeyError(ValueError):
     """A merge batch holds NULL or repeated keys."""
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -63,7 +63,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     A folder left by writing an empty partitioned frame holds only markers and
     counts as no table, so the next load is a first load.
     """
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return False
     return any(not (st.getPath().getName().startswith("_") or st.getPath().getName().startswith("."))
@@ -72,7 +72,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def _remove_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created during the current load."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -123,6 +123,30 @@ def append(df: DataFrame, path: str, partitioning: Partitioning | None = None) -
     _write(df, path, partitioning, "append")
 
 
+class SchemaConflict(ValueError):
+    """A batch column has another type than the table's column of that name."""
+
+
+def append_evolving(batch: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
+    """Append, letting the table gain the batch's new columns; none is dropped.
+
+    Old rows read NULL for a new column; a table column the batch lacks is
+    NULL in the batch. A column whose type differs is refused.
+    """
+    spark = batch.sparkSession
+    if table_exists(spark, path):
+        current = read_table(spark, path, partitioning).schema
+        have = {f.name.lower(): f for f in batch.schema.fields}
+        for f in current.fields:
+            mine = have.get(f.name.lower())
+            if mine is not None and mine.dataType != f.dataType:
+                raise SchemaConflict(f"{f.name}: table has {f.dataType.simpleString()}, "
+                                     f"batch has {mine.dataType.simpleString()}")
+        missing = [f for f in current.fields if f.name.lower() not in have]
+        batch = batch.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+    append(batch, path, partitioning)
+
+
 def _stage(df: DataFrame, path: str, partitioning: Partitioning | None) -> DataFrame:
     """Write ``df`` to a staging folder and read it back, cutting its lineage."""
     _write(df, path, partitioning, "overwrite")

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.tables import load_after_high_water, merge, read_table
 from taxilake.plans import star
+from taxilake.functions import months_touched
 from taxilake.plans.analytics import _between
+from taxilake.plans.windowed import file_month
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -172,7 +174,6 @@ def load_after_high_water_job(spark: SparkSession, root: str) -> DataFrame:
 def monthly_fact_loads(spark: SparkSession, root: str) -> DataFrame:
     """Load the fact table file month by month, 2019-01 to 2021-06, with the
     strict high-water rule; returns the table at the end."""
-    from taxilake.plans.windowed import file_month, months_touched
     green, yellow, payments, zones = star.raw_inputs(spark, root)
     path = f"{work_dir(spark, 'monthly-loads')}/trip_facts"
     for month in months_touched("2019-01-01", "2021-06-30"):
@@ -180,3 +181,39 @@ def monthly_fact_loads(spark: SparkSession, root: str) -> DataFrame:
                                     yellow.where(file_month(F.col("filename")) == month), payments, zones)
         star.load_fact_table(batch, path)
     return star.read_fact_table(spark, path)
+
+
+def load_seeds(spark: SparkSession, csv_by_name: dict[str, str], out_dir: str) -> DataFrame:
+    """Load lookup CSV files with their declared types as tables under ``out_dir``.
+
+    Returns one row per table: ``table_name, row_count, null_codes,
+    repeated_codes`` (rows with a NULL code, the first column; distinct codes
+    used more than once). A check report, including the windowed payment
+    name not being NULL, is written beside the tables as ``seed_checks``.
+    """
+    from taxilake.operators import quality as q
+    from taxilake.operators.tables import overwrite
+    from taxilake.sources.files import load_seed
+    from taxilake.sources.schemas import SEEDS
+    out, reports = None, []
+    for name, path in csv_by_name.items():
+        table_path = f"{out_dir.rstrip('/')}/{name}"
+        overwrite(load_seed(spark, path, SEEDS[name]), table_path)
+        table = read_table(spark, table_path)
+        code = table.columns[0]
+        per_code = table.groupBy(code).agg(F.count(F.lit(1)).alias("n"))
+        row = per_code.agg(
+            F.sum("n").cast("bigint").alias("row_count"),
+            F.coalesce(F.sum(F.when(F.col(code).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_codes"),
+            F.count_if(F.col(code).isNotNull() & (F.col("n") > 1)).cast("bigint").alias("repeated_codes"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "null_codes", "repeated_codes")
+        out = row if out is None else out.unionByName(row)
+        checks = [q.not_null(code), q.unique(code)]
+        if name == "payment_lookup":
+            checks.append(q.not_null("payment_type_name"))
+        reports.append(q.run_checks(table, name, checks))
+    report = reports[0]
+    for r in reports[1:]:
+        report = report.unionByName(r)
+    overwrite(report, f"{out_dir.rstrip('/')}/seed_checks")
+    return out

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions import composite_hash, month_text, time_text, to_long
+from taxilake.functions import composite_hash, month_text, months_touched, time_text, to_long
 from taxilake.operators import quality as q
 from taxilake.operators.dedup import keep_latest
 from taxilake.operators.joins import lookup
@@ -63,17 +63,6 @@ def _ts(value) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def months_touched(start, end) -> list[str]:
-    """``YYYY-MM`` of every calendar month the closed range ``[start, end]`` touches."""
-    s = dt.date.fromisoformat(str(start)[:10])
-    e = dt.date.fromisoformat(str(end)[:10])
-    out, y, m = [], s.year, s.month
-    while (y, m) <= (e.year, e.month):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def align_to_landing(raw: DataFrame, taxi_type: str, extracted_at) -> DataFrame:
     """Raw rows of one service in the landing table's 24 columns.
 
