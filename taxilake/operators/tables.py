@@ -223,6 +223,35 @@ def delete_insert(batch: DataFrame, path: str, keys: Sequence[str], partitioning
     _replace_keys(batch, path, keys, partitioning, key_fixes_partition)
 
 
+def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[Column],
+                    prefer_names: Sequence[str], partitioning: Partitioning,
+                    tiebreak_columns: Sequence[str] | None = None) -> None:
+    """Merge keeping, per key, the best row of table and batch together.
+
+    Rows are ranked by ``prefer`` (e.g. newest version first), remaining ties
+    by the other columns ascending, NULL last. Unlike :func:`merge` the result
+    does not depend on how rows were split into batches or on their order, so
+    replaying a batch changes nothing.
+    """
+    from taxilake.operators.dedup import keep_first
+    spark = batch.sparkSession
+    batch_staging = _staging_path(path)
+    try:
+        staged = _stage(batch, batch_staging, partitioning)
+        touched = _partition_values(staged, partitioning.column)
+        if not touched:
+            return
+        if table_exists(spark, path):
+            target = read_table(spark, path, partitioning, keep_partition_column=True)
+            pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged)
+        else:
+            target, pool = staged, staged
+        best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
+        _swap_partitions(spark, path, best, touched, partitioning, target)
+    finally:
+        _remove_staging(spark, batch_staging)
+
+
 def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
                   key_fixes_partition: bool) -> None:
     spark = batch.sparkSession

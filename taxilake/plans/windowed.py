@@ -129,13 +129,14 @@ def land_months(raw_by_service: dict[str, DataFrame], start, end, extracted_at,
 
 
 def stage_rows(landed: DataFrame, payment_lookup: DataFrame, start=None, end=None,
-               dedup: bool = True) -> DataFrame:
+               dedup: bool = True, keep_version: bool = False) -> DataFrame:
     """Stage landed rows: unify service columns, drop incomplete rows, keep the
     newest extraction per trip, hash the trip id and label the payment.
 
     With ``start``/``end`` only pickups in ``[start, end)`` are kept. The
     implied "yellow or green pickup in range" predicate is added so that the
     filter reaches the Parquet scan. Without ``dedup`` every row is kept.
+    With ``keep_version`` the ``extracted_at`` column is kept as well.
     """
     rows = landed
     if start is not None:
@@ -167,7 +168,7 @@ def stage_rows(landed: DataFrame, payment_lookup: DataFrame, start=None, end=Non
     if dedup:
         rows = keep_latest(rows.select(*STAGED_COLUMNS, "extracted_at"), DEDUP_KEY, "extracted_at",
                            tiebreak_columns=STAGED_COLUMNS)
-    return rows.select(*STAGED_COLUMNS)
+    return rows.select(*STAGED_COLUMNS, *(["extracted_at"] if keep_version else []))
 
 
 def staged_trip_checks() -> list[q.Check]:

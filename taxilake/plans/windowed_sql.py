@@ -170,3 +170,13 @@ select * from ({staged_sql("(" + landed_sql(["2020-01", "2020-02", "2020-03", "2
                           "2020-01-01 00:00:00", "2020-04-01 00:00:00")}) s
 where trip_id is not null
 """
+
+STREAM_STAGE_TRIPS_SQL = f"select * from ({staged_sql('trip_extracts', None, None)}) s where trip_id is not null"
+
+STREAM_DAILY_REPORT_SQL = f"""
+select cast(pickup_datetime as date) as pickup_date, taxi_type, payment_type, count(*) as trip_count,
+       sum(fare_amount) as total_fare, sum(tip_amount) as total_tip, sum(total_amount) as total_amount,
+       sum(trip_distance) as total_distance
+from ({STREAM_STAGE_TRIPS_SQL}) s
+group by 1, 2, 3
+"""
