@@ -17,24 +17,42 @@ from taxilake.functions.util import as_col
 MONEY = "decimal(18,3)"
 
 
-def to_int(col, strict: bool = True) -> Column:
-    """Integer from a number or numeric text, rounding half to even.
+def _integral(c: Column, target: str, strict: bool, source: str) -> Column:
+    if source == "integer":
+        return c.cast(target) if strict else c.try_cast(target)
+    if source == "float":
+        # rint rounds a double half to even without leaving floating point.
+        return F.rint(c).cast(target) if strict else F.rint(c).try_cast(target)
+    # Text goes through an exact decimal and rounds half away from zero.
+    if strict:
+        return F.round(c.cast("decimal(38,9)"), 0).cast(target)
+    return F.round(c.try_cast("decimal(38,9)"), 0).try_cast(target)
+
+
+def to_int(col, strict: bool = True, source: str = "float") -> Column:
+    """Integer code from a ``float`` (double), ``integer`` or ``text`` column.
 
-    The value goes through ``decimal(38,9)`` so that text such as ``'1.0'`` and
-    doubles such as ``2.5`` round the same way.
+    A fractional double is rounded half to even (2.5 gives 2, 2.7 gives 3);
+    text such as ``'1.0'`` is read as an exact number and rounded half away
+    from zero (``'2.5'`` gives 3). A strict cast fails the job on a value it
+    cannot represent; a lenient one gives NULL.
     """
-    c = as_col(col)
-    if strict:
-        return F.bround(c.cast("decimal(38,9)"), 0).cast("int")
-    return F.bround(c.try_cast("decimal(38,9)"), 0).try_cast("int")
+    return _integral(as_col(col), "int", strict, source)
 
 
-def to_long(col, strict: bool = True) -> Column:
+def to_long(col, strict: bool = True, source: str = "float") -> Column:
     """Like :func:`to_int`, to a 64-bit integer."""
-    c = as_col(col)
-    if strict:
-        return F.bround(c.cast("decimal(38,9)"), 0).cast("bigint")
-    return F.bround(c.try_cast("decimal(38,9)"), 0).try_cast("bigint")
+    return _integral(as_col(col), "bigint", strict, source)
+
+
+def source_kind(data_type) -> str:
+    """``integer``, ``float`` or ``text``: how :func:`to_int` should read a column of ``data_type``."""
+    name = data_type.typeName()
+    if name in ("byte", "short", "integer", "long"):
+        return "integer"
+    if name in ("float", "double", "decimal"):
+        return "float" if name != "decimal" else "text"
+    return "text"
 
 
 def to_money(col, strict: bool = True) -> Column:

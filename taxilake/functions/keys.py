@@ -16,12 +16,13 @@ from taxilake.functions.util import as_col
 # common dbt_utils surrogate-key macro, so ids stay comparable with it).
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
-
-
 def time_text(col) -> Column:
-    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text, the form keys hash."""
-    return F.date_format(as_col(col), TIME_TEXT)
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text, the form keys hash.
+
+    The first 19 characters of the ISO text form, which is much cheaper than
+    a pattern formatter and drops any fraction of a second.
+    """
+    return F.substring(as_col(col).cast("string"), 1, 19)
 
 
 def surrogate_key(*parts, sep: str = "-") -> Column:

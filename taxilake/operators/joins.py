@@ -1,8 +1,12 @@
 """Lookup joins of trip facts to small dimensions.
 
-A dimension is broadcast only after its size is proven: reading at most
-``max_rows + 1`` rows shows whether it fits. A larger side falls back to a
-shuffle join that Catalyst and adaptive execution plan as they see fit.
+No broadcast is forced. Spark broadcasts a join side only when its size,
+estimated from the files it reads, is under
+``spark.sql.autoBroadcastJoinThreshold`` (set by the session helpers), and
+adaptive execution re-checks the real size at run time; a larger side falls
+back to a shuffle join. The fixed lookups (265 zones, 7 payment codes) stay
+far below the threshold, so they are broadcast and the fact side never
+shuffles for them.
 """
 
 from __future__ import annotations
@@ -12,32 +16,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast if it holds at most ``max_rows`` rows."""
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "left",
-           max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup(fact: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``fact`` to the lookup ``dim``; ``how`` is ``left`` or ``inner``."""
-    return fact.join(bounded_broadcast(dim, max_rows), on, how)
+    return fact.join(dim, on, how)
 
 
 def lookup_roles(fact: DataFrame, dim: DataFrame, key: str, roles: dict[str, str],
-                 columns: dict[str, str], max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 columns: dict[str, str]) -> DataFrame:
     """Join one dimension once per role, e.g. as pickup and as dropoff zone.
 
     ``roles`` maps a role prefix to the fact column holding its key;
     ``columns`` maps dimension columns to output suffixes. Each role gets
     ``{prefix}_{suffix}`` columns, NULL where no dimension row matches.
     """
-    side = bounded_broadcast(dim.select(key, *columns), max_rows)
+    side = dim.select(key, *columns)
     out = fact
     for prefix, fact_key in roles.items():
         renamed = side.select(F.col(key).alias(f"__{prefix}_key"),

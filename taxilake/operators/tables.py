@@ -13,6 +13,7 @@ partitions.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Callable
@@ -155,6 +156,20 @@ def _stage(df: DataFrame, path: str, partitioning: Partitioning | None) -> DataF
     return read_table(df.sparkSession, path, partitioning, keep_partition_column=True, schema=schema)
 
 
+def listed_partitions(spark: SparkSession, path: str, column: str) -> list:
+    """Values of the storage partitions of ``path``, read from the folder names."""
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    values = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{column}="):
+            value = unquote(name.split("=", 1)[1])
+            values.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return values
+
+
 def _partition_values(df: DataFrame, column: str) -> list:
     # One value per storage partition touched: bounded by the partition count,
     # not by rows.
@@ -175,7 +190,7 @@ def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touche
     staging = _staging_path(path)
     try:
         staged = _stage(new_rows, staging, partitioning)
-        filled = set(_partition_values(staged, partitioning.column))
+        filled = set(listed_partitions(spark, staging, partitioning.column))
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(partitioning.column).parquet(path)
         emptied = [v for v in touched if v not in filled]
@@ -210,8 +225,7 @@ def merge(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partit
     read and rewritten; otherwise the partitions holding matched keys are
     found with a semi-join first.
     """
-    check_batch_keys(batch, keys)
-    _replace_keys(batch, path, keys, partitioning, key_fixes_partition)
+    _replace_keys(batch, path, keys, partitioning, key_fixes_partition, check_keys=True)
 
 
 def delete_insert(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
@@ -220,7 +234,7 @@ def delete_insert(batch: DataFrame, path: str, keys: Sequence[str], partitioning
 
     Batch keys may repeat; a NULL batch key deletes nothing.
     """
-    _replace_keys(batch, path, keys, partitioning, key_fixes_partition)
+    _replace_keys(batch, path, keys, partitioning, key_fixes_partition, check_keys=False)
 
 
 def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[Column],
@@ -238,32 +252,47 @@ def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Se
     batch_staging = _staging_path(path)
     try:
         staged = _stage(batch, batch_staging, partitioning)
-        touched = _partition_values(staged, partitioning.column)
+        touched = listed_partitions(spark, batch_staging, partitioning.column)
         if not touched:
             return
-        if table_exists(spark, path):
+        if not table_exists(spark, path):
+            target, pool = staged, staged
+        else:
             target = read_table(spark, path, partitioning, keep_partition_column=True)
             pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged)
-        else:
-            target, pool = staged, staged
         best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
         _swap_partitions(spark, path, best, touched, partitioning, target)
     finally:
         _remove_staging(spark, batch_staging)
 
 
+def _first_load(spark: SparkSession, staging: str, staged: DataFrame, path: str,
+                partitioning: Partitioning) -> None:
+    """Make staged files the table: a folder rename where the file system allows it."""
+    fs, target = hadoop_path(spark, path)
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if fs.rename(hadoop_path(spark, staging)[1], target):
+            return
+    _write(staged, path, partitioning, "append")
+
+
 def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
-                  key_fixes_partition: bool) -> None:
+                  key_fixes_partition: bool, check_keys: bool) -> None:
+    # The batch is computed once, into a staging folder; the key check, the
+    # partition list and the rewrite all read that copy.
     spark = batch.sparkSession
-    if not table_exists(spark, path):
-        append(batch, path, partitioning)
-        return
     batch_staging = _staging_path(path)
     try:
         staged = _stage(batch, batch_staging, partitioning)
-        touched = _partition_values(staged, partitioning.column)
+        if check_keys:
+            check_batch_keys(staged, keys)
+        touched = listed_partitions(spark, batch_staging, partitioning.column)
         if not touched:
             return
+        if not table_exists(spark, path):
+            _first_load(spark, batch_staging, staged, path, partitioning)
+            return
         target = read_table(spark, path, partitioning, keep_partition_column=True)
         batch_keys = staged.select(*keys).where(
             F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
@@ -297,7 +326,7 @@ def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
     batch_staging = _staging_path(path)
     try:
         staged = _stage(inside, batch_staging, partitioning)
-        touched = sorted(set(touched) | set(_partition_values(staged, partitioning.column)), key=str)
+        touched = sorted(set(touched) | set(listed_partitions(spark, batch_staging, partitioning.column)), key=str)
         kept = target.where(_in_partitions(partitioning.column, touched)).where(~in_range | F.col(ts).isNull())
         new_rows = kept.unionByName(staged, allowMissingColumns=True)
         _swap_partitions(spark, path, new_rows, touched, partitioning, target)
@@ -314,11 +343,10 @@ def high_water_mark(spark: SparkSession, path: str, ts: str, partitioning: Parti
     if not table_exists(spark, path):
         return None
     target = read_table(spark, path, partitioning, keep_partition_column=True)
-    if partitioning is not None:
-        newest = target.agg(F.max(partitioning.column)).first()[0]
-        if newest is None:
-            return target.agg(F.max(ts)).first()[0]
-        target = target.where(F.col(partitioning.column) == newest)
+    if partitioning is not None and partitioning.source == ts:
+        values = [v for v in listed_partitions(spark, path, partitioning.column) if v is not None]
+        if values:
+            target = target.where(F.col(partitioning.column) == max(values))
     return target.agg(F.max(ts)).first()[0]
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions import month_start
-from taxilake.operators.joins import bounded_broadcast
 from taxilake.plans import star
 from taxilake.plans.windowed import file_month
 from taxilake.sources.tables import read
@@ -48,7 +47,7 @@ def busiest_pickup_zone(trips: DataFrame, zones: DataFrame, location: str = "PUL
 
     Ids sharing a name are counted apart; ties go to the smaller id.
     """
-    z = bounded_broadcast(zones.select(F.col("locationid").alias("__loc"), "zone"))
+    z = zones.select(F.col("locationid").alias("__loc"), "zone")
     counts = (trips.join(z, F.col(location) == F.col("__loc"), "inner")
               .groupBy("__loc", "zone").agg(F.count(F.lit(1)).alias("trip_count")))
     return (counts.orderBy(F.col("trip_count").desc(), F.col("__loc").asc())
@@ -62,8 +61,8 @@ def largest_tip(green: DataFrame, zones: DataFrame, zone_id: int, start, end) ->
     Ties go to the earliest pickup, then the smaller dropoff id; NULL tips
     come last. No row when there is no candidate.
     """
-    names = bounded_broadcast(zones.select(F.col("locationid").alias("__loc"), F.col("zone").alias("__zone")))
-    target = bounded_broadcast(zones.where(F.col("locationid") == zone_id).select(F.col("zone").alias("pickup_zone")))
+    names = zones.select(F.col("locationid").alias("__loc"), F.col("zone").alias("__zone"))
+    target = zones.where(F.col("locationid") == zone_id).select(F.col("zone").alias("pickup_zone"))
     ts = F.col("lpep_pickup_datetime")
     candidates = (green.where((ts >= _ts(start)) & (ts < _ts(end)))
                   .join(names, F.col("PULocationID") == F.col("__loc"), "inner")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from taxilake.functions import hours_between
 from taxilake.operators import quality as q
-from taxilake.operators.joins import bounded_broadcast
 from taxilake.plans import star
 from taxilake.sources.tables import read
 
@@ -42,7 +41,7 @@ def orphan_keys(df: DataFrame, cols: Sequence[str], parent: DataFrame, parent_ke
     Each column's values are pre-aggregated before the anti-join, so the
     join sees one row per distinct value, not per fact.
     """
-    keys = bounded_broadcast(parent.select(F.col(parent_key).alias("__key")).distinct())
+    keys = parent.select(F.col(parent_key).alias("__key")).distinct()
     out = None
     for c in cols:
         counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("location_id")).agg(

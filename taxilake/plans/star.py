@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
-from taxilake.functions import (duration_minutes, month_start, month_text, surrogate_key, time_text,
-                                to_int, to_money, vendor_name)
+from taxilake.functions import (duration_minutes, month_start, month_text, source_kind, surrogate_key,
+                                time_text, to_int, to_money, vendor_name)
 from taxilake.operators.dedup import keep_earliest
 from taxilake.operators.joins import lookup, lookup_roles
 from taxilake.operators import quality as q
@@ -93,9 +93,14 @@ UNKNOWN_PAYMENT = "Unknown"
 DEV_SAMPLE_RANGE = ("2019-01-01 00:00:00", "2019-02-01 00:00:00")
 
 
+def _code(raw: DataFrame, src: str, name: str, strict: bool = True):
+    """Integer code ``name`` from raw column ``src``, read according to its type."""
+    return to_int(src, strict=strict, source=source_kind(raw.schema[src].dataType)).alias(name)
+
+
 def _common_staging(raw: DataFrame, pickup: str, dropoff: str, lenient: set[str]) -> dict:
     def code(src: str, name: str):
-        return to_int(src, strict=name not in lenient).alias(name)
+        return _code(raw, src, name, strict=name not in lenient)
     cols = {
         "vendor_id": code("VendorID", "vendor_id"),
         "rate_code_id": code("RatecodeID", "rate_code_id"),
@@ -132,7 +137,7 @@ def stage_green(raw: DataFrame, env: str = "prod") -> DataFrame:
     """
     lenient = {"rate_code_id", "trip_type", "payment_type"}
     cols = _common_staging(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", lenient)
-    cols["trip_type"] = to_int("trip_type", strict=False).alias("trip_type")
+    cols["trip_type"] = _code(raw, "trip_type", "trip_type", strict=False)
     cols["ehail_fee"] = to_money("ehail_fee").alias("ehail_fee")
     staged = raw.where(F.col("VendorID").isNotNull()).select(*[cols[c] for c in GREEN_COLUMNS])
     return dev_sample(staged, env)
@@ -157,19 +162,19 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
         F.col("request_datetime").cast("timestamp_ntz").alias("pickup_datetime"),
         F.col("dropoff_datetime").cast("timestamp_ntz").alias("dropoff_datetime"),
-        to_int("pickup_location_id").alias("pickup_location_id"),
-        to_int("dropoff_location_id").alias("dropoff_location_id"),
+        _code(raw, "pickup_location_id", "pickup_location_id"),
+        _code(raw, "dropoff_location_id", "dropoff_location_id"),
         F.col("pickup_census_tract").cast("string").alias("pickup_census_tract"),
         F.col("dropoff_census_tract").cast("string").alias("dropoff_census_tract"),
-        to_int("pickup_community_area").alias("pickup_community_area"),
-        to_int("dropoff_community_area").alias("dropoff_community_area"),
+        _code(raw, "pickup_community_area", "pickup_community_area"),
+        _code(raw, "dropoff_community_area", "dropoff_community_area"),
         to_money("trip_miles").alias("trip_distance"),
-        to_int("trip_seconds").alias("trip_duration_seconds"),
+        _code(raw, "trip_seconds", "trip_duration_seconds"),
         to_money("fare").alias("fare_amount"),
         to_money("tip").alias("tip_amount"),
         to_money("tolls").alias("tolls_amount"),
         to_money("extras").alias("extra"),
-        to_int("payment_type").alias("payment_type"),
+        _code(raw, "payment_type", "payment_type"),
     )
 
 

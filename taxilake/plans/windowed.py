@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions import composite_hash, month_text, months_touched, time_text, to_long
+from taxilake.functions import composite_hash, month_text, months_touched, source_kind, time_text, to_long
 from taxilake.operators import quality as q
 from taxilake.operators.dedup import keep_latest
 from taxilake.operators.joins import lookup
@@ -79,7 +79,8 @@ def align_to_landing(raw: DataFrame, taxi_type: str, extracted_at) -> DataFrame:
             cols.append(_ts(extracted_at).alias(name))
         elif name.lower() in have:
             src = F.col(f"`{have[name.lower()]}`")
-            cols.append((to_long(src) if name in _INTEGRAL else src.cast(dtype)).alias(name))
+            kind = source_kind(raw.schema[have[name.lower()]].dataType)
+            cols.append((to_long(src, source=kind) if name in _INTEGRAL else src.cast(dtype)).alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return raw.select(*cols)
