@@ -54,11 +54,9 @@ def test_date_range_read_prunes_partitions(spark, sf0001, scratch, capsys):
     rows = warehouse.read_date_range(spark, path, "tpep_dropoff_datetime", "dropoff_date", "2020-03-01", "2020-03-15")
     text = plan_of(rows.select("VendorID").distinct(), capsys)
     line = [ln for ln in text.splitlines() if ln.startswith("PartitionFilters")][0]
-    assert "dropoff_date" in line
-    files = rows.inputFiles()
-    assert files and all("dropoff_date=2020-03-" in f for f in files)
-    dates = {f.split("dropoff_date=")[1][:10] for f in files}
-    assert max(dates) <= "2020-03-15"
+    assert "dropoff_date" in line and "2020-03-01" in line and "2020-03-15" in line
+    read_files = {r[0] for r in rows.select("_metadata.file_path").distinct().collect()}
+    assert read_files and all("dropoff_date=2020-03-" in f for f in read_files)
 
 
 def test_top_one_is_not_a_full_sort(spark, sf0001, capsys):
