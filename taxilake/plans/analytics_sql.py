@@ -170,3 +170,14 @@ select source_table, newest_pickup,
             else 'pass' end as status
 from n
 """
+
+_LANDING_COLUMNS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "lpep_pickup_datetime",
+                    "lpep_dropoff_datetime", "passenger_count", "trip_distance", "RatecodeID", "store_and_fwd_flag",
+                    "PULocationID", "DOLocationID", "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount",
+                    "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee",
+                    "taxi_type", "extracted_at", "filename"]
+
+CHECK_NOT_NULL_SQL = " union all ".join(
+    f"select '{c}' as column_name, count(*) - count(\"{c}\") as null_count, "
+    f"case when count(*) = count(\"{c}\") then 'pass' else 'fail' end as status from trip_extracts"
+    for c in _LANDING_COLUMNS)

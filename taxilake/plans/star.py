@@ -295,7 +295,8 @@ def star_checks_suite(zones: DataFrame, payment_types: DataFrame, staged_green:
     and total not NULL, service in Green/Yellow. Facts: the same plus both
     locations present in the zone dimension. Dimensions: id unique and not
     NULL. Mart: keys and totals not NULL, service accepted, keys unique
-    together.
+    together. ``clean`` may be the stored fact table's cleaned-trip columns,
+    which hold the cleaned trips row for row.
     """
     services = [SERVICE_GREEN, SERVICE_YELLOW]
     trip_checks = [q.unique("trip_id"), q.not_null("trip_id"), q.not_null("vendor_id"),
@@ -344,6 +345,9 @@ def build_star(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataF
     clean = clean_trips(union_services(staged_green, staged_yellow), payment_types)
     load_fact_table(trip_facts(clean, zone_dim), paths["trip_facts"])
     facts = read_fact_table(spark, paths["trip_facts"])
+    # The cleaned trips are the fact rows without zone names: their checks
+    # read the stored facts instead of recomputing the deduplication.
+    clean = facts.select(*CLEAN_COLUMNS)
     overwrite(vendor_dimension(facts), paths["vendor_dimension"])
     overwrite(monthly_zone_revenue(facts), paths["monthly_zone_revenue"])
     vendors = read_table(spark, paths["vendor_dimension"])

@@ -20,7 +20,7 @@ from taxilake.operators.tables import load_after_high_water, merge, read_table
 from taxilake.plans import star
 from taxilake.functions import months_touched
 from taxilake.plans.analytics import _between
-from taxilake.plans.windowed import file_month
+from taxilake.plans.windowed import files_of_months
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -177,8 +177,8 @@ def monthly_fact_loads(spark: SparkSession, root: str) -> DataFrame:
     green, yellow, payments, zones = star.raw_inputs(spark, root)
     path = f"{work_dir(spark, 'monthly-loads')}/trip_facts"
     for month in months_touched("2019-01-01", "2021-06-30"):
-        batch = star.facts_from_raw(green.where(file_month(F.col("filename")) == month),
-                                    yellow.where(file_month(F.col("filename")) == month), payments, zones)
+        batch = star.facts_from_raw(green.where(files_of_months("green", [month])),
+                                    yellow.where(files_of_months("yellow", [month])), payments, zones)
         star.load_fact_table(batch, path)
     return star.read_fact_table(spark, path)
 

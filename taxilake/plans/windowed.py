@@ -91,6 +91,24 @@ def file_month(filename_col) -> F.Column:
     return F.regexp_extract(filename_col, r"(\d{4}-\d{2})", 1)
 
 
+def _next_month(month: str) -> str:
+    y, m = int(month[:4]), int(month[5:7])
+    return f"{y + (m == 12):04d}-{1 if m == 12 else m + 1:02d}"
+
+
+def files_of_months(service: str, months: list[str]) -> F.Column:
+    """Rows whose ``filename`` is a monthly file of ``service`` for one of ``months``.
+
+    Besides the exact test on the month in the name, the names are bounded
+    as text (``{service}_tripdata_{first}`` to before the month after the
+    last): that range is pushed into the Parquet scan, and because a file's
+    rows are stored together, row groups of other months are skipped.
+    """
+    name = F.col("filename")
+    lo, hi = f"{service}_tripdata_{min(months)}", f"{service}_tripdata_{_next_month(max(months))}"
+    return (name >= F.lit(lo)) & (name < F.lit(hi)) & file_month(name).isin(months)
+
+
 def select_monthly_files(raw_by_service: dict[str, DataFrame], start, end,
                          on_missing: str = "skip") -> tuple[dict[str, DataFrame], list[tuple[str, str]]]:
     """Rows of the monthly files (rows sharing a ``filename``) the closed range touches.
@@ -102,7 +120,7 @@ def select_monthly_files(raw_by_service: dict[str, DataFrame], start, end,
     months = months_touched(start, end)
     selected, present = {}, set()
     for service, raw in raw_by_service.items():
-        rows = raw.where(file_month(F.col("filename")).isin(months))
+        rows = raw.where(files_of_months(service.lower(), months))
         selected[service] = rows
         # One row per landed file: bounded by the number of files, not rows.
         present |= {(service, r[0]) for r in rows.select(file_month(F.col("filename"))).distinct().collect()}

@@ -46,6 +46,7 @@ JOBS = {
     "distinct_pickup_locations": (warehouse.distinct_pickup_locations, analytics_sql.DISTINCT_PICKUP_LOCATIONS_SQL),
     "current_revenue_view": (warehouse.current_revenue_view, analytics_sql.CURRENT_REVENUE_VIEW_SQL),
     "load_after_high_water": (warehouse.load_after_high_water_job, analytics_sql.LOAD_AFTER_HIGH_WATER_SQL),
+    "check_not_null": (checks.check_not_null, analytics_sql.CHECK_NOT_NULL_SQL),
     "check_unique": (checks.check_unique, analytics_sql.CHECK_UNIQUE_SQL),
     "check_unique_combination": (checks.check_unique_combination, analytics_sql.CHECK_UNIQUE_COMBINATION_SQL),
     "check_accepted_values": (checks.check_accepted_values, analytics_sql.CHECK_ACCEPTED_VALUES_SQL),

@@ -120,3 +120,21 @@ def test_months_touched_and_windows():
     assert months_touched("2020-12-31", "2021-01-01") == ["2020-12", "2021-01"]
     assert windowed.month_windows("2020-01-01", "2020-03-01") == [
         ("2020-01-01 00:00:00", "2020-02-01 00:00:00"), ("2020-02-01 00:00:00", "2020-03-01 00:00:00")]
+
+
+def test_monthly_fact_loads_match_a_brute_force_replay(spark, sf0001):
+    from taxilake.functions import months_touched
+    from taxilake.plans import warehouse
+    from taxilake.plans.windowed import files_of_months
+    green, yellow, payments, zones_df = star.raw_inputs(spark, sf0001)
+    table, mark = {}, None
+    for month in months_touched("2019-01-01", "2021-06-30"):
+        batch = star.facts_from_raw(green.where(files_of_months("green", [month])),
+                                    yellow.where(files_of_months("yellow", [month])), payments, zones_df).collect()
+        for row in batch:
+            if mark is None or row.pickup_datetime > mark:
+                table[row.trip_id] = tuple(row)
+        if table:
+            mark = max(r[10] for r in table.values())
+    got = sorted(map(tuple, warehouse.monthly_fact_loads(spark, sf0001).collect()), key=str)
+    assert got == sorted(table.values(), key=str)
