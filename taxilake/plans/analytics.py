@@ -215,3 +215,33 @@ def approx_distinct_pickup_locations(spark: SparkSession, root: str) -> DataFram
     """Estimated distinct pickup locations per service and pickup month."""
     return approx_distinct_locations(read(spark, root, "yellow_tripdata"), "yellow", "tpep_pickup_datetime") \
         .unionByName(approx_distinct_locations(read(spark, root, "green_tripdata"), "green", "lpep_pickup_datetime"))
+
+
+def borough_flows(facts: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration per service, pickup month and
+    (pickup borough, dropoff borough) pair; trips with no zone count under
+    ``Unknown``. Partial aggregation pre-sums hot pairs in every task."""
+    return (facts.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"),
+                          F.coalesce("pickup_borough", F.lit("Unknown")).alias("pickup_borough"),
+                          F.coalesce("dropoff_borough", F.lit("Unknown")).alias("dropoff_borough"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+                 F.avg("trip_duration_minutes").alias("avg_duration_minutes")))
+
+
+def base_monthly_trips(staged_fhv: DataFrame) -> DataFrame:
+    """For-hire trips per dispatching base (exact text) and pickup month, with
+    total miles and mean trip seconds. A base dispatching a third of all trips
+    is pre-summed in every task before the shuffle."""
+    return (staged_fhv.groupBy("dispatching_base_num", month_start("pickup_datetime").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("trip_distance").alias("total_miles"),
+                 F.avg("trip_duration_seconds").alias("avg_trip_seconds")))
+
+
+def borough_flows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Borough-to-borough flows of ``root``'s trip facts."""
+    return borough_flows(star.facts_from_raw(*star.raw_inputs(spark, root)))
+
+
+def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips per dispatching base of ``root``'s staged for-hire trips."""
+    return base_monthly_trips(star.stage_fhv(read(spark, root, "fhv_tripdata")))

@@ -181,3 +181,16 @@ CHECK_NOT_NULL_SQL = " union all ".join(
     f"select '{c}' as column_name, count(*) - count(\"{c}\") as null_count, "
     f"case when count(*) = count(\"{c}\") then 'pass' else 'fail' end as status from trip_extracts"
     for c in _LANDING_COLUMNS)
+
+BOROUGH_FLOWS_SQL = f"""
+select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month,
+       coalesce(pickup_borough, 'Unknown') as pickup_borough, coalesce(dropoff_borough, 'Unknown') as dropoff_borough,
+       count(*) as trips, sum(total_amount) as revenue, avg(trip_duration_minutes) as avg_duration_minutes
+from ({TRIP_FACTS_SQL}) f group by 1, 2, 3, 4
+"""
+
+FHV_MONTHLY_BASE_TRIPS_SQL = f"""
+select dispatching_base_num, cast(date_trunc('month', pickup_datetime) as date) as pickup_month, count(*) as trips,
+       sum(trip_distance) as total_miles, avg(trip_duration_seconds) as avg_trip_seconds
+from ({STAGED_FHV_SQL}) s group by 1, 2
+"""

@@ -416,13 +416,13 @@ def trip_fact_table(spark, root: str) -> DataFrame:
 
 
 def vendor_dimension_table(spark, root: str) -> DataFrame:
-    """Vendors seen in a freshly loaded fact table."""
-    return vendor_dimension(read_fact_table(spark, _fresh_fact_table(spark, root)))
+    """Vendors seen in the facts of ``root``'s trips."""
+    return vendor_dimension(facts_from_raw(*raw_inputs(spark, root)))
 
 
 def monthly_zone_revenue_mart(spark, root: str) -> DataFrame:
-    """The monthly revenue mart over a freshly loaded fact table."""
-    return monthly_zone_revenue(read_fact_table(spark, _fresh_fact_table(spark, root)))
+    """The monthly revenue mart over the facts of ``root``'s trips, as one plan."""
+    return monthly_zone_revenue(facts_from_raw(*raw_inputs(spark, root)))
 
 
 def star_schema_build(spark, root: str) -> DataFrame:

@@ -39,6 +39,8 @@ JOBS = {
     "zone_revenue_ranking": (analytics.zone_revenue_ranking_job, analytics_sql.ZONE_REVENUE_RANKING_SQL),
     "monthly_trip_total": (analytics.monthly_trip_total_job, analytics_sql.MONTHLY_TRIP_TOTAL_SQL),
     "rows_per_source_file": (analytics.rows_per_source_file, analytics_sql.ROWS_PER_SOURCE_FILE_SQL),
+    "borough_flows": (analytics.borough_flows_job, analytics_sql.BOROUGH_FLOWS_SQL),
+    "fhv_monthly_base_trips": (analytics.fhv_monthly_base_trips, analytics_sql.FHV_MONTHLY_BASE_TRIPS_SQL),
     "external_trip_table": (warehouse.external_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "native_trip_table": (warehouse.native_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "partitioned_trip_table": (warehouse.partitioned_trip_table, analytics_sql.PARTITIONED_TRIP_TABLE_SQL),
