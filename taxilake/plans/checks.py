@@ -38,18 +38,16 @@ def values_outside(df: DataFrame, col: str, accepted: Sequence) -> DataFrame:
 def orphan_keys(df: DataFrame, cols: Sequence[str], parent: DataFrame, parent_key: str) -> DataFrame:
     """Per foreign-key column: non-NULL values without a parent row, with row counts.
 
-    Each column's values are pre-aggregated before the anti-join, so the
-    join sees one row per distinct value, not per fact.
+    One pass: every row yields one ``(column, value)`` pair per key column,
+    the pairs are counted (pre-summed in every task, so hot values are
+    cheap), and only the counted pairs meet the parent keys in an anti-join.
     """
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("location_id")) for c in cols])).alias("p")
+    ).select("p.*").where(F.col("location_id").isNotNull())
+    counts = pairs.groupBy("column_name", "location_id").agg(F.count(F.lit(1)).alias("rows"))
     keys = parent.select(F.col(parent_key).alias("__key")).distinct()
-    out = None
-    for c in cols:
-        counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("location_id")).agg(
-            F.count(F.lit(1)).alias("rows"))
-        orphans = counts.join(keys, F.col("location_id") == F.col("__key"), "left_anti") \
-            .select(F.lit(c).alias("column_name"), "location_id", "rows")
-        out = orphans if out is None else out.unionByName(orphans)
-    return out
+    return counts.join(keys, F.col("location_id") == F.col("__key"), "left_anti")
 
 
 def freshness(df: DataFrame, source: str, ts: str, as_of, warn_hours: float = 24,
