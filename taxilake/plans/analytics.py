@@ -22,7 +22,7 @@ def _ts(value) -> F.Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def _between(col: str, lo, hi) -> F.Column:
+def closed_range(col: str, lo, hi) -> F.Column:
     """Closed range; a date bound means midnight of that day."""
     return F.col(col).between(_ts(f"{lo} 00:00:00" if len(str(lo)) == 10 else lo),
                               _ts(f"{hi} 00:00:00" if len(str(hi)) == 10 else hi))
@@ -30,7 +30,7 @@ def _between(col: str, lo, hi) -> F.Column:
 
 def short_trip_count(green: DataFrame, lo, hi, miles: float = 1.0) -> DataFrame:
     """Trips of at most ``miles`` picked up in the closed range ``[lo, hi]``."""
-    return green.where(_between("lpep_pickup_datetime", lo, hi) & (F.col("trip_distance") <= miles)) \
+    return green.where(closed_range("lpep_pickup_datetime", lo, hi) & (F.col("trip_distance") <= miles)) \
         .agg(F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -89,7 +89,7 @@ def zero_fare_count(trips: DataFrame) -> DataFrame:
 
 def distinct_vendors(trips: DataFrame, lo, hi, ts: str = "tpep_dropoff_datetime") -> DataFrame:
     """Distinct vendors with ``ts`` in the closed range (NULL is one value)."""
-    return trips.where(_between(ts, lo, hi)).select("VendorID").distinct()
+    return trips.where(closed_range(ts, lo, hi)).select("VendorID").distinct()
 
 
 def zone_revenue_ranking(mart: DataFrame, service: str, year: int) -> DataFrame:

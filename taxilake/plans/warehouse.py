@@ -16,12 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.operators.tables import load_after_high_water, merge, read_table
-from taxilake.plans import star
 from taxilake.functions import months_touched
-from taxilake.plans.analytics import _between
+from taxilake.operators import quality as q
+from taxilake.operators.tables import load_after_high_water, merge, overwrite, read_table
+from taxilake.plans import star
+from taxilake.plans.analytics import closed_range
 from taxilake.plans.windowed import files_of_months
 from taxilake.session import work_dir
+from taxilake.sources.files import load_seed
+from taxilake.sources.schemas import SEEDS
 from taxilake.sources.tables import read
 
 
@@ -73,7 +76,7 @@ def read_date_range(spark: SparkSession, path: str, ts: str, date_column: str, l
     hi_date = F.to_date(F.lit(str(hi)[:10]))
     return (spark.read.parquet(path)
             .where(F.col(date_column).between(lo_date, hi_date))
-            .where(_between(ts, lo, hi)))
+            .where(closed_range(ts, lo, hi)))
 
 
 # Spark SQL of the monthly revenue mart over a fact table, for stored views.
@@ -191,10 +194,6 @@ def load_seeds(spark: SparkSession, csv_by_name: dict[str, str], out_dir: str) -
     used more than once). A check report, including the windowed payment
     name not being NULL, is written beside the tables as ``seed_checks``.
     """
-    from taxilake.operators import quality as q
-    from taxilake.operators.tables import overwrite
-    from taxilake.sources.files import load_seed
-    from taxilake.sources.schemas import SEEDS
     out, reports = None, []
     for name, path in csv_by_name.items():
         table_path = f"{out_dir.rstrip('/')}/{name}"

@@ -12,7 +12,6 @@ windows and month-by-month backfills equal one wide run.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from taxilake.functions import composite_hash, month_text, months_touched, sourc
 from taxilake.operators import quality as q
 from taxilake.operators.dedup import keep_latest
 from taxilake.operators.joins import lookup
-from taxilake.operators.tables import (Partitioning, append, merge, overwrite, read_table,
-                                       replace_interval, table_exists)
+from taxilake.operators.tables import (Partitioning, append, delete_insert, merge, overwrite, read_table,
+                                       replace_interval)
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -371,7 +370,6 @@ def merge_staged_months(spark: SparkSession, root: str) -> DataFrame:
 def delete_insert_green_february(spark: SparkSession, root: str) -> DataFrame:
     """Staged first-quarter trips with the trip ids of February's green extracts
     deleted and those extracts, undeduplicated, inserted."""
-    from taxilake.operators.tables import delete_insert
     path = f"{work_dir(spark, 'delete-insert')}/staged_trips"
     landed, names = read(spark, root, "trip_extracts"), read(spark, root, "payment_lookup")
     overwrite(stage_rows(landed, names, *WINDOW), path, STAGED_BY_MONTH)
