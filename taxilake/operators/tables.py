@@ -257,10 +257,10 @@ def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Se
         if not touched:
             return
         if not table_exists(spark, path):
-            target, pool = staged, staged
-        else:
-            target = read_table(spark, path, partitioning, keep_partition_column=True)
-            pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged)
+            _write(keep_first(staged, keys, prefer, prefer_names, tiebreak_columns), path, partitioning, "append")
+            return
+        target = read_table(spark, path, partitioning, keep_partition_column=True)
+        pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged)
         best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
         _swap_partitions(spark, path, best, touched, partitioning, target)
     finally:

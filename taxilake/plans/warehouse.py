@@ -101,14 +101,18 @@ GROUP BY 1, 2, 3
 """
 
 
-def revenue_view(spark: SparkSession, name: str, fact_path: str) -> DataFrame:
-    """Create or replace a stored view of the monthly revenue mart over the fact
-    table at ``fact_path``; it stores no rows and reads the table anew each time."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS "
-              + MONTHLY_ZONE_REVENUE_VIEW_SQL.format(facts=f"parquet.`{fact_path}`"))
+def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a stored view: only the SQL ``query`` is kept, and every
+    read plans it anew against the current data."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
     return spark.table(name)
 
 
+def revenue_view(spark: SparkSession, name: str, fact_path: str) -> DataFrame:
+    """A stored view of the monthly revenue mart over the fact table at ``fact_path``."""
+    return create_view(spark, name, MONTHLY_ZONE_REVENUE_VIEW_SQL.format(facts=f"parquet.`{fact_path}`"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder: each takes (spark, root).
 
