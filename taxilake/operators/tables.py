@@ -352,13 +352,17 @@ def high_water_mark(spark: SparkSession, path: str, ts: str, partitioning: Parti
 
 
 def load_after_high_water(batch: DataFrame, path: str, ts: str, keys: Sequence[str],
-                          partitioning: Partitioning) -> None:
+                          partitioning: Partitioning, lookback=None) -> None:
     """Merge only batch rows with ``ts`` strictly after the table's newest ``ts``.
 
     A missing or empty table counts as a first load: the whole batch loads.
-    Rows at or before the mark are skipped even if their key is new.
+    Rows at or before the mark are skipped even if their key is new, unless a
+    ``lookback`` (a ``datetime.timedelta``) moves the mark back to pick up
+    late rows; they are merged on their keys, so reloading them is harmless.
     """
     spark = batch.sparkSession
     mark = high_water_mark(spark, path, ts, partitioning)
+    if mark is not None and lookback is not None:
+        mark = mark - lookback
     fresh = batch if mark is None else batch.where(F.col(ts) > F.lit(mark))
     merge(fresh, path, keys, partitioning)

@@ -96,3 +96,10 @@ def test_schema_contract(spark):
                           ("note", None, "string", "extra")])
     with pytest.raises(SchemaContractError):
         enforce(bad, FACT_SCHEMA)
+
+
+def test_scalar_check(spark):
+    df = spark.createDataFrame([(1, 1.0, "a"), (2, 2.0, "b")], DATA)
+    report = q.run_checks(df, "t", [q.scalar("row_count_is_2", F.count(F.lit(1)), 2),
+                                     q.scalar("row_count_is_3", F.count(F.lit(1)), 3)])
+    assert sorted((r.check_name, r.failures) for r in report.collect()) == [("row_count_is_2", 0), ("row_count_is_3", 1)]

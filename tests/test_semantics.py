@@ -138,3 +138,16 @@ def test_monthly_fact_loads_match_a_brute_force_replay(spark, sf0001):
             mark = max(r[10] for r in table.values())
     got = sorted(map(tuple, warehouse.monthly_fact_loads(spark, sf0001).collect()), key=str)
     assert got == sorted(table.values(), key=str)
+
+
+def test_star_rerun_changes_no_table(spark, sf0001, scratch):
+    from taxilake.operators.tables import read_table
+    inputs = star.raw_inputs(spark, sf0001)
+    paths = star.build_star(*inputs, out_dir=scratch)
+
+    def snapshot():
+        return {name: sorted(map(tuple, read_table(spark, p).collect()), key=str)
+                for name, p in paths.items() if name != "star_checks"}
+    first = snapshot()
+    star.build_star(*inputs, out_dir=scratch)
+    assert snapshot() == first

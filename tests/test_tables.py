@@ -124,3 +124,11 @@ def test_append_evolving_adds_new_columns(spark, scratch):
     assert got == [(1, "a", None), (2, "b", 1.5)]
     with pytest.raises(SchemaConflict):
         append_evolving(spark.createDataFrame([(3, 1)], "id int, s int"), path)
+
+
+def test_high_water_lookback_picks_up_late_rows(spark, scratch):
+    path = f"{scratch}/t"
+    merge(rows(spark, [("a", "2020-01-05 10:00:00", 1)]), path, ["id"], BY_MONTH)
+    late = rows(spark, [("late", "2020-01-05 09:30:00", 1), ("a", "2020-01-05 10:00:00", 2)])
+    load_after_high_water(late, path, "ts", ["id"], BY_MONTH, lookback=dt.timedelta(hours=1))
+    assert sorted((r[0], r[2]) for r in content(spark, path)) == [("a", 2), ("late", 1)]
