@@ -40,7 +40,15 @@ def external_table(spark: SparkSession, name: str, location: str, file_glob: str
     """
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     options = {"pathGlobFilter": file_glob} if file_glob else {}
-    return spark.catalog.createTable(name, path=location, source="parquet", **options)
+    spark.catalog.createTable(name, path=location, source="parquet", **options)
+    return read_external(spark, name)
+
+
+def read_external(spark: SparkSession, name: str) -> DataFrame:
+    """Read an external table, listing its location anew so that files landed
+    since the last read are included."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def managed_table(df: DataFrame, namespace: str, name: str, namespace_location: str | None = None) -> DataFrame:
@@ -54,15 +62,18 @@ def managed_table(df: DataFrame, namespace: str, name: str, namespace_location:
 
 
 def write_by_date(df: DataFrame, path: str, ts: str, date_column: str, cluster_by: list[str]) -> None:
-    """Store ``df`` with one partition per calendar date of ``ts``, sorted by
-    ``cluster_by`` inside each file so row-group statistics skip data too.
+    """Store ``df`` with one partition per calendar date of ``ts``, ordered by
+    ``cluster_by`` inside each partition so row-group statistics skip data too.
 
-    Rows are rebalanced by date first: adaptive execution splits a hot date
-    over several tasks and packs quiet dates together.
+    Rows are range-partitioned on (date, ``cluster_by``, ``ts``): each task
+    holds a contiguous, sorted run, so a date's files taken in name order are
+    in ``cluster_by`` order, and a hot date (or a hot vendor on it) is split
+    over several tasks by time instead of landing in one.
     """
+    order = [date_column, *cluster_by, ts]
     (df.withColumn(date_column, F.to_date(ts))
-     .hint("rebalance", date_column)
-     .sortWithinPartitions(date_column, *cluster_by)
+     .repartitionByRange(*order)
+     .sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy(date_column).parquet(path))
 
 

@@ -62,3 +62,28 @@ def test_date_range_read_prunes_partitions(spark, sf0001, scratch, capsys):
 def test_top_one_is_not_a_full_sort(spark, sf0001, capsys):
     text = plan_of(analytics.longest_trip_job(spark, sf0001), capsys)
     assert "TakeOrderedAndProject" in text
+
+
+def test_external_table_sees_files_landed_later(spark, scratch):
+    spark.createDataFrame([(1,)], "PULocationID bigint").write.parquet(f"{scratch}/landing/a")
+    first = warehouse.external_table(spark, "landing_external_test", f"{scratch}/landing/a")
+    assert first.count() == 1
+    spark.createDataFrame([(2,), (3,)], "PULocationID bigint").write.mode("append").parquet(f"{scratch}/landing/a")
+    assert warehouse.read_external(spark, "landing_external_test").count() == 3
+
+
+def test_date_partitions_are_vendor_ordered(spark, sf0001, scratch):
+    import os
+    path = f"{scratch}/by_date"
+    warehouse.write_by_date(read(spark, sf0001, "yellow_tripdata"), path, "tpep_dropoff_datetime", "dropoff_date",
+                            ["VendorID"])
+    folders = [d for d in os.listdir(path) if d.startswith("dropoff_date=")]
+    assert len(folders) == read(spark, sf0001, "yellow_tripdata").selectExpr(
+        "count(distinct to_date(tpep_dropoff_datetime))").first()[0]
+    for folder in folders[:50]:
+        files = sorted(f for f in os.listdir(f"{path}/{folder}") if f.endswith(".parquet"))
+        vendors = []
+        for f in files:
+            vendors += [r[0] for r in spark.read.parquet(f"{path}/{folder}/{f}").select("VendorID").collect()]
+        keyed = [(v is not None, v or 0) for v in vendors]
+        assert keyed == sorted(keyed)
