@@ -54,3 +54,8 @@ def months_touched(start, end) -> list[str]:
         out.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
+
+
+def file_month(filename) -> Column:
+    """The ``YYYY-MM`` a monthly file is named after (``green_tripdata_2020-04.csv``)."""
+    return F.regexp_extract(as_col(filename), r"(\d{4}-\d{2})", 1)

@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions import month_start
+from taxilake.functions import file_month, month_start
 from taxilake.plans import star
-from taxilake.plans.windowed import file_month
 from taxilake.sources.tables import read
 
 

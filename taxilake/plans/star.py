@@ -11,13 +11,15 @@ lookups are broadcast after their size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampNTZType)
 
-from taxilake.functions import (duration_minutes, month_start, month_text, source_kind, surrogate_key,
-                                time_text, to_int, to_money, vendor_name)
+from taxilake.functions import (duration_minutes, file_month, month_start, month_text, source_kind,
+                                surrogate_key, time_text, to_int, to_money, vendor_name)
 from taxilake.operators.dedup import keep_earliest
 from taxilake.operators.joins import lookup, lookup_roles
 from taxilake.operators import quality as q
@@ -118,28 +120,30 @@ def _common_staging(raw: DataFrame, pickup: str, dropoff: str, lenient: set[str]
     return cols
 
 
-def stage_yellow(raw: DataFrame, env: str = "prod") -> DataFrame:
+def stage_yellow(raw: DataFrame, env: str = "prod", carry: Sequence[str] = ()) -> DataFrame:
     """Raw yellow trips typed and renamed to the 17 staged columns.
 
     Rows without a vendor are dropped; nothing else is filtered. Every cast
-    is strict, so a value that cannot be represented fails the job.
+    is strict, so a value that cannot be represented fails the job. Columns
+    named in ``carry`` are passed through unchanged after the staged ones.
     """
     cols = _common_staging(raw, "tpep_pickup_datetime", "tpep_dropoff_datetime", lenient=set())
-    staged = raw.where(F.col("VendorID").isNotNull()).select(*[cols[c] for c in YELLOW_COLUMNS])
+    staged = raw.where(F.col("VendorID").isNotNull()).select(*[cols[c] for c in YELLOW_COLUMNS], *carry)
     return dev_sample(staged, env)
 
 
-def stage_green(raw: DataFrame, env: str = "prod") -> DataFrame:
+def stage_green(raw: DataFrame, env: str = "prod", carry: Sequence[str] = ()) -> DataFrame:
     """Raw green trips typed and renamed to the 19 staged columns.
 
     Rate code, trip type and payment type are cast leniently (a value that
-    cannot be an integer gives NULL); every other cast is strict.
+    cannot be an integer gives NULL); every other cast is strict. Columns
+    named in ``carry`` are passed through unchanged after the staged ones.
     """
     lenient = {"rate_code_id", "trip_type", "payment_type"}
     cols = _common_staging(raw, "lpep_pickup_datetime", "lpep_dropoff_datetime", lenient)
     cols["trip_type"] = _code(raw, "trip_type", "trip_type", strict=False)
     cols["ehail_fee"] = to_money("ehail_fee").alias("ehail_fee")
-    staged = raw.where(F.col("VendorID").isNotNull()).select(*[cols[c] for c in GREEN_COLUMNS])
+    staged = raw.where(F.col("VendorID").isNotNull()).select(*[cols[c] for c in GREEN_COLUMNS], *carry)
     return dev_sample(staged, env)
 
 
@@ -178,24 +182,26 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     )
 
 
-def union_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
+def union_services(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Staged green and yellow trips stacked and tagged ``Green`` / ``Yellow``.
 
     Yellow rows get trip type 1 (street hail) and an e-hail fee of 0.
     """
-    g = green.select(*GREEN_COLUMNS, F.lit(SERVICE_GREEN).alias("service_type"))
+    g = green.select(*GREEN_COLUMNS, F.lit(SERVICE_GREEN).alias("service_type"), *carry)
     y = yellow.withColumns({"trip_type": F.lit(1).cast("int"),
                             "ehail_fee": F.lit(0).cast(_MONEY),
-                            "service_type": F.lit(SERVICE_YELLOW)}).select(*UNION_COLUMNS)
+                            "service_type": F.lit(SERVICE_YELLOW)}).select(*UNION_COLUMNS, *carry)
     return g.unionByName(y)
 
 
-def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
+def clean_trips(unioned: DataFrame, payment_types: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
     """One row per (vendor, pickup second, pickup zone, service), labelled and keyed.
 
     The survivor of a key is the trip with the earliest dropoff (NULL last);
     remaining ties go to the smallest row in output order. A NULL payment
     code becomes 0 and is labelled from the lookup, ``Unknown`` when absent.
+    With ``batch_keys`` (columns carried through staging, e.g. the file
+    month) each batch is deduplicated on its own and those columns are kept.
     """
     payments = payment_types.select(F.col("payment_type").cast("int").alias("payment_type"),
                                     F.col("description").alias("payment_type_description"))
@@ -204,8 +210,8 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
         "payment_type_description": F.coalesce(F.col("payment_type_description"), F.lit(UNKNOWN_PAYMENT)),
         "trip_id": surrogate_key(F.col("vendor_id"), time_text("pickup_datetime"),
                                  F.col("pickup_location_id"), F.col("service_type")),
-    }).select(*CLEAN_COLUMNS)
-    return keep_earliest(labelled, TRIP_KEY, "dropoff_datetime", tiebreak_columns=CLEAN_COLUMNS)
+    }).select(*CLEAN_COLUMNS, *batch_keys)
+    return keep_earliest(labelled, [*TRIP_KEY, *batch_keys], "dropoff_datetime", tiebreak_columns=CLEAN_COLUMNS)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -215,7 +221,7 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
                         F.col("service_zone").cast("string"))
 
 
-def trip_facts(clean: DataFrame, zone_dim: DataFrame) -> DataFrame:
+def trip_facts(clean: DataFrame, zone_dim: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:
     """Cleaned trips with pickup and dropoff borough and zone and the duration.
 
     Trips whose zone is unknown keep NULL names. The duration counts minute
@@ -226,7 +232,7 @@ def trip_facts(clean: DataFrame, zone_dim: DataFrame) -> DataFrame:
                             {"borough": "borough", "zone": "zone"})
     enriched = enriched.withColumn("trip_duration_minutes",
                                    duration_minutes("pickup_datetime", "dropoff_datetime"))
-    return enriched.select(*FACT_COLUMNS)
+    return enriched.select(*FACT_COLUMNS, *batch_keys)
 
 
 def vendor_dimension(facts: DataFrame) -> DataFrame:
@@ -256,10 +262,45 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
 
 
 def facts_from_raw(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataFrame,
-                   zones: DataFrame, env: str = "prod") -> DataFrame:
-    """The whole star chain from raw trips to fact rows, as one plan."""
-    unioned = union_services(stage_green(green_raw, env), stage_yellow(yellow_raw, env))
-    return trip_facts(clean_trips(unioned, payment_types), zone_dimension(zones))
+                   zones: DataFrame, env: str = "prod", batch_keys: Sequence[str] = ()) -> DataFrame:
+    """The whole star chain from raw trips to fact rows, as one plan.
+
+    ``batch_keys`` names raw columns (present in both services) that split
+    the input into batches deduplicated separately; they are kept.
+    """
+    unioned = union_services(stage_green(green_raw, env, batch_keys), stage_yellow(yellow_raw, env, batch_keys),
+                             batch_keys)
+    return trip_facts(clean_trips(unioned, payment_types, batch_keys), zone_dimension(zones), batch_keys)
+
+
+def high_water_losses(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataFrame,
+                      zones: DataFrame) -> DataFrame:
+    """What loading the fact table file month by month with the strict
+    high-water rule keeps and loses, computed in one plan.
+
+    Each file month is a batch deduplicated on its own. The mark a batch
+    meets is the newest pickup of all earlier batches (the newest pickup of a
+    batch always loads unless it is at or before the mark, so the table's
+    maximum is the running maximum of batch maxima). Rows at or before the
+    mark are lost. One row per file month: ``file_month``,
+    ``high_water_mark`` (NULL for the first batch), ``batch_rows``,
+    ``loaded_rows``, ``lost_rows`` and the pickup range of the lost rows.
+    The running maximum is a window over one row per month, never over trips.
+    """
+    tag = {"file_month": file_month(F.col("filename"))}
+    facts = facts_from_raw(green_raw.withColumns(tag), yellow_raw.withColumns(tag), payment_types, zones,
+                           batch_keys=["file_month"])
+    newest = facts.groupBy("file_month").agg(F.max("pickup_datetime").alias("newest"))
+    earlier = Window.orderBy("file_month").rowsBetween(Window.unboundedPreceding, -1)
+    marks = newest.select("file_month", F.max("newest").over(earlier).alias("high_water_mark"))
+    ts = F.col("pickup_datetime")
+    lost = F.col("high_water_mark").isNotNull() & (ts <= F.col("high_water_mark"))
+    return (facts.join(marks, "file_month")
+            .groupBy("file_month", "high_water_mark")
+            .agg(F.count(F.lit(1)).alias("batch_rows"), F.count_if(~lost).alias("loaded_rows"),
+                 F.count_if(lost).alias("lost_rows"),
+                 F.min(F.when(lost, ts)).alias("first_lost_pickup"),
+                 F.max(F.when(lost, ts)).alias("last_lost_pickup")))
 
 
 # ---------------------------------------------------------------------------
@@ -431,6 +472,12 @@ def star_schema_build(spark, root: str) -> DataFrame:
     return read_table(spark, paths["monthly_zone_revenue"])
 
 
+def high_water_losses_report(spark, root: str) -> DataFrame:
+    """Per file month of ``root``, the fact rows a month-by-month strict
+    high-water load keeps and loses."""
+    return high_water_losses(*raw_inputs(spark, root))
+
+
 def star_check_report(spark, root: str) -> DataFrame:
     """The star model's check report after a full build."""
     paths = build_star(*raw_inputs(spark, root), out_dir=work_dir(spark, "star"))

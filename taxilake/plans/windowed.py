@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions import composite_hash, month_text, months_touched, source_kind, time_text, to_long
+from taxilake.functions import (composite_hash, file_month, month_text, months_touched, source_kind, time_text,
+                                to_long)
 from taxilake.operators import quality as q
 from taxilake.operators.dedup import keep_latest
 from taxilake.operators.joins import lookup
@@ -85,11 +86,6 @@ def align_to_landing(raw: DataFrame, taxi_type: str, extracted_at) -> DataFrame:
     return raw.select(*cols)
 
 
-def file_month(filename_col) -> F.Column:
-    """The ``YYYY-MM`` a monthly file is named after."""
-    return F.regexp_extract(filename_col, r"(\d{4}-\d{2})", 1)
-
-
 def _next_month(month: str) -> str:
     y, m = int(month[:4]), int(month[5:7])
     return f"{y + (m == 12):04d}-{1 if m == 12 else m + 1:02d}"

@@ -127,17 +127,22 @@ def test_monthly_fact_loads_match_a_brute_force_replay(spark, sf0001):
     from taxilake.plans import warehouse
     from taxilake.plans.windowed import files_of_months
     green, yellow, payments, zones_df = star.raw_inputs(spark, sf0001)
-    table, mark = {}, None
+    table, mark, losses = {}, None, {}
     for month in months_touched("2019-01-01", "2021-06-30"):
         batch = star.facts_from_raw(green.where(files_of_months("green", [month])),
                                     yellow.where(files_of_months("yellow", [month])), payments, zones_df).collect()
-        for row in batch:
-            if mark is None or row.pickup_datetime > mark:
-                table[row.trip_id] = tuple(row)
+        loaded = [row for row in batch if mark is None or row.pickup_datetime > mark]
+        if batch:
+            losses[month] = (mark, len(batch), len(loaded), len(batch) - len(loaded))
+        for row in loaded:
+            table[row.trip_id] = tuple(row)
         if table:
             mark = max(r[10] for r in table.values())
     got = sorted(map(tuple, warehouse.monthly_fact_loads(spark, sf0001).collect()), key=str)
     assert got == sorted(table.values(), key=str)
+    report = {r.file_month: (r.high_water_mark, r.batch_rows, r.loaded_rows, r.lost_rows)
+              for r in star.high_water_losses_report(spark, sf0001).collect()}
+    assert report == losses
 
 
 def test_star_rerun_changes_no_table(spark, sf0001, scratch):
