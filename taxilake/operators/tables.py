@@ -85,13 +85,18 @@ def _staging_path(path: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, partitioning: Partitioning | None = None,
-               keep_partition_column: bool = False, schema=None) -> DataFrame:
-    """Read a table; schemas of older files are merged by name.
+               keep_partition_column: bool = False, schema=None, merge_schema: bool = False) -> DataFrame:
+    """Read a table.
 
-    With ``schema`` (which then includes the partition column) the files'
-    schemas are not inspected, and a table without data files reads as empty.
+    ``merge_schema`` unites the schemas of all files by name, for tables that
+    gained columns over time (it opens every file footer, so it is off by
+    default). With ``schema`` (which then includes the partition column) no
+    footer is inspected, and a table without data files reads as empty.
     """
-    reader = spark.read.schema(schema) if schema is not None else spark.read.option("mergeSchema", "true")
+    if schema is not None:
+        reader = spark.read.schema(schema)
+    else:
+        reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
     df = reader.parquet(path)
     if partitioning is not None and not keep_partition_column:
         df = df.drop(partitioning.column)
@@ -134,11 +139,12 @@ def append_evolving(batch: DataFrame, path: str, partitioning: Partitioning | No
     """Append, letting the table gain the batch's new columns; none is dropped.
 
     Old rows read NULL for a new column; a table column the batch lacks is
-    NULL in the batch. A column whose type differs is refused.
+    NULL in the batch. A column whose type differs is refused. Read such a
+    table with ``merge_schema=True``.
     """
     spark = batch.sparkSession
     if table_exists(spark, path):
-        current = read_table(spark, path, partitioning).schema
+        current = read_table(spark, path, partitioning, merge_schema=True).schema
         have = {f.name.lower(): f for f in batch.schema.fields}
         for f in current.fields:
             mine = have.get(f.name.lower())

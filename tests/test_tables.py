@@ -120,7 +120,7 @@ def test_append_evolving_adds_new_columns(spark, scratch):
     path = f"{scratch}/t"
     append(spark.createDataFrame([(1, "a")], "id int, s string"), path)
     append_evolving(spark.createDataFrame([(2, "b", 1.5)], "id int, s string, extra double"), path)
-    got = sorted(tuple(r) for r in read_table(spark, path).select("id", "s", "extra").collect())
+    got = sorted(tuple(r) for r in read_table(spark, path, merge_schema=True).select("id", "s", "extra").collect())
     assert got == [(1, "a", None), (2, "b", 1.5)]
     with pytest.raises(SchemaConflict):
         append_evolving(spark.createDataFrame([(3, 1)], "id int, s int"), path)
