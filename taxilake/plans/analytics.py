@@ -244,3 +244,57 @@ def borough_flows_job(spark: SparkSession, root: str) -> DataFrame:
 def fhv_monthly_base_trips(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trips per dispatching base of ``root``'s staged for-hire trips."""
     return base_monthly_trips(star.stage_fhv(read(spark, root, "fhv_tripdata")))
+
+
+REFUND_PAYMENT_TYPES = [3, 4]
+
+
+def refund_matching(trips: DataFrame, service: str, pickup: str, dropoff: str) -> DataFrame:
+    """Refund rows (negative total, payment no charge or dispute) matched to the
+    trips they negate: same vendor, times and zones, and the opposite total.
+
+    Rows are counted per trip and amount, never paired, so a trip repeated
+    many times costs one group: within a group ``min(originals, refunds)``
+    refunds are matched. One row per pickup month: refund rows, matched and
+    unmatched refunds and the refunded total (negative).
+    """
+    refund = (F.col("total_amount") < 0) & F.col("payment_type").isin(REFUND_PAYMENT_TYPES)
+    original = F.col("total_amount") > 0
+    per_trip = (trips.groupBy("VendorID", pickup, dropoff, "PULocationID", "DOLocationID",
+                              F.abs("total_amount").alias("amount"))
+                .agg(F.count_if(refund).alias("refunds"), F.count_if(original).alias("originals"),
+                     F.sum(F.when(refund, F.col("total_amount"))).alias("refunded"))
+                .where(F.col("refunds") > 0))
+    matched = F.least("refunds", "originals")
+    return (per_trip.groupBy(month_start(pickup).alias("pickup_month"))
+            .agg(F.sum("refunds").cast("bigint").alias("refund_rows"), F.sum(matched).cast("bigint").alias("matched"),
+                 F.sum(F.col("refunds") - matched).cast("bigint").alias("unmatched"),
+                 F.sum("refunded").alias("refunded_total"))
+            .select(F.lit(service).alias("service"), "pickup_month", "refund_rows", "matched", "unmatched",
+                    "refunded_total"))
+
+
+def dedup_report(unioned: DataFrame) -> DataFrame:
+    """Rows the trip deduplication keeps and drops, per service and pickup month.
+
+    One grouped pass over the trip key gives each key's row count; a key
+    keeps one row and drops the rest.
+    """
+    per_key = unioned.groupBy(*star.TRIP_KEY).agg(F.count(F.lit(1)).alias("n"))
+    return (per_key.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"))
+            .agg(F.sum("n").cast("bigint").alias("staged_rows"), F.count(F.lit(1)).alias("kept_rows"),
+                 F.sum(F.col("n") - 1).cast("bigint").alias("dropped_rows")))
+
+
+def refund_matching_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refunds matched to their trips in ``root``'s raw yellow and green trips."""
+    return refund_matching(read(spark, root, "yellow_tripdata"), "yellow", "tpep_pickup_datetime",
+                           "tpep_dropoff_datetime").unionByName(
+        refund_matching(read(spark, root, "green_tripdata"), "green", "lpep_pickup_datetime",
+                        "lpep_dropoff_datetime"))
+
+
+def dedup_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept and dropped by the star deduplication over ``root``'s trips."""
+    green, yellow, _, _ = star.raw_inputs(spark, root)
+    return dedup_report(star.union_services(star.stage_green(green), star.stage_yellow(yellow)))

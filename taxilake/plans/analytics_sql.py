@@ -1,7 +1,7 @@
 """Independent DuckDB statements of the analytical questions, the table
 layouts and the data-check jobs, over the tables registered as views."""
 
-from taxilake.plans.star_sql import MONTHLY_ZONE_REVENUE_SQL, STAGED_FHV_SQL, TRIP_FACTS_SQL
+from taxilake.plans.star_sql import MONTHLY_ZONE_REVENUE_SQL, STAGED_FHV_SQL, TRIP_FACTS_SQL, UNION_SERVICES_SQL
 
 SHORT_TRIP_COUNT_SQL = """
 select count(*) as trip_count from green_tripdata
@@ -194,3 +194,31 @@ select dispatching_base_num, cast(date_trunc('month', pickup_datetime) as date)
        sum(trip_distance) as total_miles, avg(trip_duration_seconds) as avg_trip_seconds
 from ({STAGED_FHV_SQL}) s group by 1, 2
 """
+
+
+def _refund_sql(table: str, service: str, pickup: str, dropoff: str) -> str:
+    return f"""
+select '{service}' as service, cast(date_trunc('month', {pickup}) as date) as pickup_month,
+       cast(sum(refunds) as bigint) as refund_rows, cast(sum(least(refunds, originals)) as bigint) as matched,
+       cast(sum(refunds - least(refunds, originals)) as bigint) as unmatched, sum(refunded) as refunded_total
+from (select "VendorID", {pickup}, {dropoff}, "PULocationID", "DOLocationID", abs(total_amount) as amount,
+             count(*) filter (where total_amount < 0 and payment_type in (3, 4)) as refunds,
+             count(*) filter (where total_amount > 0) as originals,
+             sum(case when total_amount < 0 and payment_type in (3, 4) then total_amount end) as refunded
+      from {table} group by all) t
+where refunds > 0
+group by 1, 2
+"""
+
+
+REFUND_MATCHING_SQL = (_refund_sql("yellow_tripdata", "yellow", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+                       + " union all "
+                       + _refund_sql("green_tripdata", "green", "lpep_pickup_datetime", "lpep_dropoff_datetime"))
+
+DEDUP_REPORT_SQL = f"""
+select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month,
+       cast(sum(n) as bigint) as staged_rows, count(*) as kept_rows, cast(sum(n - 1) as bigint) as dropped_rows
+from (select vendor_id, pickup_datetime, pickup_location_id, service_type, count(*) as n
+      from ({UNION_SERVICES_SQL}) u group by all) k
+group by 1, 2
+"""

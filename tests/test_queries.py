@@ -41,6 +41,8 @@ JOBS = {
     "rows_per_source_file": (analytics.rows_per_source_file, analytics_sql.ROWS_PER_SOURCE_FILE_SQL),
     "borough_flows": (analytics.borough_flows_job, analytics_sql.BOROUGH_FLOWS_SQL),
     "fhv_monthly_base_trips": (analytics.fhv_monthly_base_trips, analytics_sql.FHV_MONTHLY_BASE_TRIPS_SQL),
+    "refund_matching": (analytics.refund_matching_job, analytics_sql.REFUND_MATCHING_SQL),
+    "dedup_report": (analytics.dedup_report_job, analytics_sql.DEDUP_REPORT_SQL),
     "external_trip_table": (warehouse.external_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "native_trip_table": (warehouse.native_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "partitioned_trip_table": (warehouse.partitioned_trip_table, analytics_sql.PARTITIONED_TRIP_TABLE_SQL),
@@ -62,7 +64,7 @@ JOBS = {
     "stream_daily_report": (staging.stream_daily_report, windowed_sql.STREAM_DAILY_REPORT_SQL),
 }
 
-CORE_ON_ODD = ["clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
+CORE_ON_ODD = ["refund_matching", "dedup_report", "clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
                "backfill_trip_windows", "check_unique_combination", "check_relationship", "stream_stage_trips"]
 
 
