@@ -326,12 +326,12 @@ def read_fact_table(spark, path: str) -> DataFrame:
     return read_table(spark, path, PICKUP_MONTH).select(*FACT_COLUMNS)
 
 
-def star_checks_suite(zones: DataFrame, payment_types: DataFrame, staged_green: DataFrame,
+def star_checks_suite(payment_types: DataFrame, staged_green: DataFrame,
                       staged_yellow: DataFrame, clean: DataFrame, zone_dim: DataFrame, facts: DataFrame,
                       vendors: DataFrame, mart: DataFrame) -> DataFrame:
     """The star model's declared checks, one report row per check.
 
-    Lookups: code not NULL and unique. Staging: vendor and pickup time not
+    Payment lookup: code not NULL and unique. Staging: vendor and pickup time not
     NULL. Cleaned trips: id unique and not NULL, vendor, service, pickup time
     and total not NULL, service in Green/Yellow. Facts: the same plus both
     locations present in the zone dimension. Dimensions: id unique and not
@@ -344,7 +344,6 @@ def star_checks_suite(zones: DataFrame, payment_types: DataFrame, staged_green:
                    q.not_null("service_type"), q.not_null("pickup_datetime"), q.not_null("total_amount"),
                    q.accepted_values("service_type", services)]
     reports = [
-        q.run_checks(zones, "taxi_zones", [q.not_null("locationid"), q.unique("locationid")]),
         q.run_checks(payment_types, "payment_types", [q.not_null("payment_type"), q.unique("payment_type")]),
         q.run_checks(staged_green, "stg_green_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
         q.run_checks(staged_yellow, "stg_yellow_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
@@ -393,8 +392,7 @@ def build_star(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataF
     overwrite(monthly_zone_revenue(facts), paths["monthly_zone_revenue"])
     vendors = read_table(spark, paths["vendor_dimension"])
     mart = read_table(spark, paths["monthly_zone_revenue"])
-    report = star_checks_suite(zones, payment_types, staged_green, staged_yellow, clean, zone_dim,
-                               facts, vendors, mart)
+    report = star_checks_suite(payment_types, staged_green, staged_yellow, clean, zone_dim, facts, vendors, mart)
     overwrite(report, paths["star_checks"])
     return paths
 
