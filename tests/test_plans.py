@@ -87,3 +87,11 @@ def test_date_partitions_are_vendor_ordered(spark, sf0001, scratch):
             vendors += [r[0] for r in spark.read.parquet(f"{path}/{folder}/{f}").select("VendorID").collect()]
         keyed = [(v is not None, v or 0) for v in vendors]
         assert keyed == sorted(keyed)
+
+
+def test_mart_aggregates_partially_before_the_shuffle(spark, sf0001, capsys):
+    tree = plan_of(star.monthly_zone_revenue_mart(spark, sf0001), capsys).split("\n\n")[0]
+    lines = tree.splitlines()
+    aggs = [i for i, ln in enumerate(lines) if "HashAggregate" in ln]
+    exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln or ln.strip().startswith("+- Exchange")]
+    assert len(aggs) >= 2 and exchanges and aggs[0] < exchanges[0] < aggs[-1]
