@@ -73,13 +73,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
                for st in fs.listStatus(p))
 
 
-def _remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created during the current load."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a working folder the caller created earlier in the same run.
+
+    Only for folders a job made for itself (staging copies); never for a path
+    that came from outside.
+    """
     fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
+
 def _staging_path(path: str) -> str:
     return f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:12]}"
 
@@ -208,7 +213,7 @@ def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touche
                 folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
                 empty.write.mode("overwrite").parquet(f"{path}/{partitioning.column}={folder}")
     finally:
-        _remove_staging(spark, staging)
+        remove_own_folder(spark, staging)
 
 
 def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
@@ -270,7 +275,7 @@ def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Se
         best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
         _swap_partitions(spark, path, best, touched, partitioning, target)
     finally:
-        _remove_staging(spark, batch_staging)
+        remove_own_folder(spark, batch_staging)
 
 
 def _first_load(spark: SparkSession, staging: str, staged: DataFrame, path: str,
@@ -311,7 +316,7 @@ def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning
         new_rows = kept.unionByName(staged, allowMissingColumns=True)
         _swap_partitions(spark, path, new_rows, touched, partitioning, target)
     finally:
-        _remove_staging(spark, batch_staging)
+        remove_own_folder(spark, batch_staging)
 
 
 def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
@@ -338,7 +343,7 @@ def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
         new_rows = kept.unionByName(staged, allowMissingColumns=True)
         _swap_partitions(spark, path, new_rows, touched, partitioning, target)
     finally:
-        _remove_staging(spark, batch_staging)
+        remove_own_folder(spark, batch_staging)
 
 
 def high_water_mark(spark: SparkSession, path: str, ts: str, partitioning: Partitioning | None = None):

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taxilake.operators.tables import delete_insert, merge_keep_best, overwrite, read_table, table_exists
+from taxilake.operators.tables import (delete_insert, merge_keep_best, overwrite, read_table, remove_own_folder,
+                                       table_exists)
 from taxilake.plans.windowed import (LANDING_COLUMNS, REPORT_BY_MONTH, STAGED_BY_MONTH, STAGED_COLUMNS,
                                      daily_report, stage_rows)
 from taxilake.session import work_dir
@@ -28,9 +29,12 @@ LANDING_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in LANDING_COLUMNS)
 
 def _apply_batch(batch: DataFrame, batch_id: int, payment_lookup: DataFrame, paths: dict[str, str]) -> None:
     spark = batch.sparkSession
-    batch.persist()
+    # The batch is staged once into its own folder (rewritten if the batch is
+    # replayed); quarantine, merge and report all read that copy.
+    folder = f"{paths['_batches']}/batch_id={batch_id}"
+    overwrite(stage_rows(batch, payment_lookup, keep_version=True), folder)
+    staged = read_table(spark, folder)
     try:
-        staged = stage_rows(batch, payment_lookup, keep_version=True)
         overwrite(staged.where(F.col("trip_id").isNull()).drop("extracted_at"),
                   f"{paths['quarantine']}/batch_id={batch_id}")
         good = staged.where(F.col("trip_id").isNotNull())
@@ -45,7 +49,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, payment_lookup: DataFrame, pat
                 .where(F.to_date("pickup_datetime").isin(dates)).drop(STAGED_BY_MONTH.column)
             delete_insert(daily_report(affected), paths["daily_report"], ["pickup_date"], REPORT_BY_MONTH)
     finally:
-        batch.unpersist()
+        remove_own_folder(spark, folder)
 
 
 def start_staging_stream(spark: SparkSession, source: str, payment_lookup: DataFrame, out_dir: str,
@@ -58,7 +62,8 @@ def start_staging_stream(spark: SparkSession, source: str, payment_lookup: DataF
     ``out_dir``; progress is checkpointed in ``out_dir/_checkpoint`` so a
     restarted stream resumes where it stopped.
     """
-    paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ["staged_trips", "quarantine", "daily_report", "_checkpoint"]}
+    paths = {n: f"{out_dir.rstrip('/')}/{n}" for n in ["staged_trips", "quarantine", "daily_report", "_checkpoint",
+                                                        "_batches"]}
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
