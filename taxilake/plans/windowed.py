@@ -22,7 +22,7 @@ from taxilake.operators import quality as q
 from taxilake.operators.dedup import keep_latest
 from taxilake.operators.joins import lookup
 from taxilake.operators.tables import (Partitioning, append, delete_insert, merge, overwrite, read_table,
-                                       replace_interval)
+                                       remove_own_folder, replace_interval)
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -261,11 +261,14 @@ def run_window(landed: DataFrame, payment_lookup: DataFrame, start, end, out_dir
     spark = landed.sparkSession
     stage_path = work_dir(spark, "window-stage")
     overwrite(stage_rows(landed, payment_lookup, start, end), stage_path)
-    staged = read_table(spark, stage_path)
-    append(check_window(staged, raise_on_failed_checks).withColumns(
-        {"window_start": _ts(start), "window_end": _ts(end)}), paths["window_checks"])
-    merge_staged(staged, paths["staged_trips"], paths["quarantine"])
-    refresh_report(staged, paths["daily_report"], start, end)
+    try:
+        staged = read_table(spark, stage_path)
+        append(check_window(staged, raise_on_failed_checks).withColumns(
+            {"window_start": _ts(start), "window_end": _ts(end)}), paths["window_checks"])
+        merge_staged(staged, paths["staged_trips"], paths["quarantine"])
+        refresh_report(staged, paths["daily_report"], start, end)
+    finally:
+        remove_own_folder(spark, stage_path)
     return paths
 
 
