@@ -24,6 +24,7 @@ from taxilake.operators.joins import lookup
 from taxilake.operators.tables import (Partitioning, append, delete_insert, merge, overwrite, read_table,
                                        remove_own_folder, replace_interval)
 from taxilake.session import work_dir
+from taxilake.sources.files import MissingFiles
 from taxilake.sources.tables import read
 
 LANDING_COLUMNS = [
@@ -55,7 +56,7 @@ STAGED_BY_MONTH = Partitioning("pickup_month", lambda: month_text("pickup_dateti
 REPORT_BY_MONTH = Partitioning("report_month", lambda: month_text("pickup_date"), "pickup_date", month_text)
 
 
-class NoInputFiles(FileNotFoundError):
+class NoInputFiles(MissingFiles):
     """No monthly file of the requested services and range exists."""
 
 

@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taxilake.operators.tables import (delete_insert, merge_keep_best, overwrite, read_table, remove_own_folder,
                                        table_exists)
-from taxilake.plans.windowed import (LANDING_COLUMNS, REPORT_BY_MONTH, STAGED_BY_MONTH, STAGED_COLUMNS,
-                                     daily_report, stage_rows)
+from taxilake.plans.windowed import (LANDING_COLUMNS, REPORT_BY_MONTH, REPORT_COLUMNS, STAGED_BY_MONTH,
+                                     STAGED_COLUMNS, daily_report, stage_rows)
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -84,9 +84,7 @@ def staged_trips(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The stream's daily report."""
-    return read_table(spark, paths["daily_report"], REPORT_BY_MONTH).select(
-        "pickup_date", "taxi_type", "payment_type", "trip_count", "total_fare", "total_tip", "total_amount",
-        "total_distance")
+    return read_table(spark, paths["daily_report"], REPORT_BY_MONTH).select(*REPORT_COLUMNS)
 
 
 def _run_over_landing(spark: SparkSession, root: str) -> dict[str, str]:
