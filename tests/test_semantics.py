@@ -156,3 +156,19 @@ def test_star_rerun_changes_no_table(spark, sf0001, scratch):
     first = snapshot()
     star.build_star(*inputs, out_dir=scratch)
     assert snapshot() == first
+
+
+def test_backfill_in_any_order_with_reruns_equals_one_wide_run(spark, sf0001, scratch):
+    from taxilake.operators.tables import read_table
+    from taxilake.sources.tables import read
+    landed, names = read(spark, sf0001, "trip_extracts"), read(spark, sf0001, "payment_lookup")
+    months = windowed.month_windows("2020-01-01", "2020-04-01")
+    for lo, hi in [months[2], months[0], months[1], months[0]]:
+        paths = windowed.run_window(landed, names, lo, hi, scratch)
+    got = sorted(map(tuple, read_table(spark, paths["staged_trips"], windowed.STAGED_BY_MONTH)
+                     .select(*windowed.STAGED_COLUMNS).collect()), key=str)
+    wide = windowed.stage_rows(landed, names, "2020-01-01 00:00:00", "2020-04-01 00:00:00")
+    assert got == sorted(map(tuple, wide.where(F.col("trip_id").isNotNull()).collect()), key=str)
+    report = sorted(map(tuple, read_table(spark, paths["daily_report"], windowed.REPORT_BY_MONTH)
+                        .select(*windowed.REPORT_COLUMNS).collect()), key=str)
+    assert report == sorted(map(tuple, windowed.daily_report(wide).collect()), key=str)
