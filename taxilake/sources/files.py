@@ -94,14 +94,16 @@ def common_type(types: Iterable[DataType]) -> DataType:
     return StringType()
 
 
-def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None,
+                         types: dict[str, str] | None = None) -> DataFrame:
     """Parquet files whose schemas drift, aligned by column name without case.
 
     Files are grouped by schema and each group is scanned once. A column a
     file lacks is NULL; numbers of different widths widen (bigint and double
     give double), other conflicts become text. ``columns`` gives the output
     names and order; otherwise the most common spelling of each name is used,
-    in order of first appearance.
+    in order of first appearance. A listed column no file has is NULL of its
+    type in ``types`` (text when not given).
     """
     groups: dict[tuple, list[str]] = {}
     for path in paths:
@@ -109,24 +111,25 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], columns: Seq
         schema = spark.read.parquet(path).schema
         groups.setdefault(tuple((f.name, f.dataType) for f in schema.fields), []).append(path)
     spellings: dict[str, Counter] = {}
-    types: dict[str, list] = {}
+    seen: dict[str, list] = {}
     order: list[str] = []
     for fields in groups:
         for name, dtype in fields:
             key = name.lower()
             if key not in spellings:
-                spellings[key], types[key] = Counter(), []
+                spellings[key], seen[key] = Counter(), []
                 order.append(key)
             spellings[key][name] += 1
-            types[key].append(dtype)
+            seen[key].append(dtype)
     if columns is not None:
         names = {c.lower(): c for c in columns}
         order = [c.lower() for c in columns] + [k for k in order if k not in names]
     else:
         names = {}
+    declared = {k.lower(): v for k, v in (types or {}).items()}
     out_name = {k: names.get(k) or sorted(spellings[k].items(), key=lambda kv: (-kv[1], kv[0] != k, kv[0]))[0][0]
                 for k in order}
-    out_type = {k: common_type(types[k]) for k in order}
+    out_type = {k: common_type(seen[k]) if k in seen else declared.get(k, "string") for k in order}
     frames = []
     for fields, files in groups.items():
         have = {name.lower(): name for name, _ in fields}
@@ -165,11 +168,12 @@ def find_monthly_files(spark: SparkSession, folder: str, services: Sequence[str]
 
 
 def ingest_months(spark: SparkSession, folder: str, services: Sequence[str], start, end,
-                  on_missing: str = "skip", columns: Sequence[str] | None = None) -> tuple[DataFrame, list]:
+                  on_missing: str = "skip", columns: Sequence[str] | None = None,
+                  types: dict[str, str] | None = None) -> tuple[DataFrame, list]:
     """Rows of the monthly Parquet files of ``services`` that the closed range
     touches, aligned by name; returns the rows and the missing months."""
     paths, missing = find_monthly_files(spark, folder, services, start, end, "parquet", on_missing)
-    return scan_parquet_by_name(spark, paths, columns), missing
+    return scan_parquet_by_name(spark, paths, columns, types), missing
 
 
 def tag_provenance(df: DataFrame, taxi_type: str, extracted_at) -> DataFrame:

@@ -27,6 +27,17 @@ RAW_TRIP_COLUMNS = [
     "improvement_surcharge", "total_amount", "trip_type", "congestion_surcharge", "airport_fee", "filename",
 ]
 
+# Types of the raw trip columns, for columns a set of files may lack.
+RAW_TRIP_TYPES = {
+    "VendorID": "bigint", "tpep_pickup_datetime": "timestamp_ntz", "tpep_dropoff_datetime": "timestamp_ntz",
+    "lpep_pickup_datetime": "timestamp_ntz", "lpep_dropoff_datetime": "timestamp_ntz", "passenger_count": "double",
+    "trip_distance": "double", "RatecodeID": "double", "store_and_fwd_flag": "string", "PULocationID": "bigint",
+    "DOLocationID": "bigint", "payment_type": "double", "fare_amount": "double", "extra": "double",
+    "mta_tax": "double", "tip_amount": "double", "tolls_amount": "double", "ehail_fee": "double",
+    "improvement_surcharge": "double", "total_amount": "double", "trip_type": "double",
+    "congestion_surcharge": "double", "airport_fee": "double", "filename": "string",
+}
+
 ZONES_SCHEMA = "locationid int, borough string, zone string, service_zone string"
 PAYMENT_TYPES_SCHEMA = "payment_type int, description string"
 PAYMENT_LOOKUP_SCHEMA = "payment_type_id int, payment_type_name string"

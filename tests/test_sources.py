@@ -57,6 +57,15 @@ def test_parquet_by_name_widens_and_aligns(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2.0, 1.0, None), (2, 1.5, 2.0, 0.5), (3, 1.0, 3.0, 1.25)]
 
 
+def test_declared_columns_no_file_has_are_typed_nulls(spark, scratch):
+    spark.createDataFrame([(1, 2.0)], "VendorID bigint, fare_amount double").write.parquet(f"{scratch}/a")
+    out = files.scan_parquet_by_name(spark, [f"{scratch}/a"], ["VendorID", "trip_type", "fare_amount", "note"],
+                                     {"trip_type": "double"})
+    assert out.dtypes == [("VendorID", "bigint"), ("trip_type", "double"), ("fare_amount", "double"),
+                          ("note", "string")]
+    assert [tuple(r) for r in out.collect()] == [(1, None, 2.0, None)]
+
+
 def test_ingest_months_skips_or_refuses_missing(spark, scratch):
     for month in ["2020-01", "2020-02"]:
         spark.createDataFrame([(1, f"yellow_tripdata_{month}.csv")], "VendorID bigint, filename string") \
