@@ -356,9 +356,13 @@ def high_water_mark(spark: SparkSession, path: str, ts: str, partitioning: Parti
         return None
     target = read_table(spark, path, partitioning, keep_partition_column=True)
     if partitioning is not None and partitioning.source == ts:
-        values = [v for v in listed_partitions(spark, path, partitioning.column) if v is not None]
-        if values:
-            target = target.where(F.col(partitioning.column) == max(values))
+        # Newest partitions first; one emptied by an earlier load holds no
+        # rows, so the next older one is tried.
+        for value in sorted((v for v in listed_partitions(spark, path, partitioning.column) if v is not None),
+                            reverse=True):
+            mark = target.where(F.col(partitioning.column) == value).agg(F.max(ts)).first()[0]
+            if mark is not None:
+                return mark
     return target.agg(F.max(ts)).first()[0]
 
 

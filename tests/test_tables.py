@@ -132,3 +132,10 @@ def test_high_water_lookback_picks_up_late_rows(spark, scratch):
     late = rows(spark, [("late", "2020-01-05 09:30:00", 1), ("a", "2020-01-05 10:00:00", 2)])
     load_after_high_water(late, path, "ts", ["id"], BY_MONTH, lookback=dt.timedelta(hours=1))
     assert sorted((r[0], r[2]) for r in content(spark, path)) == [("a", 2), ("late", 1)]
+
+
+def test_high_water_mark_skips_an_emptied_newest_partition(spark, scratch):
+    path = f"{scratch}/t"
+    overwrite(rows(spark, [("a", "2020-01-05", 1), ("b", "2020-02-05", 1)]), path, BY_MONTH)
+    replace_interval(rows(spark, []), path, "ts", "2020-02-01 00:00:00", "2020-03-01 00:00:00", BY_MONTH)
+    assert high_water_mark(spark, path, "ts", BY_MONTH) == dt.datetime(2020, 1, 5)
