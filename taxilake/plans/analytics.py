@@ -298,3 +298,47 @@ def dedup_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and dropped by the star deduplication over ``root``'s trips."""
     green, yellow, _, _ = star.raw_inputs(spark, root)
     return dedup_report(star.union_services(star.stage_green(green), star.stage_yellow(yellow)))
+
+
+def payment_mix(facts: DataFrame) -> DataFrame:
+    """Trips and revenue per service, pickup month and payment description, with
+    each payment's share of the month's trips. The share window runs over the
+    aggregated rows (a handful of payment labels per month), not over trips."""
+    per_payment = (facts.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"),
+                                 "payment_type_description")
+                   .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
+    month = Window.partitionBy("service_type", "pickup_month")
+    return per_payment.withColumn("trip_share", F.col("trips") / F.sum("trips").over(month))
+
+
+AIRPORT_SERVICE_ZONE = "Airport"
+
+
+def airport_trips(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips touching an airport zone (service zone ``Airport``) per service,
+    pickup month and direction (``from``, ``to`` or ``between`` airports), with
+    revenue and mean duration. The zone lookup is joined twice, broadcast."""
+    airports = zones.where(F.col("service_zone") == AIRPORT_SERVICE_ZONE).select(
+        F.col("locationid").cast("int").alias("__airport"))
+    pu = airports.select(F.col("__airport").alias("__pu"))
+    do = airports.select(F.col("__airport").alias("__do"))
+    tagged = (facts.join(pu, F.col("pickup_location_id") == F.col("__pu"), "left")
+              .join(do, F.col("dropoff_location_id") == F.col("__do"), "left"))
+    from_airport, to_airport = F.col("__pu").isNotNull(), F.col("__do").isNotNull()
+    direction = (F.when(from_airport & to_airport, "between").when(from_airport, "from")
+                 .when(to_airport, "to"))
+    return (tagged.where(from_airport | to_airport)
+            .groupBy("service_type", month_start("pickup_datetime").alias("pickup_month"), direction.alias("direction"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+                 F.avg("trip_duration_minutes").alias("avg_duration_minutes")))
+
+
+def payment_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payment mix per service and month of ``root``'s trip facts."""
+    return payment_mix(star.facts_from_raw(*star.raw_inputs(spark, root)))
+
+
+def airport_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    """Airport trips per service, month and direction of ``root``'s trip facts."""
+    inputs = star.raw_inputs(spark, root)
+    return airport_trips(star.facts_from_raw(*inputs), inputs[3])

@@ -222,3 +222,23 @@ from (select vendor_id, pickup_datetime, pickup_location_id, service_type, count
       from ({UNION_SERVICES_SQL}) u group by all) k
 group by 1, 2
 """
+
+PAYMENT_MIX_SQL = f"""
+select service_type, pickup_month, payment_type_description, trips, revenue,
+       trips / sum(trips) over (partition by service_type, pickup_month) as trip_share
+from (select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month,
+             payment_type_description, count(*) as trips, sum(total_amount) as revenue
+      from ({TRIP_FACTS_SQL}) f group by 1, 2, 3) p
+"""
+
+AIRPORT_TRIPS_SQL = f"""
+with f as ({TRIP_FACTS_SQL}),
+     a as (select locationid from taxi_zones where service_zone = 'Airport'),
+     t as (select f.*, pickup_location_id in (select locationid from a) as from_airport,
+                  dropoff_location_id in (select locationid from a) as to_airport from f)
+select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month,
+       case when from_airport and to_airport then 'between' when from_airport then 'from' else 'to' end as direction,
+       count(*) as trips, sum(total_amount) as revenue, avg(trip_duration_minutes) as avg_duration_minutes
+from t where coalesce(from_airport, false) or coalesce(to_airport, false)
+group by 1, 2, 3
+"""

@@ -43,6 +43,8 @@ JOBS = {
     "fhv_monthly_base_trips": (analytics.fhv_monthly_base_trips, analytics_sql.FHV_MONTHLY_BASE_TRIPS_SQL),
     "refund_matching": (analytics.refund_matching_job, analytics_sql.REFUND_MATCHING_SQL),
     "dedup_report": (analytics.dedup_report_job, analytics_sql.DEDUP_REPORT_SQL),
+    "payment_mix": (analytics.payment_mix_job, analytics_sql.PAYMENT_MIX_SQL),
+    "airport_trips": (analytics.airport_trips_job, analytics_sql.AIRPORT_TRIPS_SQL),
     "external_trip_table": (warehouse.external_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "native_trip_table": (warehouse.native_trip_table, analytics_sql.YELLOW_TRIPS_SQL),
     "partitioned_trip_table": (warehouse.partitioned_trip_table, analytics_sql.PARTITIONED_TRIP_TABLE_SQL),
