@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,10 +106,12 @@ def scan_parquet_by_name(spark: SparkSession, paths: Sequence[str], columns: Seq
     in order of first appearance. A listed column no file has is NULL of its
     type in ``types`` (text when not given).
     """
+    # One footer per file, read from the driver: bounded by the file count,
+    # and read concurrently since each read waits on storage.
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(paths)))) as pool:
+        schemas = list(pool.map(lambda p: spark.read.parquet(p).schema, paths))
     groups: dict[tuple, list[str]] = {}
-    for path in paths:
-        # One footer per file, read on the driver: bounded by the file count.
-        schema = spark.read.parquet(path).schema
+    for path, schema in zip(paths, schemas):
         groups.setdefault(tuple((f.name, f.dataType) for f in schema.fields), []).append(path)
     spellings: dict[str, Counter] = {}
     seen: dict[str, list] = {}

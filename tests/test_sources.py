@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilake.sources import files
+from taxilake.sources.schemas import SEEDS
 
 
 def write_text(path, text, compress=False):
@@ -116,3 +117,10 @@ def test_monthly_file_names(spark):
     names = [r[0] for r in files.monthly_file_names(spark, ["yellow", "green"], "2019-11", "2020-01", "csv")
              .orderBy(F.col("file_name")).collect()]
     assert names == sorted(f"{s}_tripdata_{m}.csv" for s in ["yellow", "green"] for m in ["2019-11", "2019-12", "2020-01"])
+
+
+def test_seed_keeps_literal_na_strings(spark, scratch):
+    # Made-up lookup rows whose names are the literal strings NA, N/A and NV.
+    write_text(f"{scratch}/zones.csv", "locationid,borough,zone,service_zone\n264,Unknown,NV,N/A\n265,N/A,NA,N/A\n")
+    got = [tuple(r) for r in files.load_seed(spark, f"{scratch}/zones.csv", SEEDS["taxi_zones"]).collect()]
+    assert got == [(264, "Unknown", "NV", "N/A"), (265, "N/A", "NA", "N/A")]
