@@ -2,8 +2,9 @@
 
 Each check yields a report row ``(table_name, check_name, column_name,
 failures, status)``. Row-level checks of one table are fused into a single
-aggregation, so a suite costs one pass over the table plus one grouped pass
-per key check (unique, unique combination, relationship). NULL passes every
+aggregation, and into the grouped pass of a ``unique`` check when the suite
+has one, so a suite costs one pass over the table plus one grouped pass per
+further key check (unique combination, relationship). NULL passes every
 check except ``not_null``.
 """
 
@@ -118,30 +119,64 @@ def _status(failures: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail"))
 
 
+def _long(wide: DataFrame, labelled: list[tuple[Check, str]]) -> DataFrame:
+    """One row per check from a one-row frame holding each check's failures."""
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).cast("string").alias("column_name"),
+                 F.col(name).cast("bigint").alias("failures"))
+        for c, name in labelled])).alias("r")).select("r.*")
+
+
+def _fused_with_unique(df: DataFrame, unique_check: Check, row_checks: list[Check]) -> tuple[DataFrame, list[Check]]:
+    """The unique check and the row checks that decompose, in one grouped pass.
+
+    Grouping by the unique column gives each value's row count and its
+    violation counts; summing those gives the row checks' failures, and
+    counting non-NULL values with more than one row gives the unique check's.
+    Returns the report part and the row checks left for a separate pass.
+    """
+    col = unique_check.column_name
+    fusable = [c for c in row_checks if c.violation is not None or c.check_name == "not_empty"]
+    rest = [c for c in row_checks if c not in fusable]
+    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"), *[
+        F.count_if(F.coalesce(c.violation, F.lit(False))).alias(f"__v{i}")
+        for i, c in enumerate(fusable) if c.violation is not None])
+    aggs = [F.count_if(F.col(col).isNotNull() & (F.col("__n") > 1)).alias("__unique")]
+    for i, c in enumerate(fusable):
+        if c.violation is not None:
+            aggs.append(F.coalesce(F.sum(f"__v{i}"), F.lit(0)).alias(f"__f{i}"))
+        else:
+            aggs.append(F.when(F.coalesce(F.sum("__n"), F.lit(0)) == 0, 1).otherwise(0).alias(f"__f{i}"))
+    wide = per_value.agg(*aggs)
+    part = _long(wide, [(unique_check, "__unique")] + [(c, f"__f{i}") for i, c in enumerate(fusable)])
+    return part, rest
+
+
 def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check],
                raise_on_error: bool = False) -> DataFrame:
     """Run a table's checks and return the report, one row per check.
 
-    With ``raise_on_error`` the report is computed at once and
+    When the suite has a ``unique`` check, it and the row checks are
+    evaluated in one grouped pass over the table; otherwise the row checks
+    share one aggregation. Each other key check adds one grouped pass. With
+    ``raise_on_error`` the report is computed at once and
     :class:`DataCheckError` is raised if any check fails.
     """
-    spark = df.sparkSession
     parts: list[DataFrame] = []
     row_checks = [c for c in checks if c.measure is not None]
+    key_checks = [c for c in checks if c.evaluate is not None]
+    first_unique = next((c for c in key_checks if c.check_name == "unique"), None)
+    if first_unique is not None:
+        part, row_checks = _fused_with_unique(df, first_unique, row_checks)
+        parts.append(part)
+        key_checks = [c for c in key_checks if c is not first_unique]
     if row_checks:
-        wide = df.agg(*[c.measure.cast("bigint").alias(f"m{i}") for i, c in enumerate(row_checks)])
-        labels = spark.createDataFrame(
-            [(i, c.check_name, c.column_name) for i, c in enumerate(row_checks)],
-            "idx int, check_name string, column_name string")
-        long = wide.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("idx"), F.col(f"m{i}").alias("failures")) for i in range(len(row_checks))
-        ])).alias("r")).select("r.idx", "r.failures")
-        parts.append(F.broadcast(labels).join(long, "idx").drop("idx"))
-    for c in checks:
-        if c.evaluate is not None:
-            parts.append(c.evaluate(df).select(
-                F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).cast("string").alias("column_name"),
-                F.col("failures").cast("bigint")))
+        wide = df.agg(*[c.measure.alias(f"__m{i}") for i, c in enumerate(row_checks)])
+        parts.append(_long(wide, [(c, f"__m{i}") for i, c in enumerate(row_checks)]))
+    for c in key_checks:
+        parts.append(c.evaluate(df).select(
+            F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).cast("string").alias("column_name"),
+            F.col("failures").cast("bigint")))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
