@@ -379,5 +379,7 @@ def load_after_high_water(batch: DataFrame, path: str, ts: str, keys: Sequence[s
     mark = high_water_mark(spark, path, ts, partitioning)
     if mark is not None and lookback is not None:
         mark = mark - lookback
-    fresh = batch if mark is None else batch.where(F.col(ts) > F.lit(mark))
+    # The mark is a zone-less wall-clock time: build the literal from its text
+    # so that no process or session time zone shifts it.
+    fresh = batch if mark is None else batch.where(F.col(ts) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
     merge(fresh, path, keys, partitioning)

@@ -139,3 +139,16 @@ def test_high_water_mark_skips_an_emptied_newest_partition(spark, scratch):
     overwrite(rows(spark, [("a", "2020-01-05", 1), ("b", "2020-02-05", 1)]), path, BY_MONTH)
     replace_interval(rows(spark, []), path, "ts", "2020-02-01 00:00:00", "2020-03-01 00:00:00", BY_MONTH)
     assert high_water_mark(spark, path, "ts", BY_MONTH) == dt.datetime(2020, 1, 5)
+
+
+def test_high_water_ignores_the_session_zone(spark, scratch):
+    path = f"{scratch}/t"
+    merge(rows(spark, [("a", "2020-01-05 10:00:00", 1)]), path, ["id"], BY_MONTH)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        load_after_high_water(rows(spark, [("b", "2020-01-05 09:00:00", 1), ("c", "2020-01-05 10:00:01", 1)]),
+                              path, "ts", ["id"], BY_MONTH)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert sorted(r[0] for r in content(spark, path)) == ["a", "c"]
