@@ -17,6 +17,8 @@ GREEN_SCHEMA = (
 
 T0 = dt.datetime(2020, 1, 5, 10, 0, 0)
 
+# Trips below are made up for the tests.
+
 
 def green_row(vendor=2, pickup=T0, dropoff=T0 + dt.timedelta(minutes=5), pu=1, do=2, fare=10.0, tip=1.0,
               payment=1.0):

@@ -18,6 +18,7 @@ def write_text(path, text, compress=False):
         fh.write(data)
 
 
+# Two made-up trip lines for the tests.
 CSV = "VendorID,lpep_pickup_datetime,fare_amount,store_and_fwd_flag\n1,2020-01-01 10:00:00,12.5,N\n,2020-01-01 11:00:00,,\n"
 SCHEMA = "VendorID bigint, lpep_pickup_datetime timestamp_ntz, fare_amount double, store_and_fwd_flag string"
 
