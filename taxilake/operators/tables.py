@@ -189,6 +189,18 @@ def _partition_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+# Characters Spark escapes as %XX in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(1, 32)}
+
+
+def partition_folder(column: str, value) -> str:
+    """The folder name Spark gives the partition ``column=value``."""
+    if value is None:
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+    return f"{column}={text}"
+
+
 def _in_partitions(column: str, values: list) -> Column:
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(present) if present else F.lit(False)
@@ -210,8 +222,7 @@ def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touche
         if emptied:
             empty = schema_source.drop(partitioning.column).limit(0)
             for value in emptied:
-                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-                empty.write.mode("overwrite").parquet(f"{path}/{partitioning.column}={folder}")
+                empty.write.mode("overwrite").parquet(f"{path}/{partition_folder(partitioning.column, value)}")
     finally:
         remove_own_folder(spark, staging)
 

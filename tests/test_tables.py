@@ -152,3 +152,13 @@ def test_high_water_ignores_the_session_zone(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert sorted(r[0] for r in content(spark, path)) == ["a", "c"]
+
+
+def test_emptied_partition_with_special_characters(spark, scratch):
+    by_label = Partitioning("label", lambda: F.col("s"))
+    path = f"{scratch}/t"
+    schema = "id string, s string"
+    overwrite(spark.createDataFrame([("a", "p:q/1"), ("b", "keep")], schema), path, by_label)
+    delete_insert(spark.createDataFrame([("a", "moved")], schema), path, ["id"], by_label, key_fixes_partition=False)
+    got = sorted(tuple(r) for r in read_table(spark, path, by_label).select("id", "s").collect())
+    assert got == [("a", "moved"), ("b", "keep")]
