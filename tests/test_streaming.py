@@ -57,3 +57,18 @@ def test_stream_restart_resumes_from_checkpoint(spark, sf0001, scratch):
     q2.awaitTermination()
     got = sorted(map(tuple, staging.staged_trips(spark, paths).collect()), key=str)
     assert got == expected_rows(spark, sf0001)
+
+
+def test_stream_quarantines_rows_without_trip_id(spark, sf0001, scratch):
+    os.makedirs(f"{scratch}/in")
+    land_in_batches(spark, sf0001, scratch, 2)
+    query, paths = staging.start_staging_stream(spark, f"{scratch}/in", read(spark, sf0001, "payment_lookup"),
+                                                f"{scratch}/out", max_files_per_trigger=1)
+    query.awaitTermination()
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert quarantined.where(F.col("trip_id").isNotNull()).count() == 0
+    staged = windowed.stage_rows(read(spark, sf0001, "trip_extracts"), read(spark, sf0001, "payment_lookup"),
+                                 dedup=False)
+    def keys(df):
+        return {tuple(r) for r in df.select(*windowed.DEDUP_KEY).distinct().collect()}
+    assert keys(quarantined) == keys(staged.where(F.col("trip_id").isNull()))
