@@ -476,6 +476,29 @@ def high_water_losses_report(spark, root: str) -> DataFrame:
     return high_water_losses(*raw_inputs(spark, root))
 
 
+def table_fingerprint(df: DataFrame) -> tuple:
+    """``(rows, hash sum)`` of a table: an order-insensitive content digest
+    from one pass (row hashes summed exactly as decimals)."""
+    row = df.agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")).alias("digest")
+                 ).first()
+    return row["rows"], row["digest"]
+
+
+def star_rerun_audit(spark, root: str) -> DataFrame:
+    """Build the star model, rebuild it on the same input into the same folder,
+    and report per table whether any row changed (it should not)."""
+    inputs = raw_inputs(spark, root)
+    out = work_dir(spark, "star-rerun")
+    paths = build_star(*inputs, out_dir=out)
+    tables = [name for name in paths if name != "star_checks"]
+    before = {name: table_fingerprint(read_table(spark, paths[name])) for name in tables}
+    build_star(*inputs, out_dir=out)
+    after = {name: table_fingerprint(read_table(spark, paths[name])) for name in tables}
+    rows = [(name, before[name][0], after[name][0], before[name] != after[name]) for name in tables]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed boolean")
+
+
 def star_check_report(spark, root: str) -> DataFrame:
     """The star model's check report after a full build."""
     paths = build_star(*raw_inputs(spark, root), out_dir=work_dir(spark, "star"))

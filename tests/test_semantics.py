@@ -174,3 +174,16 @@ def test_backfill_in_any_order_with_reruns_equals_one_wide_run(spark, sf0001, sc
     report = sorted(map(tuple, read_table(spark, paths["daily_report"], windowed.REPORT_BY_MONTH)
                         .select(*windowed.REPORT_COLUMNS).collect()), key=str)
     assert report == sorted(map(tuple, windowed.daily_report(wide).collect()), key=str)
+
+
+def test_rerun_audit_reports_no_change(spark, sf0001):
+    rows = {r.table_name: r for r in star.star_rerun_audit(spark, sf0001).collect()}
+    assert set(rows) == {"zone_dimension", "trip_facts", "vendor_dimension", "monthly_zone_revenue"}
+    assert all(not r.changed and r.rows_before == r.rows_after and r.rows_before > 0 for r in rows.values())
+
+
+def test_fingerprint_sees_a_changed_value(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(2, "y"), (1, "x")], "k int, v string")
+    c = spark.createDataFrame([(1, "x"), (2, "z")], "k int, v string")
+    assert star.table_fingerprint(a) == star.table_fingerprint(b) != star.table_fingerprint(c)
