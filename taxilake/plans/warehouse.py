@@ -191,7 +191,12 @@ def load_after_high_water_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_fact_loads(spark: SparkSession, root: str) -> DataFrame:
     """Load the fact table file month by month, 2019-01 to 2021-06, with the
-    strict high-water rule; returns the table at the end."""
+    strict high-water rule; returns the table at the end.
+
+    Each month is a real incremental load (read the mark, merge the newer
+    rows). ``star.high_water_losses`` derives what these loads keep and lose
+    in a single plan, without running them.
+    """
     green, yellow, payments, zones = star.raw_inputs(spark, root)
     path = f"{work_dir(spark, 'monthly-loads')}/trip_facts"
     for month in months_touched("2019-01-01", "2021-06-30"):
