@@ -6,12 +6,14 @@ only, and words are maximal runs of bytes that a 256-entry table accepts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
 
@@ -132,3 +134,22 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.nda
     else:
         sizes = np.zeros(len(counts), np.int64)
     return packed, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+
+
+def add_column(docs: DataFrame, column: str, kind: T.DataType, compute: Callable) -> DataFrame:
+    """Add ``column`` of Spark type ``kind``, computed from the column ``text`` in bounded slices.
+
+    ``compute(data, ends)`` gets the bytes and offsets of a run of texts and
+    returns one value per text. Other columns pass through unchanged; one that is
+    called ``column`` already, in any case, is replaced.
+    """
+    names = [c for c in docs.columns if c.lower() != column.lower()]
+    docs, text = docs.select(names), [c.lower() for c in names].index("text")
+    out = T.StructType([*docs.schema.fields, T.StructField(column, kind)])
+
+    def run(batches):
+        for batch in batches:
+            for first, data, ends in slices(batch.column(text)):
+                part = batch.slice(first, len(ends) - 1)
+                yield pa.RecordBatch.from_arrays([*part.columns, compute(data, ends)], names=[*names, column])
+    return docs.mapInArrow(run, out)
