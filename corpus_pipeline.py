@@ -1,23 +1,62 @@
-"""The corpus pipeline: filters and mixes ``documents`` for training."""
+"""The corpus pipeline: takes toxic documents, near copies, benchmark passages and secrets out of
+``documents`` and mixes the rest for training."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taxilake.llm import minhash
+from taxilake.llm import curriculum, decontaminate, minhash, secrets, toxicity
+from taxilake.llm.spans import without_spans
 from taxilake.llm.storage import Workspace
 from taxilake.sources.tables import read
 
 
-def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies; a row without doc_id stays."""
-    groups = minhash.near_duplicates(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
+def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that are toxic with a probability of a half or more."""
+    labels = toxicity.scored_labels(read(spark, root, "labels"))
+    return toxicity.toxicity_scores(docs, labels, ["poor", "toxic"]).where("toxicity.toxic < 0.5").select(docs.columns)
+
+
+def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the first document of each group of near copies; rows without doc_id stay."""
+    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
+def _changed(docs: DataFrame, text, columns: list[str]) -> DataFrame:
+    """Replace the text, and its length where the documents carry it."""
+    docs = docs.withColumn("text", text)
+    if "n_chars" in columns:
+        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.select(columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut benchmark passages out of the texts; a document of which nothing but white space is left goes."""
+    found = decontaminate.benchmark_overlap(docs, read(spark, root, "benchmark"))
+    hit = F.col("overlap.n_hit") > 0
+    text = F.when(hit, without_spans(F.col("text"), F.col("overlap.spans"))).otherwise(F.col("text"))
+    found = found.withColumn("text", text).where(~hit | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return _changed(found, F.col("text"), docs.columns)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Mask secrets in the texts."""
+    return _changed(secrets.masked(docs), F.col("text"), docs.columns)
+
+
+def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Repeat and order the documents for training, by the weights of their sources."""
+    return curriculum.training_order(docs)
+
+
 STAGES = [
-    ("near-duplicates", keep_first_copies),
+    ("toxicity", without_toxic),
+    ("near-duplicates", without_copies),
+    ("benchmark", without_benchmark),
+    ("secrets", without_secrets),
+    ("mix", mixed_sources),
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,13 @@ def in_tiles(members: DataFrame, counts: DataFrame, rows: int) -> DataFrame:
     return whole.union(cut)
 
 
+def by_group(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The table ordered by group, and where each group starts and ends."""
+    table = table.sort_by("grp")
+    groups = table["grp"].to_numpy()
+    return table, np.concatenate([[0], np.flatnonzero(groups[1:] != groups[:-1]) + 1, [len(groups)]])
+
+
 def spanning_links(size: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what any chain of similar rows connects, at most ``size`` - 1 of them.
 

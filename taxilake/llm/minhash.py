@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.components import connected_components
-from taxilake.llm.groups import in_tiles, spanning_links
+from taxilake.llm.groups import by_group, in_tiles, spanning_links
 from taxilake.llm.storage import Workspace
 from taxilake.llm.text import mix, shingle_sets, slices
 from taxilake.sources.tables import read
@@ -63,13 +63,6 @@ def _sketches(width: int):
     return run
 
 
-def _runs(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The table ordered by group, and where each group starts and ends."""
-    table = table.sort_by("grp")
-    groups = table["grp"].to_numpy()
-    return table, np.concatenate([[0], np.flatnonzero(groups[1:] != groups[:-1]) + 1, [len(groups)]])
-
-
 def _links(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     a, b = (np.concatenate([p[k] for p in pairs]) if pairs else np.zeros(0, np.int64) for k in (0, 1))
     return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
@@ -79,7 +72,7 @@ def _estimated(threshold: float):
     lowest = threshold - SLACK * np.sqrt(threshold * (1 - threshold) / BUCKETS)
 
     def run(table: pa.Table) -> pa.Table:
-        table, bounds = _runs(table)
+        table, bounds = by_group(table)
         sketch = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
         odds = octave_odds(table["n"].to_numpy())
         pairs = []
@@ -99,7 +92,7 @@ def _estimated(threshold: float):
 
 def _confirmed(width: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
-        table, bounds = _runs(table)
+        table, bounds = by_group(table)
         parts = [shingle_sets(data, ends, width) for _, data, ends in slices(table["text"].combine_chunks())]
         sizes = np.concatenate([np.diff(p[1]) for p in parts])
         offsets = np.concatenate([[0], np.cumsum(sizes)])
