@@ -80,10 +80,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, ends in slices(batch.column(1), BLOCK_BYTES):
             ids = batch.column(0).slice(first, len(ends) - 1)
+            digests = [hashlib.md5(data[a:b]).digest() for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([uuid.uuid4().int >> 65]), pa.array([ids.to_pylist()], pa.list_(pa.int64())),
-                 pa.array([packed(ends)], pa.binary()), pa.array([packed(data)], pa.binary())],
-                names=["block", "ids", "ends", "data"])
+                 pa.array([digests], pa.list_(pa.binary())), pa.array([packed(ends)], pa.binary()), pa.array([packed(data)], pa.binary())],
+                names=["block", "ids", "digests", "ends", "data"])
 
 
 def _opened(ids: list, ends: bytes, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -102,7 +103,7 @@ def _anchored(row: dict) -> tuple:
 
 def _by_part(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """An order that brings the hashes of each part together, and where each part starts."""
-    part = (hashes % np.uint64(parts)).astype(np.int64)
+    part = ((hashes >> np.uint64(1)) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
@@ -152,37 +153,57 @@ def _surroundings(data: np.ndarray, ends: np.ndarray, places: np.ndarray, owner:
     return out
 
 
+def _in_several(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each hash comes with more than one document."""
+    if not len(hashes):
+        return np.zeros(0, bool)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]])
+    several = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts)
+    out = np.zeros(len(hashes), bool)
+    out[order] = np.repeat(several, np.diff(np.r_[starts, len(order)]))
+    return out
+
+
+def _alike(entries: np.ndarray) -> np.ndarray:
+    """Numbers that are equal where the surroundings are."""
+    fields = np.ascontiguousarray(np.c_[entries["left"], entries["right"], entries["bytes"]])
+    return np.unique(fields.view([("", "V", fields.shape[1])]).ravel(), return_inverse=True)[1]
+
+
 def _entries(parts: int):
-    """Shared anchors with their surroundings, by part; equal ones of later documents in a block are settled here."""
+    """Shared anchors with their surroundings, by part.
+
+    Settled here are copies of whole documents and, within a block, equal surroundings in a later document.
+    """
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 data, ends, places, hashes, owner, docs = _anchored(row)
-                # Within the block: an anchor that two documents share.
-                order = np.lexsort((docs, hashes))
-                starts = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]]) if len(order) else order
-                several = np.minimum.reduceat(docs[order], starts) != np.maximum.reduceat(docs[order], starts) if len(order) else order
-                shared = np.zeros(len(order), bool)
-                shared[order] = np.repeat(several, np.diff(np.r_[starts, len(order)])) if len(order) else False
+                copied = np.zeros(len(ends) - 1, bool)
+                copied[row["copies"] or []] = True
+                whole = np.flatnonzero(copied & (np.diff(ends) >= LENGTH))
+                spans = [np.rec.fromarrays([ends[whole], ends[whole + 1]], dtype=SPAN)]
+                shared = _in_several(hashes, docs)
                 if row["blobs"]:
                     shared |= np.isin(hashes, np.concatenate([unpacked(b, np.uint64) for b in row["blobs"]]))
-                if not shared.any():
-                    continue
+                shared &= ~copied[owner]
                 places, hashes, owner, docs = places[shared], hashes[shared], owner[shared], docs[shared]
                 entries = _surroundings(data, ends, places, owner, docs)
-                whole = np.ascontiguousarray(np.c_[entries["left"], entries["right"], entries["bytes"]])
-                _, same = np.unique(whole.view([("", "V", whole.shape[1])]).ravel(), return_inverse=True)
-                first = np.full(same.max() + 1, np.iinfo(np.int64).max)
+                same = _alike(entries)
+                first = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
                 np.minimum.at(first, same, docs)
                 later = docs > first[same]
                 full = entries[later]
                 full = full[full["left"].astype(int) + full["right"] >= LENGTH]
-                spans = np.zeros(len(full), SPAN)
-                spans["start"], spans["end"] = full["place"] - full["left"], full["place"] + full["right"]
+                spans.append(np.rec.fromarrays([full["place"] - full["left"], full["place"] + full["right"]], dtype=SPAN))
                 entries, hashes = entries[~later], hashes[~later]
                 order, cuts = _by_part(hashes, parts)
                 rows = [(p, row["block"], packed(entries[order[cuts[p]:cuts[p + 1]]])) for p in np.flatnonzero(np.diff(cuts)).tolist()]
-                yield _rows(rows + [(-1 - row["block"] % parts, row["block"], packed(merged(spans)))] * bool(len(spans)))
+                spans = merged(np.concatenate(spans))
+                if len(spans):
+                    rows.append((-1 - row["block"] % parts, row["block"], packed(spans)))
+                yield _rows(rows)
     return run
 
 
@@ -262,11 +283,15 @@ def covered(entries: np.ndarray, base: np.uint64 = BASE) -> np.ndarray:
         if len(valid) < 2:
             continue
         key = mix(left[valid] + mix(group[back[valid]] + np.uint64(1)))
-        sort = np.lexsort((doc[valid], key))
+        sort = np.argsort(key)
         key, valid = key[sort], valid[sort]
         starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        model = valid[np.repeat(starts, np.diff(np.r_[starts, len(key)]))]
-        later = doc[valid] > doc[model]
+        sizes = np.diff(np.r_[starts, len(key)])
+        least = np.repeat(np.minimum.reduceat(doc[valid], starts), sizes)
+        later = doc[valid] > least
+        if not later.any():
+            continue
+        model = np.repeat(np.minimum.reduceat(np.where(later, len(text), valid), starts), sizes)
         hit, model = valid[later], model[later]
         reach[hit, 0], models[hit, 0] = before, model
         new = reach[hit, 1] == 0
@@ -342,11 +367,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     work = Workspace(spark, "repeated-spans")
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = work.save(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _blocks, "block long, ids array<long>, ends binary, data binary"), "blocks")
+        _blocks, "block long, ids array<long>, digests array<binary>, ends binary, data binary"), "blocks")
     row, answer = "part long, block long, blob binary", "block long, blob binary"
     gathered = F.collect_list("blob").alias("blobs")
+    # A later copy of a whole document goes at once; its strings all start in the first one.
+    texts = blocks.select("block", F.posexplode(F.arrays_zip("digests", "ids")).alias("number", "text")).select(
+        "block", "number", F.col("text.digests").alias("digest"), F.col("text.ids").alias("id")).where("id is not null")
+    firsts = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = texts.join(firsts, "digest").where("id > first").groupBy("block").agg(F.collect_list("number").alias("copies"))
+    blocks = blocks.drop("digests")
     met = blocks.mapInArrow(_offered(parts), row).groupBy("part").applyInArrow(_met, answer).groupBy("block").agg(gathered)
-    entries = blocks.join(met, "block", "left").mapInArrow(_entries(parts), row)
+    entries = blocks.join(met, "block", "left").join(copies, "block", "left").mapInArrow(_entries(parts), row)
     spans = entries.groupBy("part").applyInArrow(_resolved, answer).groupBy("block").agg(gathered)
     found = blocks.join(spans, "block", "left").mapInArrow(
         _removed, "doc_id long, n_bytes long, kept_sha256 string, spans array<struct<start: long, end: long>>")
