@@ -108,6 +108,11 @@ def read_table(spark: SparkSession, path: str, partitioning: Partitioning | None
     return df
 
 
+def _whole(spark: SparkSession, path: str, partitioning: Partitioning) -> DataFrame:
+    """A table about to be rewritten in part, with every column any of its files has."""
+    return read_table(spark, path, partitioning, keep_partition_column=True, merge_schema=True)
+
+
 def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: str) -> None:
     if partitioning is None:
         df.write.mode(mode).parquet(path)
@@ -120,6 +125,13 @@ def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: st
      .partitionBy(partitioning.column).parquet(path))
 
 
+def _ensure_readable(df: DataFrame, path: str, partitioning: Partitioning) -> None:
+    """Give a table that no row has reached yet an empty file with its schema."""
+    if not table_exists(df.sparkSession, path):
+        df.drop(partitioning.column).limit(0).write.mode("overwrite").parquet(
+            f"{path}/{partition_folder(partitioning.column, None)}")
+
+
 def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
     """Replace the whole table (rows and schema) with ``df``."""
     if partitioning is None:
@@ -129,11 +141,14 @@ def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None
     (tagged.hint("rebalance", partitioning.column)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partitioning.column).parquet(path))
+    _ensure_readable(df, path, partitioning)
 
 
 def append(df: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
     """Insert rows, leaving existing ones; appending twice lands them twice."""
     _write(df, path, partitioning, "append")
+    if partitioning is not None:
+        _ensure_readable(df, path, partitioning)
 
 
 class SchemaConflict(ValueError):
@@ -277,12 +292,13 @@ def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Se
         staged = _stage(batch, batch_staging, partitioning)
         touched = listed_partitions(spark, batch_staging, partitioning.column)
         if not touched:
+            _ensure_readable(staged, path, partitioning)
             return
         if not table_exists(spark, path):
             _write(keep_first(staged, keys, prefer, prefer_names, tiebreak_columns), path, partitioning, "append")
             return
-        target = read_table(spark, path, partitioning, keep_partition_column=True)
-        pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged)
+        target = _whole(spark, path, partitioning)
+        pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged, allowMissingColumns=True)
         best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
         _swap_partitions(spark, path, best, touched, partitioning, target)
     finally:
@@ -312,11 +328,12 @@ def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning
             check_batch_keys(staged, keys)
         touched = listed_partitions(spark, batch_staging, partitioning.column)
         if not touched:
+            _ensure_readable(staged, path, partitioning)
             return
         if not table_exists(spark, path):
             _first_load(spark, batch_staging, staged, path, partitioning)
             return
-        target = read_table(spark, path, partitioning, keep_partition_column=True)
+        target = _whole(spark, path, partitioning)
         batch_keys = staged.select(*keys).where(
             F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
         ).distinct()
@@ -343,7 +360,7 @@ def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
     if not table_exists(spark, path):
         append(inside, path, partitioning)
         return
-    target = read_table(spark, path, partitioning, keep_partition_column=True)
+    target = _whole(spark, path, partitioning)
     touched = _partition_values(target.where(partitioning.prune(ts, start, end) & in_range),
                                 partitioning.column)
     batch_staging = _staging_path(path)

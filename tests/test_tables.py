@@ -100,7 +100,7 @@ def test_high_water_loads_only_later_rows(spark, scratch):
 def test_high_water_on_empty_table_is_a_first_load(spark, scratch):
     path = f"{scratch}/t"
     append(rows(spark, []), path, BY_MONTH)
-    assert not table_exists(spark, path)
+    assert table_exists(spark, path) and high_water_mark(spark, path, "ts", BY_MONTH) is None
     load_after_high_water(rows(spark, [("a", "2019-01-01", 1), ("b", "2020-01-01", 1)]), path, "ts", ["id"], BY_MONTH)
     assert sorted(r[0] for r in content(spark, path)) == ["a", "b"]
 
@@ -162,3 +162,35 @@ def test_emptied_partition_with_special_characters(spark, scratch):
     delete_insert(spark.createDataFrame([("a", "moved")], schema), path, ["id"], by_label, key_fixes_partition=False)
     got = sorted(tuple(r) for r in read_table(spark, path, by_label).select("id", "s").collect())
     assert got == [("a", "moved"), ("b", "keep")]
+
+
+def grown(spark, path):
+    """A table whose last load brought the column ``note``, and a batch that lacks it."""
+    append(rows(spark, [("a", "2020-01-05", 1), ("b", "2020-02-05", 2)]), path, BY_MONTH)
+    append_evolving(rows(spark, [("c", "2020-02-06", 3)]).withColumn("note", F.lit("kept")), path, BY_MONTH)
+    return rows(spark, [("b", "2020-02-05", 20)])
+
+
+LOADS = {
+    "merge": lambda b, p: merge(b, p, ["id"], BY_MONTH),
+    "delete_insert": lambda b, p: delete_insert(b, p, ["id"], BY_MONTH),
+    "merge_keep_best": lambda b, p: merge_keep_best(b, p, ["id"], [F.col("v").desc()], ["v"], BY_MONTH, ["v"]),
+    "replace_interval": lambda b, p: replace_interval(b, p, "ts", "2020-02-05 00:00:00", "2020-02-06 00:00:00", BY_MONTH),
+}
+
+
+@pytest.mark.parametrize("name", LOADS)
+def test_loads_keep_gained_columns(spark, scratch, name):
+    path = f"{scratch}/t"
+    LOADS[name](grown(spark, path), path)
+    got = {r.id: (r.v, r.note) for r in read_table(spark, path, BY_MONTH, merge_schema=True).collect()}
+    assert got == {"a": (1, None), "b": (20, None), "c": (3, "kept")}
+
+
+def test_empty_first_load_leaves_a_readable_table(spark, scratch):
+    path, batch = f"{scratch}/t", rows(spark, [("b", "2020-02-05", 20)])
+    merge(batch.limit(0), path, ["id"], BY_MONTH)
+    assert content(spark, path) == []
+    assert high_water_mark(spark, path, "ts", BY_MONTH) is None
+    merge(batch, path, ["id"], BY_MONTH)
+    assert [r[0] for r in content(spark, path)] == ["b"]
