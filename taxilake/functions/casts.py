@@ -56,12 +56,15 @@ def source_kind(data_type) -> str:
 
 
 def to_money(col, strict: bool = True) -> Column:
-    """Exact ``decimal(18,3)`` amount; ``-0.0`` becomes ``0.000``."""
-    c = as_col(col)
-    return c.cast(MONEY) if strict else c.try_cast(MONEY)
-
+    """Exact ``decimal(18,3)`` amount; ``-0.0`` becomes ``0.000``.
 
-def to_type(col, data_type: str, strict: bool = True) -> Column:
-    """Cast to a named type, strict (ANSI, fails) or lenient (NULL on failure)."""
+    A strict cast fails the job on NaN, infinity and text that is no number; a
+    lenient one gives NULL.
+    """
     c = as_col(col)
-    return c.cast(data_type) if strict else c.try_cast(data_type)
+    if not strict:
+        return c.try_cast(MONEY)
+    # A plain cast of these doubles to a decimal gives NULL, even in ANSI mode.
+    number = c.cast("double")
+    unfit = F.isnan(number) | (F.abs(number) == float("inf"))
+    return F.when(unfit, F.raise_error(F.concat(F.lit("no amount: "), c.cast("string")))).otherwise(c.cast(MONEY))

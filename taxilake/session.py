@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # few built-ins still go through the session zone, so it is pinned to UTC.
 PIPELINE_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Strict casts fail on values they cannot represent only in ANSI mode.
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DataType, DoubleType, FloatType, IntegerType, Lon
                                StructType, TimestampType)
 
 from taxilake.functions.dates import months_touched
-from taxilake.operators.tables import hadoop_path
+from taxilake.operators.tables import SchemaConflict, hadoop_path
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MONTHLY_NAME = re.compile(r"^(?P<service>[a-z]+)_tripdata_(?P<month>\d{4}-\d{2})\.(?P<ext>.+)$")
@@ -29,11 +29,14 @@ class MissingFiles(FileNotFoundError):
     """Expected monthly files are absent."""
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """Full paths of the files in ``folder`` matching the glob ``pattern``, sorted."""
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", folders: bool = False) -> list[str]:
+    """Full paths of the files in ``folder`` matching the glob ``pattern``, sorted.
+
+    With ``folders``, a matching folder counts too: a file that a cluster wrote in parts.
+    """
     fs, p = hadoop_path(spark, f"{folder.rstrip('/')}/{pattern}")
     found = fs.globStatus(p) or []
-    return sorted(str(st.getPath()) for st in found if st.isFile())
+    return sorted(str(st.getPath()) for st in found if folders or st.isFile())
 
 
 def base_name(path: str) -> str:
@@ -61,25 +64,62 @@ def scan_csv_typed(spark: SparkSession, paths: str | Sequence[str], schema: Stru
 
     Empty fields are NULL. A field that does not parse as its type, a line
     with the wrong number of fields or a header that does not name the
-    declared columns fails the job instead of being dropped or nulled.
+    declared columns fails the job instead of being dropped or nulled, also
+    when the query does not select the column at fault.
+    """
+    df = (spark.read.schema(schema)
+          .option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+          .option("timestampNTZFormat", time_format).option("timestampFormat", time_format)
+          .csv(paths if isinstance(paths, str) else list(paths)))
+    # Always true, but it names every column, so each field is parsed whatever a query selects.
+    return df.where(F.size(F.array(*[F.col(f"`{c}`").isNull() for c in df.columns])) > 0)
+
+
+def _inferred_groups(spark: SparkSession, paths: Sequence[str], time_format: str = TIME_FORMAT) -> list[DataFrame]:
+    """One scan for each distinct header, since a CSV scan matches columns by position.
+
+    A column without any value, whose type the text cannot tell, is left out.
     """
-    return (spark.read.schema(schema)
-            .option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
-            .option("timestampNTZFormat", time_format).option("timestampFormat", time_format)
-            .csv(paths if isinstance(paths, str) else list(paths)))
+    with ThreadPoolExecutor(max_workers=min(16, max(1, len(paths)))) as pool:
+        headers = list(pool.map(lambda p: tuple(spark.read.option("header", True).csv(p).columns), paths))
+    groups: dict[tuple, list[str]] = {}
+    for path, header in zip(paths, headers):
+        groups.setdefault(header, []).append(path)
+    frames = []
+    for files in groups.values():
+        df = (spark.read.option("header", True).option("inferSchema", True)
+              .option("timestampFormat", time_format).option("timestampNTZFormat", time_format).csv(files))
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        if text:
+            filled = df.agg(*[F.count(f"`{c}`").alias(c) for c in text]).first()
+            df = df.drop(*[c for c in text if not filled[c]])
+        zoned = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
+        frames.append(df.withColumns({c: F.col(f"`{c}`").cast("timestamp_ntz") for c in zoned}) if zoned else df)
+    return frames
+
+
+def _united(frames: list[DataFrame]) -> DataFrame:
+    """Rows of all frames, columns matched by name and widened to a common type."""
+    types: dict[str, list[DataType]] = {}
+    for df in frames:
+        for f in df.schema.fields:
+            types.setdefault(f.name, []).append(f.dataType)
+    aligned = [df.select(*[F.col(f"`{c}`").cast(common_type(types[c])).alias(c) for c in df.columns]) for df in frames]
+    result = aligned[0]
+    for df in aligned[1:]:
+        result = result.unionByName(df, allowMissingColumns=True)
+    return result
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str], time_format: str = TIME_FORMAT) -> DataFrame:
     """CSV (plain or gzip) with a header and types inferred from the text.
 
-    Inference costs an extra pass over the files. Inferred times are zoned
-    timestamps; they are turned into zone-less ones, wall clock unchanged.
+    Files may have different headers: columns are matched by name, and a column
+    a file lacks is NULL. Inference costs an extra pass over the files. Inferred
+    times are zoned timestamps; they are turned into zone-less ones, wall clock
+    unchanged. A column without any value in all files is left out.
     """
-    df = (spark.read.option("header", True).option("inferSchema", True)
-          .option("timestampFormat", time_format).option("timestampNTZFormat", time_format)
-          .csv(paths if isinstance(paths, str) else list(paths)))
-    zoned = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
-    return df.withColumns({c: F.col(f"`{c}`").cast("timestamp_ntz") for c in zoned}) if zoned else df
+    return _united(_inferred_groups(spark, [paths] if isinstance(paths, str) else list(paths), time_format))
 
 
 _NUMERIC_RANK = {ShortType(): 1, IntegerType(): 2, LongType(): 3, FloatType(): 4, DoubleType(): 5}
@@ -154,7 +194,7 @@ def find_monthly_files(spark: SparkSession, folder: str, services: Sequence[str]
     A missing month is skipped, or raises when ``on_missing`` is ``raise``;
     finding no file at all always raises :class:`MissingFiles`.
     """
-    present = {base_name(p): p for p in list_files(spark, folder, f"*_tripdata_*.{ext}")}
+    present = {base_name(p): p for p in list_files(spark, folder, f"*_tripdata_*.{ext}", folders=True)}
     found, missing = [], []
     for service in services:
         for month in months_touched(start, end):
@@ -207,8 +247,11 @@ def file_inventory(spark: SparkSession, folder: str, expected: DataFrame) -> Dat
             F.sum(F.octet_length("value") + 1).cast("bigint").alias("size_bytes"))
     else:
         landed = spark.createDataFrame([], "file_name string, row_count bigint, size_bytes bigint")
-    return (expected.join(landed, "file_name", "left")
-            .select("file_name", F.col("row_count").isNotNull().alias("landed"), "row_count", "size_bytes"))
+    # An empty file has no line to count but has landed all the same.
+    there = F.col("file_name").isin([base_name(p) for p in present])
+    return (expected.join(landed, "file_name", "left").select(
+        "file_name", there.alias("landed"), F.when(there, F.coalesce("row_count", F.lit(0))).alias("row_count"),
+        F.when(there, F.coalesce("size_bytes", F.lit(0))).alias("size_bytes")))
 
 
 def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: str = "csv.gz") -> DataFrame:
@@ -218,8 +261,10 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: s
     Months whose partition already exists are skipped, so a stopped run
     resumes; each service's pending files are written in one job whose dynamic
     partition overwrite commits all its months together, so a month is never
-    half written. Input files are kept. Returns the row count per partition
-    present afterwards.
+    half written. Input files are kept. Columns are matched by name, and keep
+    the type they have in ``target``: a later file whose values need a wider one
+    is refused. Read the result with ``mergeSchema``. Returns the row count per
+    partition present afterwards.
     """
     done = {(m.group(1), m.group(2)) for m in (
         re.search(r"taxi_type=([^/]+)/file_month=([^/]+)$", p) for p in _partition_dirs(spark, target)) if m}
@@ -229,9 +274,17 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: s
         if m and (m["service"], m["month"]) not in done:
             pending.setdefault(m["service"], []).append(path)
     for service, paths in sorted(pending.items()):
-        rows = scan_csv_inferred(spark, paths).withColumns({
-            "taxi_type": F.lit(service),
-            "file_month": F.regexp_extract(F.col("_metadata.file_name"), r"_tripdata_(\d{4}-\d{2})\.", 1)})
+        month = F.regexp_extract(F.col("_metadata.file_path"), rf"{service}_tripdata_(\d{{4}}-\d{{2}})\.", 1)
+        rows = _united([df.withColumns({"taxi_type": F.lit(service), "file_month": month})
+                        for df in _inferred_groups(spark, paths)])
+        stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(target).schema.fields} \
+            if _partition_dirs(spark, target) else {}
+        for f in rows.drop("taxi_type", "file_month").schema.fields:
+            if f.name in stored and stored[f.name] != f.dataType:
+                if common_type([stored[f.name], f.dataType]) != stored[f.name]:
+                    raise SchemaConflict(f"{f.name}: stored as {stored[f.name].simpleString()}, "
+                                         f"{service} files need {f.dataType.simpleString()}")
+                rows = rows.withColumn(f.name, F.col(f"`{f.name}`").cast(stored[f.name]))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("taxi_type", "file_month").parquet(target))
     return (spark.read.parquet(target).groupBy("taxi_type", "file_month")

@@ -125,3 +125,35 @@ def test_seed_keeps_literal_na_strings(spark, scratch):
     write_text(f"{scratch}/zones.csv", "locationid,borough,zone,service_zone\n264,Unknown,NV,N/A\n265,N/A,NA,N/A\n")
     got = [tuple(r) for r in files.load_seed(spark, f"{scratch}/zones.csv", SEEDS["taxi_zones"]).collect()]
     assert got == [(264, "Unknown", "NV", "N/A"), (265, "N/A", "NA", "N/A")]
+
+
+def test_files_with_other_headers_convert_by_name(spark, scratch):
+    # Rows made up for the test.
+    for month, text in {"2020-01": "a,b,c\n1,2.5,x\n", "2020-02": "a,c\n3,y\n"}.items():
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        with open(f"{scratch}/in/green_tripdata_{month}.csv", "w") as f:
+            f.write(text)
+    counts = files.convert_csv_to_parquet(spark, f"{scratch}/in", f"{scratch}/out", "csv")
+    assert sorted((r.file_month, r.row_count) for r in counts.collect()) == [("2020-01", 1), ("2020-02", 1)]
+    rows = spark.read.option("mergeSchema", True).parquet(f"{scratch}/out").select("a", "b", "c").collect()
+    assert sorted(map(tuple, rows)) == [(1, 2.5, "x"), (3, None, "y")]
+
+
+def test_month_stored_as_folder_is_found(spark, scratch):
+    spark.range(6).repartition(2).write.parquet(f"{scratch}/green_tripdata_2020-01.parquet")
+    rows, missing = files.ingest_months(spark, scratch, ["green"], "2020-01-05", "2020-02-05")
+    assert rows.count() == 6 and missing == [("green", "2020-02")]
+
+
+def test_malformed_field_fails_even_if_not_selected(spark, scratch):
+    with open(f"{scratch}/bad.csv", "w") as f:
+        f.write("a,b\n1,oops\n")
+    with pytest.raises(Exception):
+        files.scan_csv_typed(spark, f"{scratch}/bad.csv", "a int, b int").select("a").collect()
+
+
+def test_empty_file_counts_as_landed(spark, scratch):
+    open(f"{scratch}/green_tripdata_2020-01.csv", "w").close()
+    expected = files.monthly_file_names(spark, ["green"], "2020-01", "2020-02", "csv")
+    found = {r.file_name: r.landed for r in files.file_inventory(spark, scratch, expected).collect()}
+    assert found == {"green_tripdata_2020-01.csv": True, "green_tripdata_2020-02.csv": False}
