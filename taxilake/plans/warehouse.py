@@ -128,8 +128,8 @@ def revenue_view(spark: SparkSession, name: str, fact_path: str) -> DataFrame:
 # Jobs over a data folder: each takes (spark, root).
 
 def external_trip_table(spark: SparkSession, root: str) -> DataFrame:
-    """A catalog table over the yellow trip files of ``root``, read whole."""
-    return external_table(spark, "yellow_tripdata_external", root, "yellow_tripdata*.parquet")
+    """A catalog table over the yellow trips of ``root`` (a file or a folder of files), read whole."""
+    return external_table(spark, "yellow_tripdata_external", f"{root.rstrip('/')}/yellow_tripdata.parquet")
 
 
 def native_trip_table(spark: SparkSession, root: str) -> DataFrame:

@@ -232,28 +232,33 @@ def top_payment_types(report: DataFrame, k: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def merge_staged(staged: DataFrame, staged_path: str, quarantine_path: str | None = None) -> None:
-    """Merge staged rows into the staged-trips table on ``trip_id``.
-
-    Rows with a NULL ``trip_id`` cannot be merged: they are appended to the
-    quarantine table instead, when one is given.
-    """
-    if quarantine_path is not None:
-        append(staged.where(F.col("trip_id").isNull()), quarantine_path)
+def merge_staged(staged: DataFrame, staged_path: str) -> None:
+    """Merge staged rows into the staged-trips table on ``trip_id``; rows without one cannot be merged."""
     merge(staged.where(F.col("trip_id").isNotNull()), staged_path, ["trip_id"], STAGED_BY_MONTH)
 
 
-def refresh_report(staged: DataFrame, report_path: str, start, end) -> None:
-    """Replace the daily report's dates in ``[start, end)`` with ``staged``'s report."""
-    replace_interval(daily_report(staged), report_path, "pickup_date", F.to_date(_ts(start)),
-                     F.to_date(_ts(end)), REPORT_BY_MONTH)
+def refresh_report(paths: dict[str, str], spark: SparkSession, start, end) -> None:
+    """Recompute the daily report for every date that ``[start, end)`` touches.
+
+    The dates are counted from the stored trips, quarantined ones included, so a
+    window that starts or ends within a day leaves that day's report whole.
+    """
+    first = dt.datetime.fromisoformat(str(start)).date()
+    last = (dt.datetime.fromisoformat(str(end)) - dt.timedelta(microseconds=1)).date() + dt.timedelta(days=1)
+    at = F.col("pickup_datetime")
+    trips = [read_table(spark, paths[name], STAGED_BY_MONTH, keep_partition_column=True)
+             .where(STAGED_BY_MONTH.prune("pickup_datetime", _ts(first), _ts(last)))
+             .where((at >= _ts(first)) & (at < _ts(last))).select(*STAGED_COLUMNS)
+             for name in ["staged_trips", "quarantine"]]
+    replace_interval(daily_report(trips[0].unionByName(trips[1])), paths["daily_report"], "pickup_date",
+                     F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"), REPORT_BY_MONTH)
 
 
 def run_window(landed: DataFrame, payment_lookup: DataFrame, start, end, out_dir: str,
                raise_on_failed_checks: bool = False) -> dict[str, str]:
     """Stage ``[start, end)`` of the landed rows, check it, merge it and refresh the report.
 
-    Writes the check report, quarantines NULL-id rows, merges the rest into
+    Writes the check report, replaces the window's quarantined NULL-id rows, merges the rest into
     the staged table and replaces the report's dates of the window. A rerun
     of the same window leaves the staged table and report unchanged.
     """
@@ -266,8 +271,10 @@ def run_window(landed: DataFrame, payment_lookup: DataFrame, start, end, out_dir
         staged = read_table(spark, stage_path)
         append(check_window(staged, raise_on_failed_checks).withColumns(
             {"window_start": _ts(start), "window_end": _ts(end)}), paths["window_checks"])
-        merge_staged(staged, paths["staged_trips"], paths["quarantine"])
-        refresh_report(staged, paths["daily_report"], start, end)
+        replace_interval(staged.where(F.col("trip_id").isNull()), paths["quarantine"], "pickup_datetime", _ts(start),
+                         _ts(end), STAGED_BY_MONTH)
+        merge_staged(staged, paths["staged_trips"])
+        refresh_report(paths, spark, start, end)
     finally:
         remove_own_folder(spark, stage_path)
     return paths
@@ -299,38 +306,53 @@ def _raw_services(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def ingest_raw_trips(spark: SparkSession, root: str) -> DataFrame:
     """Land January to March 2020 (range 2020-01-15..2020-03-10) of both services
-    into a fresh landing table and return its rows."""
-    rows, _missing = land_months(_raw_services(spark, root), *INGEST_RANGE, LOAD_TIME)
-    path = f"{work_dir(spark, 'landing')}/trip_extracts"
+    into a fresh landing table, list missing months beside it and return its rows."""
+    rows, missing = land_months(_raw_services(spark, root), *INGEST_RANGE, LOAD_TIME)
+    out = work_dir(spark, "landing")
+    path = f"{out}/trip_extracts"
     append(rows, path)
+    overwrite(spark.createDataFrame(missing, "service string, month string"), f"{out}/missing_months")
     return read_table(spark, path)
 
 
-def stage_trip_window(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows of the landing table for pickups in the first quarter of 2020."""
+def _staged_window(spark: SparkSession, root: str) -> DataFrame:
     return stage_rows(read(spark, root, "trip_extracts"), read(spark, root, "payment_lookup"), *WINDOW)
 
 
+def _window_run(spark: SparkSession, root: str) -> dict[str, str]:
+    return run_window(read(spark, root, "trip_extracts"), read(spark, root, "payment_lookup"), *WINDOW,
+                      work_dir(spark, "trip-window"))
+
+
+def stage_trip_window(spark: SparkSession, root: str) -> DataFrame:
+    """Check and merge the first quarter of 2020 of the landing table; returns the
+    staged rows, those quarantined for lack of a trip id included."""
+    paths = _window_run(spark, root)
+    merged, quarantined = (read_table(spark, paths[name], STAGED_BY_MONTH).select(*STAGED_COLUMNS)
+                           for name in ["staged_trips", "quarantine"])
+    return merged.unionByName(quarantined)
+
+
 def daily_trip_report(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report of the first quarter of 2020's staged trips."""
-    return daily_report(stage_trip_window(spark, root))
+    """The daily report table after its first quarter of 2020 was replaced."""
+    return read_table(spark, _window_run(spark, root)["daily_report"], REPORT_BY_MONTH).select(*REPORT_COLUMNS)
 
 
 def top_payment_types_report(spark: SparkSession, root: str) -> DataFrame:
     """The ten payment types with most trips in the first quarter of 2020."""
-    return top_payment_types(daily_trip_report(spark, root))
+    return top_payment_types(daily_report(_staged_window(spark, root)))
 
 
 def window_checks(spark: SparkSession, root: str) -> DataFrame:
     """The sixteen staged-trip checks over the first quarter of 2020."""
-    return check_window(stage_trip_window(spark, root))
+    return check_window(_staged_window(spark, root))
 
 
 def failing_trip_rows(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows of the first quarter of 2020 failing a row check, written to
     a quarantine table and read back."""
     path = f"{work_dir(spark, 'failing-rows')}/quarantine"
-    overwrite(failing_window_rows(stage_trip_window(spark, root)), path)
+    overwrite(failing_window_rows(_staged_window(spark, root)), path)
     return read_table(spark, path)
 
 

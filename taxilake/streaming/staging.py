@@ -88,8 +88,9 @@ def report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def _run_over_landing(spark: SparkSession, root: str) -> dict[str, str]:
-    query, paths = start_staging_stream(spark, root, read(spark, root, "payment_lookup"),
-                                        work_dir(spark, "stream"), file_glob="trip_extracts*.parquet")
+    # The pattern matches a single file as well as a folder of part files.
+    query, paths = start_staging_stream(spark, f"{root.rstrip('/')}/trip_extracts*.parquet",
+                                        read(spark, root, "payment_lookup"), work_dir(spark, "stream"))
     query.awaitTermination()
     return paths
 

@@ -46,6 +46,9 @@ def rows_of_sql(con, sql: str) -> Counter:
 
 
 def assert_same_rows(df, con, sql: str) -> None:
+    """Same column names and same rows, in any order."""
+    names = [c[0] for c in con.execute(f"DESCRIBE {sql}").fetchall()]
+    assert [c.lower() for c in df.columns] == [c.lower() for c in names], f"spark: {df.columns}; sql: {names}"
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
     if got != want:
         extra = list((got - want).items())[:5]

@@ -34,7 +34,8 @@ def test_lookups_are_broadcast_and_facts_shuffle_once(spark, sf0001, capsys):
 
 
 def test_window_filter_reaches_the_scan(spark, sf0001, capsys):
-    text = plan_of(windowed.stage_trip_window(spark, sf0001), capsys)
+    text = plan_of(windowed.stage_rows(read(spark, sf0001, "trip_extracts"), read(spark, sf0001, "payment_lookup"),
+                                        *windowed.WINDOW), capsys)
     pushed = [ln for ln in text.splitlines() if ln.startswith("PushedFilters") and "pickup_datetime" in ln]
     assert pushed and "Or(" in pushed[0]
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in pushed[0]

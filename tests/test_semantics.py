@@ -4,9 +4,13 @@ zone-name grouping, payment labels, approximate counts and laws."""
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from taxilake.functions import to_money
+from taxilake.operators.tables import read_table
 from taxilake.plans import analytics, star, windowed
+from taxilake.sources.tables import read
 
 GREEN_SCHEMA = (
     "VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
@@ -187,3 +191,23 @@ def test_fingerprint_sees_a_changed_value(spark):
     b = spark.createDataFrame([(2, "y"), (1, "x")], "k int, v string")
     c = spark.createDataFrame([(1, "x"), (2, "z")], "k int, v string")
     assert star.table_fingerprint(a) == star.table_fingerprint(b) != star.table_fingerprint(c)
+
+
+def test_part_day_window_keeps_the_daily_report_whole(spark, sf001, scratch):
+    landed, names = read(spark, sf001, "trip_extracts"), read(spark, sf001, "payment_lookup")
+    first = windowed.run_window(landed, names, "2020-01-01 00:00:00", "2020-02-01 00:00:00", scratch)
+
+    def state():
+        tables = [read_table(spark, first["daily_report"], windowed.REPORT_BY_MONTH).select(*windowed.REPORT_COLUMNS),
+                  read_table(spark, first["quarantine"], windowed.STAGED_BY_MONTH).select(*windowed.STAGED_COLUMNS)]
+        return [sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in t.collect()) for t in tables]
+
+    before = state()
+    windowed.run_window(landed, names, "2020-01-10 12:00:00", "2020-01-20 12:00:00", scratch)
+    assert state() == before
+
+
+@pytest.mark.parametrize("value", [float("nan"), float("inf")])
+def test_strict_money_refuses_what_is_no_amount(spark, value):
+    with pytest.raises(Exception, match="no amount"):
+        spark.createDataFrame([(value,)], "x double").select(to_money("x")).collect()
