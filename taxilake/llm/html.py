@@ -104,18 +104,11 @@ class Page:
         for text, branch, noise, main in self.blocks:
             if noise or article and not main:
                 continue
-            if main == 1 or not unimportant or not any(digest(b) in unimportant for b in branches(branch)):
+            if main == 1 or digest(branch) not in unimportant:
                 kept.append(text)
         return "\n".join(kept)
 
 
-def branches(branch: str) -> Iterator[str]:
-    """The branch and all those it grows from."""
-    while branch:
-        yield branch
-        branch = branch.rpartition(">")[0]
-
-
 def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per page, what each branch looks like (styles below it) and says (texts in it)."""
     for batch in batches:
@@ -123,9 +116,7 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             page = Page(html or "")
             seen = {(digest(branch), digest("|".join(styles))) for branch, styles in page.shapes.items() if branch}
-            for text, branch, _, _ in page.blocks:
-                value = digest("=" + text)
-                seen.update((digest(b), value) for b in (branch, branch.rpartition(">")[0]) if b)
+            seen.update((digest(branch), digest("=" + text)) for text, branch, _, _ in page.blocks)
             hosts.extend([host] * len(seen))
             paths.extend(s[0] for s in seen)
             features.extend(s[1] for s in seen)
@@ -134,7 +125,7 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """For each ``host``, the branches of its style tree that look and read alike on most pages.
+    """For each ``host``, the branches of its style tree whose own texts and child styles are alike on most pages.
 
     A feature on k of a host's m pages has the entropy log k / log m; a branch's
     importance is one less the mean entropy of its features over all pages. Three

@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 FEATURE_BITS = 20
+#: A feature counts if so many documents of the sample have it.
+LEAST_SEEN = 5
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -17,7 +19,7 @@ def telling(rows: np.ndarray, features: np.ndarray, target: np.ndarray, score: f
     hits = np.bincount(features, target[rows], minlength=1 << FEATURE_BITS)
     mean = target.mean() if len(target) else 0.0
     spread = np.sqrt(np.maximum(seen * mean * (1 - mean), 1e-9))
-    return np.flatnonzero((seen >= 5) & (np.abs(hits - seen * mean) >= score * spread))
+    return np.flatnonzero((seen >= LEAST_SEEN) & (np.abs(hits - seen * mean) >= score * spread))
 
 
 class Logistic:

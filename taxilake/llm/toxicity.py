@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.llm.linear import FEATURE_BITS, Logistic, telling
+from taxilake.llm.linear import FEATURE_BITS, LEAST_SEEN, Logistic, telling
 from taxilake.llm.text import ALPHANUMERIC, add_column, words
 from taxilake.sources.tables import read
 
@@ -25,12 +25,19 @@ def distinct_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return pairs >> FEATURE_BITS, pairs & ((1 << FEATURE_BITS) - 1)
 
 
+def present(count: int) -> np.ndarray:
+    """The value 1 for each feature, without memory for it."""
+    return np.broadcast_to(1.0, count)
+
+
 class Chain:
     """One model per category; each also sees the probabilities of the categories before it."""
 
     def __init__(self, rows: np.ndarray, features: np.ndarray, targets: np.ndarray, folds: np.ndarray):
         self.models, self.held_out = [], np.zeros((len(targets), 0))
-        values = np.ones(len(rows))
+        # Rare features tell nothing; most words are rare, so this halves the sample.
+        common = np.bincount(features, minlength=1 << FEATURE_BITS)[features] >= LEAST_SEEN
+        rows, features = rows[common], features[common]
         for target in targets.T:
             # What a later model learns from comes from models that did not see the document.
             guess = np.zeros(len(target))
@@ -39,21 +46,21 @@ class Chain:
                 number = np.cumsum(folds != fold) - 1
                 fitted = self._fit(number[rows[~inside]], features[~inside], self.held_out[folds != fold], target[folds != fold])
                 place = np.cumsum(folds == fold) - 1
-                guess[out] = fitted.predict(place[rows[inside]], features[inside], values[inside], self.held_out[out])
+                guess[out] = fitted.predict(place[rows[inside]], features[inside], present(inside.sum()), self.held_out[out])
             self.models.append(self._fit(rows, features, self.held_out, target))
             self.held_out = np.column_stack([self.held_out, guess])
 
     @staticmethod
     def _fit(rows, features, dense, target) -> Logistic:
         chosen = telling(rows, features, target, 5.0)
-        return Logistic(rows, features, np.ones(len(rows)), dense, target, chosen)
+        return Logistic(rows, features, present(len(rows)), dense, target, chosen)
 
     def predict(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A column of probabilities per category."""
         rows, features = distinct_words(data, ends)
         out = np.zeros((len(ends) - 1, 0))
         for model in self.models:
-            out = np.column_stack([out, model.predict(rows, features, np.ones(len(rows)), out)])
+            out = np.column_stack([out, model.predict(rows, features, present(len(rows)), out)])
         return out
 
 
@@ -74,10 +81,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample:
         return pa.array([p.tobytes() for p in parts], pa.binary())
 
     collected = add_column(chosen, "features", T.BinaryType(), features).drop("text").orderBy("doc_id").toPandas()
-    lists = [np.frombuffer(x, np.int32) for x in collected["features"]]
-    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    found = np.concatenate([*lists, np.zeros(0, np.int32)]).astype(np.int64)
-    return Chain(rows, found, collected[categories].to_numpy(float).reshape(-1, len(categories)), np.arange(len(lists)) % FOLDS)
+    lists = collected.pop("features")
+    number = np.arange(len(lists), dtype=np.int32)
+    rows = np.repeat(number, [len(x) // 4 for x in lists])
+    found = np.frombuffer(b"".join(lists), np.int32)
+    del lists
+    return Chain(rows, found, collected[categories].to_numpy(float).reshape(-1, len(categories)), number % FOLDS)
 
 
 def add_toxicity(docs: DataFrame, chain: Chain, categories: list[str], into: str = "toxicity") -> DataFrame:
