@@ -13,10 +13,18 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def tally(features: np.ndarray, rows: np.ndarray | None = None, target: np.ndarray | None = None) -> np.ndarray:
+    """How many documents have each feature, or the sum of their targets; in steps, to spare memory."""
+    total = np.zeros(1 << FEATURE_BITS)
+    for first in range(0, len(features), 1 << 19):
+        part = slice(first, first + (1 << 19))
+        total += np.bincount(features[part], None if rows is None else target[rows[part]], minlength=len(total))
+    return total
+
+
 def telling(rows: np.ndarray, features: np.ndarray, target: np.ndarray, score: float) -> np.ndarray:
     """Features whose documents differ from the average target by ``score`` standard errors."""
-    seen = np.bincount(features, minlength=1 << FEATURE_BITS)
-    hits = np.bincount(features, target[rows], minlength=1 << FEATURE_BITS)
+    seen, hits = tally(features), tally(features, rows, target)
     mean = target.mean() if len(target) else 0.0
     spread = np.sqrt(np.maximum(seen * mean * (1 - mean), 1e-9))
     return np.flatnonzero((seen >= LEAST_SEEN) & (np.abs(hits - seen * mean) >= score * spread))
@@ -29,10 +37,9 @@ class Logistic:
                  target: np.ndarray, chosen: np.ndarray, penalty: float = 1e-3, steps: int = 300):
         """Fit to targets from 0 to 1 by gradient steps; without rows, or with one class, the constant tells all."""
         self.chosen = chosen
-        at = np.searchsorted(chosen, features)
-        known = at < len(chosen)
-        known[known] = chosen[at[known]] == features[known]
-        rows, at, values, count = rows[known], at[known], values[known], len(target)
+        known = self._known(features)
+        rows, values, count = rows[known], values[known], len(target)
+        at = np.searchsorted(chosen, features[known])
         mean = (target.sum() + 0.5) / (count + 1)
         theta = np.zeros(len(chosen) + dense.shape[1] + 1)
         theta[-1] = np.log(mean / (1 - mean))
@@ -46,11 +53,16 @@ class Logistic:
             theta -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
         self.weights, self.dense, self.constant = theta[:len(chosen)], theta[len(chosen):-1], theta[-1]
 
+    def _known(self, features: np.ndarray) -> np.ndarray:
+        table = np.zeros(1 << FEATURE_BITS, bool)
+        table[self.chosen] = True
+        return table[features]
+
     def predict(self, rows: np.ndarray, features: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
         """Probability for each row of ``dense``."""
         score = dense @ self.dense + self.constant
         if len(self.chosen):
-            at = np.minimum(np.searchsorted(self.chosen, features), len(self.chosen) - 1)
-            known = self.chosen[at] == features
-            score = score + np.bincount(rows[known], self.weights[at[known]] * values[known], minlength=len(dense))
+            known = self._known(features)
+            at = np.searchsorted(self.chosen, features[known])
+            score = score + np.bincount(rows[known], self.weights[at] * values[known], minlength=len(dense))
         return sigmoid(score)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.llm.linear import FEATURE_BITS, LEAST_SEEN, Logistic, telling
+from taxilake.llm.linear import FEATURE_BITS, LEAST_SEEN, Logistic, tally, telling
 from taxilake.llm.text import ALPHANUMERIC, add_column, words
 from taxilake.sources.tables import read
 
@@ -36,7 +36,7 @@ class Chain:
     def __init__(self, rows: np.ndarray, features: np.ndarray, targets: np.ndarray, folds: np.ndarray):
         self.models, self.held_out = [], np.zeros((len(targets), 0))
         # Rare features tell nothing; most words are rare, so this halves the sample.
-        common = np.bincount(features, minlength=1 << FEATURE_BITS)[features] >= LEAST_SEEN
+        common = (tally(features) >= LEAST_SEEN)[features]
         rows, features = rows[common], features[common]
         for target in targets.T:
             # What a later model learns from comes from models that did not see the document.
