@@ -110,8 +110,8 @@ def test_secrets_are_found_and_masked(spark):
              "token: api_key: abcd1234", "secret=aaaaaaaaa" * 2, "nothing here"]
     rows = spark.createDataFrame([(k, t, "old") for k, t in enumerate(texts)], "doc_id long, text string, Secrets string")
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secrets.secret_spans(rows).collect()}
-    assert found == {0: [("assign", 3, 25)], 1: [("access", 0, 20), ("hex", 23, 55)], 2: [], 3: [], 4: [],
-                     5: [("assign", 0, 32)], 6: []} or found[0][0][0] == "assign" and found[4] == []
+    assert found == {0: [("assign", 3, 24)], 1: [("access", 0, 20), ("hex", 23, 55)], 2: [], 3: [], 4: [],
+                     5: [("assign", 0, 32)], 6: []}
     clean = {r.doc_id: r.text for r in secrets.masked(rows).collect()}
     assert clean[1] == "[secret] é [secret]" and clean[2] is None and clean[6] == "nothing here"
 
@@ -158,7 +158,7 @@ def test_toxicity_on_held_out_documents(spark):
 def test_quality_separates_noise(spark):
     good = [(k, prose(k, 60)) for k in range(100)]
     poor = [(100 + k, " ".join(w.upper() + "!!" for w in prose(k, 60).split())) for k in range(10)]
-    poor += [(110 + k, " ".join([w] * 12 for w in []) + " ".join(w for w in prose(k, 6).split() for _ in range(12))) for k in range(10)]
+    poor += [(110 + k, " ".join(w for w in prose(k, 6).split() for _ in range(12))) for k in range(10)]
     rows = spark.createDataFrame([*good, *poor, (200, None), (201, "")], "doc_id long, text string")
     found = {r.doc_id: r.quality >= 0.5 for r in quality.quality_scores(rows).collect()}
     assert found == {i: i < 100 for i in found}
