@@ -152,7 +152,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = likely.union(likely.select("component", "component").distinct()).select("id", F.col("component").alias("grp"))
     sizes = members.groupBy("grp").agg(F.count("*").alias("size"))
-    texts = in_tiles(members, sizes, TILE_ROWS).join(docs, "id")
+    # Written first, the ids have a known size: few enough are broadcast, and texts that nobody compares stay in place.
+    compared = docs.join(work.save(members.select("id"), "members"), "id", "left_semi")
+    texts = in_tiles(members, sizes, TILE_ROWS).join(compared, "id")
     linked = connected_components(texts.groupBy("bin").applyInArrow(_confirmed(width, percent), "a long, b long"), work)
 
     classes_of = classes.select("s1", "s2", "n", "id").join(linked, "id", "left").select(
