@@ -21,6 +21,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies; rows without doc_id stay."""
     dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    # Written first, the ids have a known size: few enough are broadcast, which spares a shuffle of all texts.
+    dropped = Workspace(spark, "copies").save(dropped, "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
