@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.spans import without_spans
+from taxilake.llm.storage import Workspace
 from taxilake.sources.tables import read
 
 
@@ -104,7 +105,9 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         postings = keyed.select("key", F.explode(F.array_distinct(F.transform(found, F.lower))).alias("gram")).distinct()
         wanted = docs.sparkSession.createDataFrame(clauses, "gram string, clause int, size int, kind string")
         matches = postings.join(F.broadcast(wanted), "gram").groupBy("key", "kind", "clause", "size").count().where("count = size")
-        keyed = keyed.join(matches.groupBy("key").agg(F.collect_set("kind").alias("kinds")), "key", "left")
+        matches = matches.groupBy("key").agg(F.collect_set("kind").alias("kinds"))
+        # Written first, the candidates have a known size: few enough are broadcast, which spares a shuffle of all texts.
+        keyed = keyed.join(Workspace(docs.sparkSession, "secrets").save(matches, "candidates"), "key", "left")
     spans = []
     for number, rule in enumerate(rules):
         own = found_spans(F.col("text"), rule, number)
