@@ -8,11 +8,14 @@ sort. Lookups are broadcast after a size check.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions import file_month, month_start
+from taxilake.operators.joins import lookup_roles
 from taxilake.plans import star
 from taxilake.sources.tables import read
 
@@ -131,6 +134,56 @@ def approx_distinct_locations(trips: DataFrame, service: str, pickup: str, rsd:
             .select(F.lit(service).alias("service"), "pickup_month", "approx_locations"))
 
 
+def trip_quality(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per service and pickup month of unioned trips, the rows that show each defect and those that show none.
+
+    Defects are tallied per trip key first, which tells repeated trips without
+    a window and sums up hot keys in every task.
+    """
+    known = zones.select(F.col("locationid").alias("id"), F.lit(True).alias("known"))
+    trips = lookup_roles(trips, known, "id", {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"},
+                         {"known": "known"})
+    amounts = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
+    defects = {
+        "missing_payment_type": F.col("payment_type").isNull(),
+        "no_passengers": F.col("passenger_count") <= 0,
+        "negative_amount": F.least(*amounts) < 0,
+        "dropoff_not_after_pickup": F.col("dropoff_datetime") <= F.col("pickup_datetime"),
+        "unknown_zone": (F.col("pickup_location_id").isNotNull() & F.col("pickup_known").isNull())
+                        | (F.col("dropoff_location_id").isNotNull() & F.col("dropoff_known").isNull()),
+    }
+    defects = {name: F.coalesce(found, F.lit(False)) for name, found in defects.items()}
+    per_key = trips.groupBy(*star.TRIP_KEY).agg(
+        F.count(F.lit(1)).alias("trips"), *[F.count_if(found).alias(name) for name, found in defects.items()],
+        F.count_if(~reduce(or_, defects.values())).alias("sound"))
+    once = F.col("trips") == 1
+    return per_key.groupBy("service_type", month_start("pickup_datetime").alias("pickup_month")).agg(
+        F.sum("trips").alias("trips"), *[F.sum(name).alias(name) for name in defects],
+        F.sum(F.when(once, 0).otherwise(F.col("trips"))).alias("repeated_trip"),
+        F.sum(F.when(once, F.col("sound")).otherwise(0)).alias("sound_trips"))
+
+
+def daily_zone_demand(trips: DataFrame, fhv: DataFrame, zones: DataFrame, first: str, last: str) -> DataFrame:
+    """Pickups per zone and day from ``first`` to ``last``, zeros included, with the mean of the last seven days.
+
+    ``trips`` are unioned green and yellow trips, of which each trip key counts
+    once; staged for-hire trips all count.
+    """
+    keys = trips.select(*star.TRIP_KEY).distinct().select("pickup_location_id", "pickup_datetime", "service_type")
+    rides = keys.unionByName(fhv.select("pickup_location_id", "pickup_datetime", F.lit("Fhv").alias("service_type")))
+    services = {"yellow_trips": star.SERVICE_YELLOW, "green_trips": star.SERVICE_GREEN, "fhv_trips": "Fhv"}
+    counts = (rides.groupBy(F.col("pickup_location_id").alias("location_id"),
+                            F.to_date("pickup_datetime").alias("pickup_date"))
+              .agg(*[F.count_if(F.col("service_type") == name).alias(column) for column, name in services.items()]))
+    days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    grid = zones.select(F.col("locationid").cast("int").alias("location_id"), "zone", F.explode(days).alias("pickup_date"))
+    filled = grid.join(counts, ["location_id", "pickup_date"], "left").fillna(0, list(services))
+    week = Window.partitionBy("location_id").orderBy("pickup_date").rowsBetween(-6, 0)
+    return (filled.withColumn("total_trips", sum(F.col(c) for c in services))
+            .select("location_id", "zone", "pickup_date", *services, "total_trips",
+                    F.avg("total_trips").over(week).alias("avg_trips_7_days")))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder: each takes (spark, root).
 
@@ -191,12 +244,12 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_revenue_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     """Pickup zones ranked by green revenue in 2020."""
-    return zone_revenue_ranking(star.monthly_zone_revenue_mart(spark, root), "Green", 2020)
+    return zone_revenue_ranking(star.monthly_zone_revenue_mart(spark, root, ("2020-01-01", "2021-01-01")), "Green", 2020)
 
 
 def monthly_trip_total_job(spark: SparkSession, root: str) -> DataFrame:
     """Green trips of October 2019 from the mart."""
-    return monthly_trip_total(star.monthly_zone_revenue_mart(spark, root), "Green", 2019, 10)
+    return monthly_trip_total(star.monthly_zone_revenue_mart(spark, root, ("2019-10-01", "2019-11-01")), "Green", 2019, 10)
 
 
 def preview_trips(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -342,3 +395,14 @@ def airport_trips_job(spark: SparkSession, root: str) -> DataFrame:
     """Airport trips per service, month and direction of ``root``'s trip facts."""
     inputs = star.raw_inputs(spark, root)
     return airport_trips(star.facts_from_raw(*inputs), inputs[3])
+
+
+def trip_quality_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Defects of the unioned trips of ``root`` before cleaning, per service and pickup month."""
+    return trip_quality(star.union_service_trips(spark, root), read(spark, root, "taxi_zones"))
+
+
+def daily_zone_demand_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily pickups per zone over the months that the trip files cover, January 2019 to June 2021."""
+    return daily_zone_demand(star.union_service_trips(spark, root), star.stage_fhv_trips(spark, root),
+                             read(spark, root, "taxi_zones"), "2019-01-01", "2021-06-30")

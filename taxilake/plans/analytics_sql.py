@@ -1,7 +1,8 @@
 """Independent DuckDB statements of the analytical questions, the table
 layouts and the data-check jobs, over the tables registered as views."""
 
-from taxilake.plans.star_sql import MONTHLY_ZONE_REVENUE_SQL, STAGED_FHV_SQL, TRIP_FACTS_SQL, UNION_SERVICES_SQL
+from taxilake.plans.star_sql import (CLEAN_TRIPS_SQL, MONTHLY_ZONE_REVENUE_SQL, STAGED_FHV_SQL, TRIP_FACTS_SQL,
+                                     UNION_SERVICES_SQL)
 
 SHORT_TRIP_COUNT_SQL = """
 select count(*) as trip_count from green_tripdata
@@ -242,3 +243,51 @@ select service_type, cast(date_trunc('month', pickup_datetime) as date) as picku
 from t where coalesce(from_airport, false) or coalesce(to_airport, false)
 group by 1, 2, 3
 """
+
+TRIP_QUALITY_SQL = f"""
+with flagged as (
+  select service_type, cast(date_trunc('month', pickup_datetime) as date) as pickup_month,
+    payment_type is null as no_payment,
+    coalesce(passenger_count <= 0, false) as empty,
+    coalesce(trip_distance < 0, false) or coalesce(fare_amount < 0, false) or coalesce(tip_amount < 0, false)
+      or coalesce(tolls_amount < 0, false) or coalesce(total_amount < 0, false) as negative,
+    coalesce(dropoff_datetime <= pickup_datetime, false) as backward,
+    pickup_location_id not in (select locationid from taxi_zones)
+      or dropoff_location_id not in (select locationid from taxi_zones) as nowhere,
+    count(*) over (partition by vendor_id, pickup_datetime, pickup_location_id, service_type) > 1 as again
+  from ({UNION_SERVICES_SQL}) u
+)
+select service_type, pickup_month, count(*) as trips,
+  count(*) filter (no_payment) as missing_payment_type,
+  count(*) filter (empty) as no_passengers,
+  count(*) filter (negative) as negative_amount,
+  count(*) filter (backward) as dropoff_not_after_pickup,
+  count(*) filter (nowhere) as unknown_zone,
+  count(*) filter (again) as repeated_trip,
+  count(*) filter (not (no_payment or empty or negative or backward or nowhere or again)) as sound_trips
+from flagged group by all
+"""
+
+DAILY_ZONE_DEMAND_SQL = f"""
+with rides as (
+  select pickup_location_id as id, cast(pickup_datetime as date) as day, service_type as service from ({CLEAN_TRIPS_SQL}) c
+  union all
+  select pickup_location_id, cast(pickup_datetime as date), 'Fhv' from ({STAGED_FHV_SQL}) f
+),
+grid as (
+  select locationid, zone, cast(d as date) as day
+  from taxi_zones, generate_series(timestamp '2019-01-01', timestamp '2021-06-30', interval 1 day) t(d)
+),
+counted as (
+  select locationid as location_id, zone, grid.day as pickup_date,
+    count(*) filter (service = 'Yellow') as yellow_trips,
+    count(*) filter (service = 'Green') as green_trips,
+    count(*) filter (service = 'Fhv') as fhv_trips,
+    count(service) as total_trips
+  from grid left join rides on rides.id = locationid and rides.day = grid.day
+  group by all
+)
+select *, avg(total_trips) over (
+  partition by location_id order by pickup_date rows between 6 preceding and current row) as avg_trips_7_days
+from counted
+"""

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from taxilake.functions import (duration_minutes, file_month, month_start, month_text, source_kind,
                                 surrogate_key, time_text, to_int, to_money, vendor_name)
@@ -24,7 +24,7 @@ from taxilake.operators.dedup import keep_earliest
 from taxilake.operators.joins import lookup, lookup_roles
 from taxilake.operators import quality as q
 from taxilake.operators.contracts import enforce
-from taxilake.operators.tables import Partitioning, load_after_high_water, overwrite, read_table
+from taxilake.operators.tables import Partitioning, load_after_high_water, merge, overwrite, read_table
 from taxilake.session import work_dir
 from taxilake.sources.tables import read
 
@@ -52,7 +52,6 @@ CLEAN_COLUMNS = ["trip_id", "vendor_id", "service_type", "rate_code_id", "pickup
 TRIP_KEY = ["vendor_id", "pickup_datetime", "pickup_location_id", "service_type"]
 
 _MONEY = DecimalType(18, 3)
-_SUM = DecimalType(28, 3)
 
 # The 27 declared columns of the trip fact table, in order.
 FACT_SCHEMA = StructType([
@@ -73,17 +72,6 @@ FACT_SCHEMA = StructType([
 
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
-MART_SCHEMA = StructType([
-    StructField("pickup_zone", StringType()), StructField("revenue_month", DateType()),
-    StructField("service_type", StringType()),
-    *[StructField(f"revenue_monthly_{c}", _SUM) for c in
-      ["fare", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge",
-       "total_amount"]],
-    StructField("total_monthly_trips", LongType()),
-    StructField("avg_monthly_passenger_count", DoubleType()),
-    StructField("avg_monthly_trip_distance", DoubleType()),
-])
-
 # Fact and staged-trip tables are stored by pickup month; a trip's key holds
 # its pickup time, so a key never moves between partitions.
 PICKUP_MONTH = Partitioning("pickup_month", lambda: month_text("pickup_datetime"), "pickup_datetime", month_text)
@@ -206,12 +194,14 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, batch_keys: Sequen
     payments = payment_types.select(F.col("payment_type").cast("int").alias("payment_type"),
                                     F.col("description").alias("payment_type_description"))
     coded = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
-    labelled = lookup(coded, payments, "payment_type", "left").withColumns({
+    # Id and label follow from other columns, so they break no ties and are added to the survivors only.
+    ties = [c for c in CLEAN_COLUMNS if c in UNION_COLUMNS]
+    kept = keep_earliest(coded, [*TRIP_KEY, *batch_keys], "dropoff_datetime", tiebreak_columns=ties)
+    return lookup(kept, payments, "payment_type", "left").withColumns({
         "payment_type_description": F.coalesce(F.col("payment_type_description"), F.lit(UNKNOWN_PAYMENT)),
         "trip_id": surrogate_key(F.col("vendor_id"), time_text("pickup_datetime"),
                                  F.col("pickup_location_id"), F.col("service_type")),
     }).select(*CLEAN_COLUMNS, *batch_keys)
-    return keep_earliest(labelled, [*TRIP_KEY, *batch_keys], "dropoff_datetime", tiebreak_columns=CLEAN_COLUMNS)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
@@ -235,9 +225,9 @@ def trip_facts(clean: DataFrame, zone_dim: DataFrame, batch_keys: Sequence[str]
     return enriched.select(*FACT_COLUMNS, *batch_keys)
 
 
-def vendor_dimension(facts: DataFrame) -> DataFrame:
-    """Distinct vendors of the facts with their names (NULL for unnamed codes)."""
-    return facts.select("vendor_id").distinct().select("vendor_id", vendor_name("vendor_id").alias("vendor_name"))
+def vendor_dimension(trips: DataFrame) -> DataFrame:
+    """Distinct vendors of staged, cleaned or fact trips with their names (NULL for unnamed codes)."""
+    return trips.select("vendor_id").distinct().select("vendor_id", vendor_name("vendor_id").alias("vendor_name"))
 
 
 def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
@@ -307,13 +297,14 @@ def high_water_losses(green_raw: DataFrame, yellow_raw: DataFrame, payment_types
 # Loading the star tables
 
 
-def load_fact_table(facts: DataFrame, path: str) -> None:
-    """Load fact rows incrementally: enforce the 27-column contract, then merge
+def load_fact_table(facts: DataFrame, path: str, schema: StructType = FACT_SCHEMA) -> None:
+    """Load fact rows incrementally: enforce the declared columns, then merge
     on ``trip_id`` only the rows picked up after the table's newest pickup.
 
-    An empty or missing table counts as a first load.
+    An empty or missing table counts as a first load. A ``schema`` with further
+    columns lets the table grow by them; any other difference is refused.
     """
-    load_after_high_water(enforce(facts, FACT_SCHEMA), path, "pickup_datetime", ["trip_id"], PICKUP_MONTH)
+    load_after_high_water(enforce(facts, schema), path, "pickup_datetime", ["trip_id"], PICKUP_MONTH)
 
 
 def rebuild_fact_table(facts: DataFrame, path: str) -> None:
@@ -326,6 +317,15 @@ def read_fact_table(spark, path: str) -> DataFrame:
     return read_table(spark, path, PICKUP_MONTH).select(*FACT_COLUMNS)
 
 
+SERVICES = [SERVICE_GREEN, SERVICE_YELLOW]
+
+
+def trip_checks() -> list[q.Check]:
+    """The seven checks that both the cleaned trips and the facts must pass."""
+    return [q.unique("trip_id"), q.not_null("trip_id"), q.not_null("vendor_id"), q.not_null("service_type"),
+            q.not_null("pickup_datetime"), q.not_null("total_amount"), q.accepted_values("service_type", SERVICES)]
+
+
 def star_checks_suite(payment_types: DataFrame, staged_green: DataFrame,
                       staged_yellow: DataFrame, clean: DataFrame, zone_dim: DataFrame, facts: DataFrame,
                       vendors: DataFrame, mart: DataFrame) -> DataFrame:
@@ -336,27 +336,22 @@ def star_checks_suite(payment_types: DataFrame, staged_green: DataFrame,
     and total not NULL, service in Green/Yellow. Facts: the same plus both
     locations present in the zone dimension. Dimensions: id unique and not
     NULL. Mart: keys and totals not NULL, service accepted, keys unique
-    together. ``clean`` may be the stored fact table's cleaned-trip columns,
-    which hold the cleaned trips row for row.
+    together.
     """
-    services = [SERVICE_GREEN, SERVICE_YELLOW]
-    trip_checks = [q.unique("trip_id"), q.not_null("trip_id"), q.not_null("vendor_id"),
-                   q.not_null("service_type"), q.not_null("pickup_datetime"), q.not_null("total_amount"),
-                   q.accepted_values("service_type", services)]
     reports = [
         q.run_checks(payment_types, "payment_types", [q.not_null("payment_type"), q.unique("payment_type")]),
         q.run_checks(staged_green, "stg_green_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
         q.run_checks(staged_yellow, "stg_yellow_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
-        q.run_checks(clean, "int_trips", trip_checks),
+        q.run_checks(clean, "int_trips", trip_checks()),
         q.run_checks(zone_dim, "dim_zones", [q.unique("location_id"), q.not_null("location_id")]),
         q.run_checks(vendors, "dim_vendors", [q.unique("vendor_id"), q.not_null("vendor_id")]),
-        q.run_checks(facts, "fct_trips", trip_checks + [
+        q.run_checks(facts, "fct_trips", trip_checks() + [
             q.relationship("pickup_location_id", zone_dim, "location_id"),
             q.relationship("dropoff_location_id", zone_dim, "location_id")]),
         q.run_checks(mart, "fct_monthly_zone_revenue", [
             q.not_null("pickup_zone"), q.not_null("revenue_month"), q.not_null("service_type"),
             q.not_null("revenue_monthly_total_amount"), q.not_null("total_monthly_trips"),
-            q.accepted_values("service_type", services),
+            q.accepted_values("service_type", SERVICES),
             q.unique_combination(["pickup_zone", "revenue_month", "service_type"])]),
     ]
     out = reports[0]
@@ -369,7 +364,7 @@ def build_star(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataF
                out_dir: str, env: str = "prod") -> dict[str, str]:
     """Run the star model end to end into ``out_dir``.
 
-    Writes the zone dimension, the fact table (contract-checked, merged on
+    Writes the zone dimension, the cleaned trips, the fact table (contract-checked, merged on
     ``trip_id`` after the high-water mark), the vendor dimension, the monthly
     revenue mart and the check report. Failing checks are reported, not
     fatal. Rerunning with unchanged input leaves every table's rows as they
@@ -377,17 +372,16 @@ def build_star(green_raw: DataFrame, yellow_raw: DataFrame, payment_types: DataF
     """
     spark = green_raw.sparkSession
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
-             ["zone_dimension", "trip_facts", "vendor_dimension", "monthly_zone_revenue", "star_checks"]}
+             ["zone_dimension", "clean_trips", "trip_facts", "vendor_dimension", "monthly_zone_revenue", "star_checks"]}
     zone_dim = zone_dimension(zones)
     overwrite(zone_dim, paths["zone_dimension"])
     zone_dim = read_table(spark, paths["zone_dimension"])
     staged_green, staged_yellow = stage_green(green_raw, env), stage_yellow(yellow_raw, env)
-    clean = clean_trips(union_services(staged_green, staged_yellow), payment_types)
+    # Stored once, the cleaned trips serve the fact load and their own checks.
+    overwrite(clean_trips(union_services(staged_green, staged_yellow), payment_types), paths["clean_trips"])
+    clean = read_table(spark, paths["clean_trips"])
     load_fact_table(trip_facts(clean, zone_dim), paths["trip_facts"])
     facts = read_fact_table(spark, paths["trip_facts"])
-    # The cleaned trips are the fact rows without zone names: their checks
-    # read the stored facts instead of recomputing the deduplication.
-    clean = facts.select(*CLEAN_COLUMNS)
     overwrite(vendor_dimension(facts), paths["vendor_dimension"])
     overwrite(monthly_zone_revenue(facts), paths["monthly_zone_revenue"])
     vendors = read_table(spark, paths["vendor_dimension"])
@@ -455,13 +449,25 @@ def trip_fact_table(spark, root: str) -> DataFrame:
 
 
 def vendor_dimension_table(spark, root: str) -> DataFrame:
-    """Vendors seen in the facts of ``root``'s trips."""
-    return vendor_dimension(facts_from_raw(*raw_inputs(spark, root)))
+    """Vendors seen in the facts of ``root``'s trips.
+
+    The vendor is part of a trip's key, so deduplication loses none and is left out.
+    """
+    return vendor_dimension(union_service_trips(spark, root))
+
 
+def monthly_zone_revenue_mart(spark, root: str, months: tuple[str, str] | None = None) -> DataFrame:
+    """The monthly revenue mart over the facts of ``root``'s trips, as one plan.
 
-def monthly_zone_revenue_mart(spark, root: str) -> DataFrame:
-    """The monthly revenue mart over the facts of ``root``'s trips, as one plan."""
-    return monthly_zone_revenue(facts_from_raw(*raw_inputs(spark, root)))
+    ``months`` (first day of the first month, first day after the last) builds
+    those months alone. The pickup time is part of a trip's key, so the range
+    holds before deduplication and reaches the scans.
+    """
+    facts = facts_from_raw(*raw_inputs(spark, root))
+    if months is not None:
+        first, after = (F.lit(day).cast("timestamp_ntz") for day in months)
+        facts = facts.where((F.col("pickup_datetime") >= first) & (F.col("pickup_datetime") < after))
+    return monthly_zone_revenue(facts)
 
 
 def star_schema_build(spark, root: str) -> DataFrame:
@@ -499,6 +505,36 @@ def star_rerun_audit(spark, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, changed boolean")
 
 
+def grow_fact_table(spark, root: str) -> DataFrame:
+    """Merge three loads of ``root``'s facts into a new table that gains a column on the way.
+
+    Trips before July 2020 come first. The yellow trips since June 2020 then
+    bring ``pickup_service_zone``, and the green ones of the same months, which
+    lack it, leave its values alone. Each load must match the columns declared for it.
+    """
+    path = f"{work_dir(spark, 'growing_facts')}/trip_facts"
+    facts, zones = facts_from_raw(*raw_inputs(spark, root)), read(spark, root, "taxi_zones")
+    wider = StructType([*FACT_SCHEMA.fields, StructField("pickup_service_zone", StringType())])
+    service_zones = zones.select(F.col("locationid").cast("int").alias("pickup_location_id"),
+                                 F.col("service_zone").alias("pickup_service_zone"))
+    june, july = (F.lit(day).cast("timestamp_ntz") for day in ("2020-06-01", "2020-07-01"))
+    recent = facts.where(F.col("pickup_datetime") >= june)
+    yellow = lookup(recent.where(F.col("service_type") == SERVICE_YELLOW), service_zones, "pickup_location_id")
+    loads = [(facts.where(F.col("pickup_datetime") < july), FACT_SCHEMA),
+             (yellow.select(*wider.names), wider),
+             (recent.where(F.col("service_type") == SERVICE_GREEN), FACT_SCHEMA)]
+    for load, declared in loads:
+        merge(enforce(load, declared), path, ["trip_id"], PICKUP_MONTH)
+    stored = StructType([*wider.fields, StructField(PICKUP_MONTH.column, StringType())])
+    return read_table(spark, path, PICKUP_MONTH, schema=stored).select(*wider.names)
+
+
+def clean_trip_checks(spark, root: str) -> DataFrame:
+    """The declared checks of the cleaned trips of ``root``, before any of them is loaded."""
+    report = q.run_checks(clean_service_trips(spark, root), "int_trips", trip_checks())
+    return report.drop("table_name")
+
+
 def star_check_report(spark, root: str) -> DataFrame:
     """The star model's check report after a full build."""
     paths = build_star(*raw_inputs(spark, root), out_dir=work_dir(spark, "star"))

@@ -160,3 +160,25 @@ select coalesce(pickup_zone, 'Unknown Zone') as pickup_zone,
 from ({TRIP_FACTS_SQL}) f
 group by 1, 2, 3
 """
+
+GROWN_FACTS_SQL = f"""
+select f.*, case when f.service_type = 'Yellow' and f.pickup_datetime >= timestamp '2020-06-01'
+                 then z.service_zone end as pickup_service_zone
+from ({TRIP_FACTS_SQL}) f left join taxi_zones z on f.pickup_location_id = z.locationid
+"""
+
+CLEAN_TRIP_CHECKS_SQL = f"""
+with c as ({CLEAN_TRIPS_SQL}),
+failures as (
+  select 'not_null' as check_name, 'trip_id' as column_name, count(*) filter (trip_id is null) as failures from c
+  union all select 'not_null', 'vendor_id', count(*) filter (vendor_id is null) from c
+  union all select 'not_null', 'service_type', count(*) filter (service_type is null) from c
+  union all select 'not_null', 'pickup_datetime', count(*) filter (pickup_datetime is null) from c
+  union all select 'not_null', 'total_amount', count(*) filter (total_amount is null) from c
+  union all select 'unique', 'trip_id', count(*) from (
+    select trip_id from c where trip_id is not null group by trip_id having count(*) > 1) r
+  union all select 'accepted_values', 'service_type',
+    count(distinct service_type) filter (service_type not in ('Green', 'Yellow')) from c
+)
+select *, case when failures = 0 then 'pass' else 'fail' end as status from failures
+"""

@@ -96,3 +96,22 @@ def test_mart_aggregates_partially_before_the_shuffle(spark, sf0001, capsys):
     aggs = [i for i, ln in enumerate(lines) if "HashAggregate" in ln]
     exchanges = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln or ln.strip().startswith("+- Exchange")]
     assert len(aggs) >= 2 and exchanges and aggs[0] < exchanges[0] < aggs[-1]
+
+
+@pytest.mark.parametrize("job, day", [(analytics.zone_revenue_ranking_job, "2020-01-01"),
+                                      (analytics.monthly_trip_total_job, "2019-10-01")], ids=["ranking", "total"])
+def test_mart_questions_scan_their_months_only(spark, sf0001, capsys, job, day):
+    text = plan_of(job(spark, sf0001), capsys)
+    assert any(f"GreaterThanOrEqual(lpep_pickup_datetime,{day}" in ln for ln in text.splitlines()
+               if ln.startswith("PushedFilters"))
+
+
+def test_vendors_are_listed_without_deduplication(spark, sf0001, capsys):
+    assert "Window" not in plan_of(star.vendor_dimension_table(spark, sf0001), capsys)
+
+
+def test_id_and_label_are_added_after_deduplication(spark, sf0001):
+    plan = star.clean_service_trips(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Window [", 1)
+    assert "md5" in above and "Join LeftOuter" in above
+    assert "md5" not in below and "Join" not in below

@@ -18,6 +18,10 @@ JOBS = {
     "vendor_dimension": (star.vendor_dimension_table, star_sql.VENDOR_DIMENSION_SQL),
     "monthly_zone_revenue": (star.monthly_zone_revenue_mart, star_sql.MONTHLY_ZONE_REVENUE_SQL),
     "star_schema_build": (star.star_schema_build, star_sql.MONTHLY_ZONE_REVENUE_SQL),
+    "clean_trip_checks": (star.clean_trip_checks, star_sql.CLEAN_TRIP_CHECKS_SQL),
+    "grow_fact_table": (star.grow_fact_table, star_sql.GROWN_FACTS_SQL),
+    "trip_quality_analysis": (analytics.trip_quality_analysis, analytics_sql.TRIP_QUALITY_SQL),
+    "daily_zone_demand": (analytics.daily_zone_demand_job, analytics_sql.DAILY_ZONE_DEMAND_SQL),
     "dev_sample": (star.dev_sample_trips, star_sql.DEV_SAMPLE_SQL),
     "ingest_raw_trips": (windowed.ingest_raw_trips, windowed_sql.INGEST_RAW_TRIPS_SQL),
     "stage_trip_window": (windowed.stage_trip_window, windowed_sql.STAGE_TRIP_WINDOW_SQL),
@@ -66,7 +70,7 @@ JOBS = {
     "stream_daily_report": (staging.stream_daily_report, windowed_sql.STREAM_DAILY_REPORT_SQL),
 }
 
-CORE_ON_ODD = ["refund_matching", "dedup_report", "clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
+CORE_ON_ODD = ["clean_trip_checks", "grow_fact_table", "trip_quality_analysis", "daily_zone_demand", "refund_matching", "dedup_report", "clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
                "backfill_trip_windows", "check_unique_combination", "check_relationship", "stream_stage_trips"]
 
 

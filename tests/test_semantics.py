@@ -182,7 +182,7 @@ def test_backfill_in_any_order_with_reruns_equals_one_wide_run(spark, sf0001, sc
 
 def test_rerun_audit_reports_no_change(spark, sf0001):
     rows = {r.table_name: r for r in star.star_rerun_audit(spark, sf0001).collect()}
-    assert set(rows) == {"zone_dimension", "trip_facts", "vendor_dimension", "monthly_zone_revenue"}
+    assert set(rows) == {"zone_dimension", "clean_trips", "trip_facts", "vendor_dimension", "monthly_zone_revenue"}
     assert all(not r.changed and r.rows_before == r.rows_after and r.rows_before > 0 for r in rows.values())
 
 
