@@ -83,17 +83,14 @@ def check_unique_combination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    """Fact payment types outside 1-5, with their trip counts."""
-    facts = star.facts_from_raw(*star.raw_inputs(spark, root))
-    return values_outside(facts, "payment_type", ACCEPTED_PAYMENT_TYPES)
+    """Fact payment types outside 1-5, with their trip counts; the cleaned trips hold them already."""
+    return values_outside(star.clean_service_trips(spark, root), "payment_type", ACCEPTED_PAYMENT_TYPES)
 
 
 def check_relationship(spark: SparkSession, root: str) -> DataFrame:
-    """Fact pickup and dropoff locations with no zone-dimension row."""
-    green, yellow, payments, zones = star.raw_inputs(spark, root)
-    facts = star.facts_from_raw(green, yellow, payments, zones)
-    return orphan_keys(facts, ["pickup_location_id", "dropoff_location_id"], star.zone_dimension(zones),
-                       "location_id")
+    """Fact pickup and dropoff locations with no zone-dimension row; the cleaned trips hold them already."""
+    return orphan_keys(star.clean_service_trips(spark, root), ["pickup_location_id", "dropoff_location_id"],
+                       star.zone_dimension_table(spark, root), "location_id")
 
 
 def check_positive(spark: SparkSession, root: str) -> DataFrame:
