@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from taxilake.llm.storage import Workspace
 from taxilake.sources.tables import read
 
 #: Branches below this importance are left out.
@@ -35,7 +35,6 @@ NOISE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrum
                         "sponsored subscribe widget".split())
 
 
-@lru_cache(1 << 16)
 def digest(text: str) -> int:
     """A 63-bit hash that is the same in every process."""
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()) >> 1
@@ -47,7 +46,7 @@ class Page:
     ``blocks`` holds text, branch (the chain of styles from the top), whether
     markup marks it as noise, and whether it stands in the article: 0 outside, 1
     directly in it, 2 in a container of its own there. ``shapes`` holds, by branch
-    of each container, the styles of its children.
+    of each container that the style tree judges, the styles of its children.
     """
 
     def __init__(self, html: str):
@@ -84,7 +83,8 @@ class Page:
         _, parent, noise, main = self.stack[-1]
         style = f"{tag}.{names}" if names else tag
         branch = f"{parent}>{style}"
-        self.shapes.setdefault(parent, []).append(style)
+        if parent and not noise and main != 1:
+            self.shapes.setdefault(parent, []).append(style)
         noise = noise or tag in NOISE or (tag == "header" and not main) or not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
         main = 1 if tag in MAIN and not main else 2 if main and tag in CONTAINERS else main
         self.stack.append((tag, branch, noise, main))
@@ -110,34 +110,43 @@ class Page:
 
 
 def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page, what each branch looks like (styles below it) and says (texts in it)."""
+    """Per page, what each branch looks like (styles below it) and says (texts in it), with the page's content.
+
+    A row without branch stands for the page itself. Branches that markup settles are left out.
+    """
     for batch in batches:
-        hosts, paths, features = [], [], []
+        hosts, rows = [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             page = Page(html or "")
-            seen = {(digest(branch), digest("|".join(styles))) for branch, styles in page.shapes.items() if branch}
-            seen.update((digest(branch), digest("=" + text)) for text, branch, _, _ in page.blocks)
-            hosts.extend([host] * len(seen))
-            paths.extend(s[0] for s in seen)
-            features.extend(s[1] for s in seen)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.int64()), pa.array(features, pa.int64())],
-                                         names=["host", "branch", "feature"])
+            content = digest(page.main_text(frozenset()))
+            seen = {(digest(branch), digest("|".join(styles)), content) for branch, styles in page.shapes.items()}
+            seen.update((digest(branch), digest("=" + text), content)
+                        for text, branch, noise, main in page.blocks if not noise and main != 1)
+            hosts.extend([host] * (len(seen) + 1))
+            rows.extend([(None, None, content), *seen])
+        columns = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
+                                         names=["host", "branch", "feature", "content"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """For each ``host``, the branches of its style tree whose own texts and child styles are alike on most pages.
 
-    A feature on k of a host's m pages has the entropy log k / log m; a branch's
-    importance is one less the mean entropy of its features over all pages. Three
-    pages are added to m, so that few pages are no proof.
+    Pages that say the same, menus and the like aside, count as one: copies of an
+    article are no sign of a template. A feature on k of a host's m different pages
+    has the entropy log k / log m; a branch's importance is one less the mean entropy
+    of its features over all pages. Three pages are added to m, so that few pages are no proof.
     """
-    features = pages.select("host", "html").mapInArrow(_observed, "host string, branch long, feature long")
+    work = Workspace(pages.sparkSession, "style-tree")
+    features = pages.select("host", "html").mapInArrow(_observed, "host string, branch long, feature long, content long").distinct()
     spread = features.groupBy("host", "branch", "feature").count().groupBy("host", "branch").agg(
         F.sum(F.col("count") * F.log("count")).alias("entropy"), F.sum("count").alias("seen"))
-    number = pages.groupBy("host").agg(F.log(F.count("*") + 3).alias("most"))
+    # Where no feature repeats, the importance is 1.
+    spread = work.save(spread.where("branch is null or entropy > 0"), "spread")
+    number = spread.where("branch is null").select("host", F.log(F.col("seen") + 3).alias("most"))
     importance = 1 - F.col("entropy") / (F.col("seen") * F.col("most"))
-    return spread.join(number, "host").where(importance < LEAST_IMPORTANCE).groupBy("host").agg(
-        F.collect_list("branch").alias("unimportant"))
+    found = spread.where("branch is not null").join(number, "host").where(importance < LEAST_IMPORTANCE)
+    return work.finish(found.groupBy("host").agg(F.collect_list("branch").alias("unimportant")), "style-tree")
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,15 @@ def test_repeated_branches_go_and_odd_rows_stay(spark):
         [(k, f"Text {k} of its own") for k in range(30)] + [(50, ""), (51, ""), (51, "plain")])
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    copy = "<div id=post-7><p>Often copied</div>"
+    bodies = [copy if k % 3 == 0 else f"<div id=post-{k + 100}><p>Text {k}</div>" for k in range(120)]
+    rows = [(k, f"https://h.example/{k}", page(f"<nav>{k}</nav><div class=top>Same line</div>{body}")) for k, body in enumerate(bodies)]
+    rows += [(200 + k, f"https://alone.example/{k}", page(copy)) for k in range(5)]
+    found = {r.page_id: r.main_text for r in html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: "Often copied" if k % 3 == 0 or k >= 200 else f"Text {k}" for k, *_ in rows}
+
+
 @pytest.mark.parametrize("tile", [1024, 16])
 def test_near_vectors_match_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(embeddings, "TILE_ROWS", tile)
