@@ -33,6 +33,22 @@ NOISE = frozenset("nav aside footer form menu dialog button".split())
 NOISE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                         "footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar social "
                         "sponsored subscribe widget".split())
+#: Names of several words that mean noise; other names may hold any of the words above, as slugs of headings do.
+NOISE_COMPOUNDS = frozenset(
+    "ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad google-ad google-ads top-ad side-ad sidebar-ad "
+    "breadcrumb-nav breadcrumb-trail comment-form comment-list comment-respond comment-section comments-area comments-list "
+    "comments-section comments-wrapper post-comments user-comments disqus-thread cookie-banner cookie-bar cookie-consent cookie-notice "
+    "cookie-popup consent-banner consent-popup gdpr-consent footer-links footer-menu footer-nav footer-widget footer-widgets page-footer "
+    "site-footer main-menu mobile-menu side-menu top-menu menu-main menu-toggle main-nav nav-bar nav-links nav-menu post-navigation "
+    "primary-nav side-nav site-nav site-navigation main-navigation top-nav newsletter-box newsletter-form newsletter-popup newsletter-signup "
+    "promo-banner promo-box related-articles related-content related-links related-posts related-stories share-bar share-buttons "
+    "share-icons share-links social-bar social-buttons social-icons social-links social-share social-sharing left-sidebar right-sidebar "
+    "page-sidebar primary-sidebar secondary-sidebar side-bar sidebar-left sidebar-right sidebar-primary sidebar-secondary sidebar-widget "
+    "site-sidebar sponsored-content sponsored-links sponsored-posts subscribe-box subscribe-form widget-area".split())
+#: Elements that hold the article or its headings, which their names do not make noise.
+UNNAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+#: The variant or number at the end of a name, as in menu--open or comment-17.
+VARIANT = re.compile(r"--.*|-\d+$")
 
 
 def digest(text: str) -> int:
@@ -40,6 +56,12 @@ def digest(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()) >> 1
 
 
+def means_noise(names: str) -> bool:
+    """Whether one of the names, each taken whole, stands for noise."""
+    plain = {VARIANT.sub("", name.replace("__", "-").replace("_", "-")) for name in names.split()}
+    return not (NOISE_NAMES.isdisjoint(plain) and NOISE_COMPOUNDS.isdisjoint(plain))
+
+
 class Page:
     """The text blocks of a page, each with its branch of the style tree.
 
@@ -85,7 +107,8 @@ class Page:
         branch = f"{parent}>{style}"
         if parent and not noise and main != 1:
             self.shapes.setdefault(parent, []).append(style)
-        noise = noise or tag in NOISE or (tag == "header" and not main) or not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        # No menu or sidebar can hold the main element, so a name around it describes the layout.
+        noise = (noise and tag != "main") or tag in NOISE or (tag == "header" and not main) or (tag not in UNNAMED and means_noise(names))
         main = 1 if tag in MAIN and not main else 2 if main and tag in CONTAINERS else main
         self.stack.append((tag, branch, noise, main))
 
@@ -154,7 +177,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     The text blocks of a page come in order, one to a line, with character
     references decoded and white space collapsed. Left out are scripts, styles,
-    comments, what markup names as menu, header, footer, sidebar, notice, advert,
+    comments, what elements or whole class names and ids mark as menu, header, footer, sidebar, notice, advert,
     form or reader comments, and branches that the host's style tree finds
     unimportant. Text that stands directly in an article is never left out for
     being repeated, and a page with an article gives nothing else. Null or empty

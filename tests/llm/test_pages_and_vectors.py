@@ -17,6 +17,18 @@ def test_article_text_without_noise():
     assert html.Page("").main_text(frozenset()) == "" and html.Page("a < b & c").main_text(frozenset()) == "a < b & c"
 
 
+@pytest.mark.parametrize("body", [
+    "<body class='right-sidebar menu'><p>Text", "<body class=no-sidebar><p>Text", "<article class='post has-comments'><p>Text</article>",
+    "<main id=social><p>Text</main>", "<div class=right-sidebar><main><p>Text</main></div>", "<h2 id=social-history>Text</h2>", "<h2 id=share>Text</h2>", "<section id=market-share><p>Text</section>"])
+def test_names_that_only_hold_a_noise_word_keep_their_text(body):
+    assert html.Page(body).main_text(frozenset()) == "Text"
+
+
+@pytest.mark.parametrize("names", ["ad", "box sidebar", "right-sidebar", "Cookie_Banner", "menu--open", "comment-17", "site-footer"])
+def test_named_noise_goes(names):
+    assert html.Page(f"<p>Text</p><div class='{names}'><p>noise</div>").main_text(frozenset()) == "Text"
+
+
 def test_repeated_branches_go_and_odd_rows_stay(spark):
     rows = [(k, f"https://h.example/{k}", page(f"<div class=top>Same line</div><div class=body><p>Text {k} of its own</div>"), "x") for k in range(30)]
     rows += [(50, None, None, None), (51, "no url", "", "x"), (51, "no url", "<p>plain", "x")]
