@@ -18,8 +18,12 @@ from taxilake.sources.tables import read
 #: Branches below this importance are left out.
 LEAST_IMPORTANCE = 0.25
 
+#: Scripts, styles, text areas and titles run to their end tag or the end of the page. The other elements without text of
+#: the page go only up to an end tag of their own; without one, or self-closed, only the tag goes.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|title|head)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
+    r"""|<(?P<unseen>noscript|template|iframe|select|svg(?![^>]*/>))(?=[\s/>])[^>]*>"""
+    r"""[^<]*+(?:<(?!/?(?P=unseen)[\s/>])[^<]*+)*+</(?P=unseen)\s*>"""
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

@@ -29,6 +29,14 @@ def test_named_noise_goes(names):
     assert html.Page(f"<p>Text</p><div class='{names}'><p>noise</div>").main_text(frozenset()) == "Text"
 
 
+@pytest.mark.parametrize("html_text", [
+    "<head><title>t</title><body><article><p>One<p>Two</article>", "<head><meta charset=utf-8><style>p{}</style><p>One<p>Two",
+    "<p>One<svg viewBox='0 0 1 1'/><p>Two", "<p>One<svg/><p>Two<svg><text>icon</text></svg>", "<p>One<svg><p>Two<svg><text>icon</text></svg>",
+    "<p>One<noscript><p>Two", "<p>One<iframe src=a><p>Two", "<title-bar></title-bar><p>One<p>Two<script>var a = '<p>Three'"])
+def test_missing_end_tags_keep_the_text_after_them(html_text):
+    assert html.Page(html_text).main_text(frozenset()) == "One\nTwo"
+
+
 def test_repeated_branches_go_and_odd_rows_stay(spark):
     rows = [(k, f"https://h.example/{k}", page(f"<div class=top>Same line</div><div class=body><p>Text {k} of its own</div>"), "x") for k in range(30)]
     rows += [(50, None, None, None), (51, "no url", "", "x"), (51, "no url", "<p>plain", "x")]
