@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 
 from taxilake.llm import curriculum, decontaminate, minhash, secrets, toxicity
 from taxilake.llm.spans import without_spans
-from taxilake.llm.storage import Workspace
+from taxilake.llm.storage import ROW_KEY, Workspace
 from taxilake.sources.tables import read
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are toxic with a probability of a half or more."""
+    """Drop documents that are toxic with a probability of a half or more, and number the rows for the stages after."""
     labels = toxicity.scored_labels(read(spark, root, "labels"))
-    return toxicity.toxicity_scores(docs, labels, ["poor", "toxic"]).where("toxicity.toxic < 0.5").select(docs.columns)
+    clean = toxicity.toxicity_scores(docs, labels, ["poor", "toxic"]).where("toxicity.toxic < 0.5").select(docs.columns)
+    return clean.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near copies; rows without doc_id stay."""
-    dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    # Written first, the ids have a known size: few enough are broadcast, which spares a shuffle of all texts.
-    dropped = Workspace(spark, "copies").save(dropped, "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the row with the least doc_id of each group of near copies; rows without doc_id stay.
+
+    Rows that share a doc_id are compared like any others, so one of each text stays.
+    """
+    work = Workspace(spark, "copies")
+    rows = work.numbered(docs)
+    known = rows.where("doc_id is not null")
+    found = minhash.near_duplicates(known.select(F.col(ROW_KEY).alias("doc_id"), "text")).withColumnRenamed("doc_id", ROW_KEY)
+    # Texts without words are in no group; they are copies if doc_id and text are the same.
+    worded = F.col("n_shingles") > 0
+    groups = known.select(ROW_KEY, "doc_id", F.xxhash64("text").alias("content")).join(found, ROW_KEY).groupBy(
+        F.when(worded, F.col("component_id")), F.when(~worded, F.col("doc_id")), F.when(~worded, F.col("content")))
+    first = groups.agg(F.min(F.struct("doc_id", ROW_KEY)).alias("first")).select(f"first.{ROW_KEY}")
+    # Written first, the keys have a known size: few enough are broadcast, which spares a shuffle of all texts.
+    dropped = work.save(known.select(ROW_KEY).join(first, ROW_KEY, "left_anti"), "dropped")
+    return rows.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def _changed(docs: DataFrame, text, columns: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from taxilake.llm.storage import Workspace
+from taxilake.llm.storage import ROW_KEY, Workspace
 from taxilake.sources.tables import read
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,13 +53,14 @@ def training_position(words: Column, target: Column, first: Column, last: Column
     return 2 * area / (first + F.sqrt(F.greatest(first * first + 2 * (last - first) * area, F.lit(0.0))))
 
 
-def mixed(docs: DataFrame) -> DataFrame:
+def mixed(docs: DataFrame, *keys: str) -> DataFrame:
     """What the mix takes of each document, and when.
 
     ``docs`` has ``doc_id``, ``source`` and ``text``; the size of a document is its
     number of words. Returns a row per input row: doc_id, size, source_size,
     target, taken (words, repeats counted) and copies: an array of (position,
-    words), one for each time that the mix takes the document.
+    words), one for each time that the mix takes the document. Columns named in
+    ``keys`` come along; they tell rows apart that share a doc_id or have none.
 
     The documents of a source form a stream in the order of a hash, which starts
     again after its end; the mix takes the stream up to the target, to the word. Prefix
@@ -69,16 +70,18 @@ def mixed(docs: DataFrame) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "mix")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = work.save(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sizes = work.save(docs.select("doc_id", "source", size.alias("size"), *keys), "sizes")
     goals = work.save(targets(sizes), "targets")
-    place = F.pmod(F.xxhash64("doc_id", "size"), F.lit(HASHES))
+    # A null leaves the hash as it is, so keys only spread the rows without doc_id.
+    spread = (F.when(F.col("doc_id").isNull(), F.col(key)) for key in keys)
+    place = F.pmod(F.xxhash64("doc_id", "size", *spread), F.lit(HASHES))
     goals = goals.withColumnRenamed("source", "name").withColumn("stream", F.xxhash64("name", F.col("name").isNull()))
     rows = sizes.join(goals, F.col("source").eqNullSafe(F.col("name"))).withColumn("place", place).withColumn(
         "bucket", F.floor(F.col("place") / HASHES * F.ceil(F.col("rows") / BUCKET_ROWS)))
     before = W.partitionBy("stream").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     starts = rows.groupBy("stream", "bucket").agg(F.sum("size").alias("total")).select(
         "stream", "bucket", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("start"))
-    within = W.partitionBy("stream", "bucket").orderBy("place", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy("stream", "bucket").orderBy("place", "doc_id", "size", *keys).rowsBetween(W.unboundedPreceding, -1)
     rows = rows.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, ["stream", "bucket"])
 
     def copy(number: int) -> Column:
@@ -88,20 +91,21 @@ def mixed(docs: DataFrame) -> DataFrame:
                                           words.alias("words")))
 
     copies = F.array_compact(F.array(*(copy(number) for number in range(REPEATS))))
-    rows = rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    rows = rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"), *keys)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
-    return work.finish(rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies"), "mix")
+    return work.finish(rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies", *keys), "mix")
 
 
 def training_order(docs: DataFrame) -> DataFrame:
     """The mixed corpus in training order: ``docs`` with position and words, a row for each copy taken.
 
-    A copy counts its first ``words`` words only. Rows without doc_id are left out,
-    and rows that share one come with each other's copies.
+    A copy counts its first ``words`` words only. Every row is a document of its
+    own, also if it has no doc_id or shares one.
     """
-    copies = mixed(docs).where("doc_id is not null").select("doc_id", F.explode("copies").alias("copy"))
-    kept = [c for c in docs.columns if c.lower() not in ("position", "words")]
-    ordered = docs.select(kept).join(copies, "doc_id").select(*kept, "copy.position", "copy.words")
+    rows = Workspace(docs.sparkSession, "training-order").numbered(docs)
+    copies = mixed(rows, ROW_KEY).select(ROW_KEY, F.explode("copies").alias("copy"))
+    kept = [c for c in docs.columns if c.lower() not in ("position", "words", ROW_KEY)]
+    ordered = rows.select(*kept, ROW_KEY).join(copies, ROW_KEY).select(*kept, "copy.position", "copy.words")
     return ordered.repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 

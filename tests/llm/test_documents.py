@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxilake.llm import curriculum, decontaminate, minhash, quality, secrets, suffixes, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, source string, TEXT2 string, overlap string, secrets string"
@@ -136,6 +137,23 @@ def test_mix_meets_targets(spark, docs):
     assert sorted(map(str, curriculum.mixed(docs.repartition(5)).collect())) == sorted(map(str, rows))
 
 
+def test_training_order_takes_every_row_by_itself(spark):
+    rows = [(k // 3 if k % 2 else None, prose(k, 20), "abc"[k % 3]) for k in range(60)] + [(7, "same text", "a")] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = curriculum.training_order(docs).collect()
+    sizes = {r.source: r.target for r in curriculum.targets(docs.select("source", F.size(F.split("text", " ")).alias("size"))).collect()}
+    for source, target in sizes.items():
+        assert abs(sum(r.words for r in found if r.source == source) - target) <= 1
+    assert any(r.doc_id is None for r in found) and found[0].asDict().keys() == {"doc_id", "text", "source", "position", "words"}
+
+
+def test_near_copies_go_row_by_row(spark, tmp_path):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50)), (2, prose(2, 50)), (3, prose(3, 50)), (4, ""), (5, None), (6, "")]
+    twice = spark.createDataFrame([*rows[::-1], *rows, (None, prose(1, 50))], "doc_id long, text string")
+    found = corpus_pipeline.without_copies(spark, twice, str(tmp_path)).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [r for r in rows if r != rows[1]] + [(None, prose(1, 50))]))
+
+
 def test_training_position_inverts_the_schedule(spark):
     row = spark.range(1).select(curriculum.training_position(F.lit(62.5), F.lit(100.0), F.lit(6.0), F.lit(2.0)).alias("t")).first()
     assert 6 * row.t - 2 * row.t ** 2 == pytest.approx(0.625 * 4)
