@@ -110,5 +110,7 @@ def training_order(docs: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each of ``documents`` a mix of all sources takes."""
-    return mixed(read(spark, root, "documents"))
+    """How many words of each of ``documents`` a mix of all sources takes, in the order in which training first meets them."""
+    first = F.get("copies", F.lit(0))["position"]
+    found = mixed(read(spark, root, "documents")).withColumn("first", F.coalesce(first, F.lit(2.0)))
+    return found.repartitionByRange("first", "doc_id").sortWithinPartitions("first", "doc_id").drop("first")

@@ -137,6 +137,12 @@ def test_mix_meets_targets(spark, docs):
     assert sorted(map(str, curriculum.mixed(docs.repartition(5)).collect())) == sorted(map(str, rows))
 
 
+def test_source_mix_is_in_training_order(spark, docs, tmp_path):
+    docs.select("doc_id", "text", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    first = [r.copies[0].position if r.copies else 2 for r in curriculum.source_mix(spark, str(tmp_path)).collect()]
+    assert len(first) == len(corpus()) and first == sorted(first)
+
+
 def test_training_order_takes_every_row_by_itself(spark):
     rows = [(k // 3 if k % 2 else None, prose(k, 20), "abc"[k % 3]) for k in range(60)] + [(7, "same text", "a")] * 4
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
