@@ -12,7 +12,7 @@ from taxilake.llm.linear import FEATURE_BITS, Logistic
 from taxilake.llm.text import SPACED, add_column, mix, words
 from taxilake.sources.tables import read
 
-#: The linear scorer is fitted on about this many documents, those with the least hashes of doc_id.
+#: The linear scorer is fitted on at most this many documents, those with the least hashes of doc_id and text.
 SAMPLE = 20_000
 FORMS = 0xFFFF
 
@@ -112,7 +112,7 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     Heuristics vote on every document. Expectation-maximisation over the counts of
     all vote patterns (at most 3 to the number of heuristics) estimates how far each
     can be trusted; the resulting probabilities are the targets of a linear scorer
-    on hashed word forms, fitted on about ``sample`` documents and applied to all.
+    on hashed word forms, fitted on at most ``sample`` different documents and applied to all.
     A text without words, or null, scores 0.
     """
     votes = add_column(docs.select("doc_id", "text"), "votes", T.LongType(), lambda data, ends: pa.array(Words(data, ends).votes()))
@@ -120,8 +120,8 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     model = VoteModel(patterns["votes"].to_numpy(np.int64), patterns["count"].to_numpy(float))
 
     share = min(1.0, sample / max(1, int(patterns["count"].sum())))
-    chosen = docs.select("doc_id", "text").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).where("text is not null")
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 60))
+    chosen = docs.select(place.alias("place"), "text").where(F.col("place") <= int(share * (1 << 60))).where("text is not null")
 
     def numbers(data, ends):
         found = Words(data, ends)
@@ -130,7 +130,8 @@ def quality_scores(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
         return pa.array([np.r_[votes[k], features[a:b], values[a:b]].astype(np.float64).tobytes()
                          for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))], pa.binary())
 
-    lists = add_column(chosen, "numbers", T.BinaryType(), numbers).select("numbers").toPandas()["numbers"]
+    lists = add_column(chosen, "numbers", T.BinaryType(), numbers).select("place", "numbers").dropDuplicates(["place"])
+    lists = lists.orderBy("place").limit(sample).toPandas()["numbers"]
     lists = [x for x in (np.frombuffer(x) for x in sorted(lists)) if len(x) > 1]
     half = [len(x) // 2 for x in lists]
     rows = np.repeat(np.arange(len(lists)), half)

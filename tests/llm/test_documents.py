@@ -189,6 +189,13 @@ def test_quality_separates_noise(spark):
     assert quality.quality_scores(rows.limit(0)).count() == 0
 
 
+def test_quality_sample_is_bounded_without_ids(spark, monkeypatch):
+    fitted, fit = [], quality.Logistic
+    monkeypatch.setattr(quality, "Logistic", lambda *args: fitted.append(len(args[4])) or fit(*args))
+    rows = spark.createDataFrame([(None, prose(k, 30)) for k in range(300)], "doc_id long, text string")
+    assert quality.quality_scores(rows, sample=40).count() == 300 and 10 < fitted[0] <= 40
+
+
 def test_token_counts_match_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
     pieces = [("▁", -2.0), ("a", -2.0), ("b", -2.0), ("ab", -4.0), ("▁a", -3.5), ("ba", -3.9), ("aba", -6.0), ("▁ab", -5.5)]
