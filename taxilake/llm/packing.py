@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,10 @@ CAPACITY = 4096
 END = 1
 #: Pieces that one task packs; each group of them leaves about one sequence unfilled.
 GROUP_ROWS = 1 << 17
-CACHED_WORDS, CACHED_LENGTH = 400_000, 40
+CACHED_WORDS, CACHED_LENGTH = 1_000_000, 40
+MARKS = tuple(".,;:!?")
+#: Bytes of text that are tokenised together.
+SLICE_BYTES = 1 << 22
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -31,31 +35,51 @@ class WordTokens(dict):
     """Token ids of words between ASCII white space, remembered.
 
     The tokenizer drops white space and lets no token span it, so the ids of a
-    text are those of its words.
+    text are those of its words. For the same reason a mark after an ASCII letter
+    or digit stands by itself. Case makes no difference, except in special tokens.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
 
+    @staticmethod
+    def parts(word: str) -> tuple[str, str]:
+        """A word as it is remembered, and the mark at its end."""
+        if word.isascii() and "<" not in word:
+            word = word.lower()
+        before = word[-2:-1]
+        return (word[:-1], word[-1]) if word[-1:] in MARKS and before.isascii() and before.isalnum() else (word, "")
+
     def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        known = coded.dictionary.to_pylist()
+        parts = [self.parts(word) for word in coded.dictionary.to_pylist()]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = [word for word in known if word not in self]
-        found = {word: np.array(e.ids, np.uint32) for word, e in
-                 zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False))}
-        self.update((word, ids) for word, ids in found.items() if len(word) <= CACHED_LENGTH)
-        ids = [found[word] if word in found else self[word] for word in known]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        begins, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
-        each = sizes[codes]
-        at = np.repeat(begins[codes] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-        ends = np.concatenate([[0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])]
-        return np.concatenate([np.zeros(0, np.uint32), *ids])[at], np.diff(ends)
+        new = [part for part in {part for both in parts for part in both} if part not in self]
+        for start in range(0, len(new), 1000):
+            some = new[start:start + 1000]
+            found = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.update(zip(some, (np.array(encoded.ids, np.uint32).tobytes() for encoded in found)))
+        ids = [self[word] + self[mark] for word, mark in parts]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self[word]
+        sizes, codes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, coded.indices.to_numpy()
+        begins, each = np.cumsum(sizes) - sizes, sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        at = np.repeat(begins[codes] - ends[:-1], each) + np.arange(ends[-1])
+        bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])
+        return np.frombuffer(b"".join(ids), np.uint32)[at], np.diff(ends[bounds])
+
+
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The tokenizer of a worker process; its tasks share what it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokens(Tokenizer.from_str(vocabulary))
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -68,11 +92,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokens(Tokenizer.from_str(shared.value))
+        words = word_tokens(shared.value)
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
-            for first, _, ends in slices(texts):
+            for first, _, ends in slices(texts, SLICE_BYTES):
                 ids, counts = words.of_texts(texts.slice(first, len(ends) - 1))
                 at, rows = 0, []
                 for doc, count in zip(batch["doc_id"].slice(first, len(counts)).to_pylist(), counts.tolist()):
