@@ -1,19 +1,19 @@
 """Frequent phrases whose words keep company more often than chance has it.
 
-The texts are read three times. First, words and pairs are counted by their
-fingerprints. Then longer phrases are counted where all their pairs are
-frequent. Last, what reached the least count is counted again by its text, so
-phrases that share a fingerprint do not add up.
+Words and pairs of words are counted by their fingerprints first. Phrases whose
+pairs are all frequent are then counted with the place of one occurrence, and
+only the frequent ones are read from the text. Each phrase has a second
+fingerprint: where it differs among occurrences, different phrases share the
+first one, and these are counted again by their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -28,104 +28,165 @@ BREAKS[list(b".,;:!?\n\v\f\r")] = 1
 WORD = BREAKS == 0
 WORD[list(b" \t")] = False
 
+#: What each byte counts in the second fingerprint.
+OTHER = mix(LOWER.astype(np.uint64) + np.uint64(1000))
+
 LONGEST, LEAST, TOP = 5, 100, 2000
-#: Fingerprints that a task holds before it adds up equal ones.
-HELD = 1 << 22
+#: Phrases that a task holds before it adds up equal ones.
+HELD = 1 << 21
 
 
 class Grams:
     """The words of a run of texts, and the fingerprints of the phrases that start at each."""
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, seeds: np.ndarray):
+        self.data, self.ends = data, ends
         self.starts, self.stops, hashes = words(data, ends, WORD)
         self.text = np.searchsorted(ends, self.starts, "right") - 1
         piece = np.cumsum(BREAKS[data])[self.starts] + self.text
         self.room = np.searchsorted(piece, piece, "right") - np.arange(len(piece))
         self.prefixes, self.seeds = prefix_hashes(hashes), seeds[self.text]
 
-        self.fits = np.ones(len(piece), bool)
-
     def of_size(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Where phrases of ``size`` words start, and their fingerprints."""
         at = np.flatnonzero(self.room >= size)
-        for step in range(size - 1):
-            at = at[self.fits[at + step]]
-        return at, mix(span_hashes(self.prefixes, at, at + size) + self.seeds[at] + np.uint64(size))
-
-    def keep_pairs(self, admitted: np.ndarray) -> None:
-        """From now on, leave out phrases with a pair that the filter ``admitted`` does not have."""
-        at, prints = self.of_size(2)
-        self.fits[at] = admits(admitted, prints)
+        return at, self._prints(at, size)
+
+    def _prints(self, at: np.ndarray, size: int) -> np.ndarray:
+        return mix(span_hashes(self.prefixes, at, at + size) + self.seeds[at] + np.uint64(size))
+
+    def likely(self, short: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Sizes, starts and fingerprints of words and pairs that the filter ``short`` admits and of longer phrases made of such pairs."""
+        fits = np.zeros(len(self.room), bool)
+        for size in range(1, longest + 1):
+            if size < 3:
+                at, prints = self.of_size(size)
+                known = admits(short, prints)
+                at, prints = at[known], prints[known]
+                fits[:] = False
+                fits[at] = True
+            else:
+                at = at[(self.room[at] >= size)]
+                at = at[fits[at + size - 2]]
+                prints = self._prints(at, size)
+            yield size, at, prints
+
+    def second_prints(self) -> np.ndarray:
+        """Prefixes of the second fingerprint over the words."""
+        return prefix_hashes(mix(span_hashes(prefix_hashes(OTHER[self.data]), self.starts, self.stops)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Grams]]:
+    for batch in batches:
+        seeds = batch["seed"].to_numpy().view(np.uint64)
+        for first, data, ends in slices(batch["text"]):
+            yield batch, first, Grams(data, ends, seeds[first:first + len(ends) - 1])
+
+
+def short_counts(texts: DataFrame, least: int) -> DataFrame:
+    """Fingerprints of words and pairs that occur ``least`` times or more: columns print, n.
+
+    The seed of a language counts as a fingerprint of each of its words.
+    """
+    def add_up(held):
+        prints, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
 
+    def run(batches):
+        held = []
+        for _, _, grams in _runs(batches):
+            held += [grams.seeds, grams.of_size(1)[1], grams.of_size(2)[1]]
+            if sum(map(len, held)) > 2 * HELD:
+                yield add_up(held)
+                held = []
+        if held:
+            yield add_up(held)
+    found = texts.select("seed", "text").mapInArrow(run, "print long, n long")
+    return found.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, Grams]]:
-    seeds = batch["seed"].to_numpy().view(np.uint64)
-    for first, data, ends in slices(batch["text"]):
-        yield first, data, Grams(data, ends, seeds[first:first + len(ends) - 1])
 
+def placed_counts(texts: DataFrame, short: np.ndarray, longest: int, least: int) -> DataFrame:
+    """Frequent fingerprints with the place of one occurrence: columns print, n, low, high, content, place.
 
-def fingerprint_counts(texts: DataFrame, sizes: Sequence[int], pairs: np.ndarray | None, least: int) -> DataFrame:
-    """Fingerprints that occur ``least`` times or more, as column ``print``; tasks add up equal ones first."""
-    shared = texts.sparkSession.sparkContext.broadcast(pairs)
+    low and high are the least and greatest second fingerprint. ``content`` names
+    the text, and ``place`` holds the first byte there and the length in bytes.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(short)
+    names = ["print", "n", "low", "high", "content", "place"]
 
     def add_up(held):
-        prints, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
+        prints, seconds, contents, places = (np.concatenate(column) for column in zip(*held))
+        order = np.argsort(prints)
+        prints, seconds = prints[order], seconds[order].view(np.int64)
+        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])) if len(prints) else order
+        lows, highs = (f.reduceat(seconds, first) if len(first) else seconds for f in (np.minimum, np.maximum))
+        columns = [prints[first].view(np.int64), np.diff(np.append(first, len(prints))), lows, highs,
+                   contents[order[first]], places[order[first]]]
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
 
     def run(batches):
         held = []
-        for batch in batches:
-            for _, _, grams in _runs(batch):
-                if shared.value is not None:
-                    grams.keep_pairs(shared.value)
-                held += [grams.of_size(size)[1] for size in sizes]
-                if sum(map(len, held)) > HELD:
-                    yield add_up(held)
-                    held = []
+        for batch, start, grams in _runs(batches):
+            contents, seconds = batch["content"].to_numpy()[start:], grams.second_prints()
+            for size, at, prints in grams.likely(shared.value, longest):
+                begins, text = grams.starts[at], grams.text[at]
+                held.append((prints, mix(span_hashes(seconds, at, at + size)), contents[text],
+                             begins - grams.ends[text] << 32 | grams.stops[at + size - 1] - begins))
+            if sum(len(part[0]) for part in held) > HELD:
+                yield add_up(held)
+                held = []
         if held:
             yield add_up(held)
-    found = texts.mapInArrow(run, "print long, n long")
-    return found.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("print")
+    found = texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    return found.groupBy("print").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("content").alias("content"),
+        F.max_by("place", "content").alias("place")).where(F.col("n") >= least)
 
 
-def phrase_counts(texts: DataFrame, frequent: np.ndarray, longest: int) -> DataFrame:
-    """Occurrences of each phrase whose fingerprint is admitted, by its text: columns lang, phrase, n.
+def _spelled(phrase: Column) -> Column:
+    """A phrase as its text has it, with A-Z in lower case and one space between words."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.regexp_replace(F.translate(phrase, upper, upper.lower()), "[ \t]+", " ")
 
-    The empty phrase stands for every word of its language.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+def read_phrases(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Read each placed phrase from its text: columns lang, phrase, n."""
+    places = placed.groupBy("content").agg(F.collect_list(F.struct("n", "place")).alias("places"))
+    found = texts.join(places.select("content"), "content", "left_semi").groupBy("content").agg(
+        F.first("lang").alias("lang"), F.first("text").alias("text"))
+    spans = found.join(places, "content").select("lang", F.col("text").cast("binary").alias("bytes"), F.explode("places").alias("at"))
+    start, length = F.shiftright("at.place", 32).cast("int") + 1, F.col("at.place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return spans.select("lang", _spelled(F.substring("bytes", start, length).cast("string")).alias("phrase"), "at.n")
+
+
+def recounted(texts: DataFrame, prints: np.ndarray, longest: int) -> DataFrame:
+    """Occurrences of each phrase whose fingerprint the filter ``prints`` admits, by its text: columns lang, phrase, n."""
+    shared = texts.sparkSession.sparkContext.broadcast(prints)
 
     def run(batches):
-        for batch in batches:
-            found = []
-            for first, data, grams in _runs(batch):
-                # A word is a longest run of bytes, so the words' bytes lie end to end.
-                ends = np.concatenate([[0], np.cumsum(grams.stops - grams.starts)])
-                spelled = pa.LargeStringArray.from_buffers(len(grams.starts), pa.py_buffer(ends), pa.py_buffer(LOWER[data[WORD[data]]]))
-                lang = batch["lang"].cast(pa.large_string()).slice(first)
-                for size in range(longest + 1):
-                    at, prints = grams.of_size(max(size, 1))
-                    at = at[admits(shared.value, prints)] if size else at
-                    parts = [spelled.take(pa.array(at + step)) for step in range(size)]
-                    phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())) if size else pa.array(
-                        [""] * len(at), pa.large_string())
-                    found.append(pa.table({"lang": lang.take(pa.array(grams.text[at])), "phrase": phrase})
-                                 .group_by(["lang", "phrase"]).aggregate([([], "count_all")]))
-            if found:
-                total = pa.concat_tables(found).group_by(["lang", "phrase"]).aggregate([("count_all", "sum")])
-                yield from total.rename_columns(["lang", "phrase", "n"]).cast(
-                    pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])).to_batches()
-    return texts.mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-
-
-def scored(counts: DataFrame) -> DataFrame:
-    """Score phrases of two words or more from the counts of all parts: lang, phrase, a, l, r, n, score.
+        for batch, start, grams in _runs(batches):
+            raw = grams.data.tobytes()
+            for size in range(1, longest + 1):
+                at, found = grams.of_size(size)
+                at = at[admits(shared.value, found)]
+                spans = zip(grams.starts[at].tolist(), grams.stops[at + size - 1].tolist())
+                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(start + grams.text[at])), pa.array(
+                    [raw[a:b].decode() for a, b in spans], pa.string())], names=["lang", "phrase"])
+    found = texts.mapInArrow(run, "lang string, phrase string")
+    return found.groupBy("lang", _spelled(F.col("phrase")).alias("phrase")).agg(F.count("*").alias("n"))
+
+
+def scored(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Score phrases of two words or more: columns lang, phrase, a, l, r, n, score.
+
+    ``counts`` has the occurrences of all phrases and of their parts (lang, phrase,
+    n), and ``totals`` the words of each language (lang, n).
 
     A phrase is cut in two where that gives the lowest score, a * n / (l * r) in
     thousandths; of equal scores the first cut counts. A phrase goes if a longer
     one holds it and occurs as often.
     """
-    parts = counts.where("phrase <> ''").withColumn("words", F.split("phrase", " "))
+    parts = counts.withColumn("words", F.split("phrase", " "))
     size = F.size("words")
 
     def text(start, length):
@@ -140,7 +201,7 @@ def scored(counts: DataFrame) -> DataFrame:
         "lang", "phrase", F.col("n").alias("a"), "k", text(F.lit(1), F.col("k")).alias("left"), text(F.col("k") + 1, size).alias("right"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
-    cuts = cuts.join(counts.where("phrase = ''").select("lang", "n"), "lang")
+    cuts = cuts.join(totals, "lang")
     # The products pass 64 bits; decimals hold them whole.
     cuts = cuts.withColumn("score", F.expr("1000 * cast(a as decimal(15,0)) * cast(n as decimal(17,0)) "
                                            "div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))"))
@@ -159,14 +220,19 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     """
     work = Workspace(docs.sparkSession, "phrases")
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), "text")
-    short = work.save(fingerprint_counts(texts, (1, 2), None, least), "short")
-    pairs = hash_filter(short, "print")
-    long = work.save(fingerprint_counts(texts, range(3, longest + 1), pairs, least), "long")
-    frequent = hash_filter(short.union(long), "print")
-    counts = work.save(phrase_counts(texts, frequent, longest).where((F.col("n") >= least) | (F.col("phrase") == "")), "counts")
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), F.xxhash64(lang, "text").alias("content"), "text")
+    short = work.save(short_counts(texts, least), "short")
+    placed = work.save(placed_counts(texts, hash_filter(short, "print"), longest, least), "placed")
+    counts = read_phrases(texts, placed.where("low = high"))
+    shared = placed.where("low <> high")
+    if not shared.isEmpty():
+        # The filter may admit other phrases too; those have been counted already, to the same number.
+        counts = counts.union(recounted(texts, hash_filter(shared, "print"), longest).where(F.col("n") >= least)).distinct()
+    counts = work.save(counts, "counts")
+    languages = counts.select("lang").distinct()
+    totals = languages.join(short, F.xxhash64("lang") == F.col("print")).select("lang", "n")
     best = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored(counts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = scored(counts, totals).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return work.finish(ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"), "phrases")
 
 

@@ -71,8 +71,9 @@ def test_phrases_that_share_a_fingerprint_are_told_apart(docs, monkeypatch):
 
 def test_scores_are_exact_beyond_64_bits(spark):
     a, n = 3_000_000_000_001, 90_000_000_000_007
-    rows = [("en", "", n), ("en", "x", a + 5), ("en", "y", a + 9), ("en", "x y", a)]
-    found = phrases.scored(spark.createDataFrame(rows, "lang string, phrase string, n long")).first()
+    rows = [("en", "x", a + 5), ("en", "y", a + 9), ("en", "x y", a)]
+    found = phrases.scored(spark.createDataFrame(rows, "lang string, phrase string, n long"),
+                           spark.createDataFrame([("en", n)], "lang string, n long")).first()
     assert found.score == 1000 * a * n // ((a + 5) * (a + 9))
 
 
@@ -100,7 +101,7 @@ def test_sequences_hold_every_token_once(spark, docs):
 def test_word_tokens_are_those_of_the_text():
     import pyarrow as pa
     exact, rng = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), random.Random(4)
-    odd = ["a", "B", "'s", "don't", " ", "\t", " ", "é", "́", "Σ", "İ", "12", "—", "<|endoftext|>", "\n", " ", "漢", "\x00"]
+    odd = ["a", "B", "'s", "don't", " ", "\t", " ", "é", "́", "Σ", "İ", "12", "—", "<|endoftext|>", "<|ENDOFTEXT|>", ".", "!", "\n", " ", "漢", "\x00"]
     lines = ["".join(rng.choice(odd) for _ in range(rng.randint(0, 12))) for _ in range(500)]
     ids, counts = packing.WordTokens(exact).of_texts(pa.array(lines))
     want = [exact.encode(line, add_special_tokens=False).ids for line in lines]
