@@ -108,9 +108,20 @@ def read_table(spark: SparkSession, path: str, partitioning: Partitioning | None
     return df
 
 
-def _whole(spark: SparkSession, path: str, partitioning: Partitioning) -> DataFrame:
-    """A table about to be rewritten in part, with every column any of its files has."""
-    return read_table(spark, path, partitioning, keep_partition_column=True, merge_schema=True)
+def _stored(path: str, partitioning: Partitioning, values: Sequence, like: DataFrame) -> DataFrame:
+    """The partitions ``values`` of a table, with every column any of their files has.
+
+    Only these folders are opened, so a load costs what it touches and not what
+    the table holds. Where none of them is there, no rows with the columns of ``like``.
+    """
+    spark, column = like.sparkSession, partitioning.column
+    wanted = {None if value is None else str(value) for value in values}
+    there = [value for value in listed_partitions(spark, path, column) if value in wanted]
+    if not there:
+        return like.limit(0)
+    rows = spark.read.option("basePath", path).option("mergeSchema", "true").parquet(
+        *[f"{path.rstrip('/')}/{partition_folder(column, value)}" for value in there])
+    return rows.withColumn(column, F.col(column).cast(like.schema[column].dataType))
 
 
 def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: str) -> None:
@@ -216,14 +227,6 @@ def partition_folder(column: str, value) -> str:
     return f"{column}={text}"
 
 
-def _in_partitions(column: str, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
 def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touched: list,
                      partitioning: Partitioning, schema_source: DataFrame) -> None:
     """Make the touched partitions of ``path`` hold exactly ``new_rows``."""
@@ -276,6 +279,15 @@ def delete_insert(batch: DataFrame, path: str, keys: Sequence[str], partitioning
     _replace_keys(batch, path, keys, partitioning, key_fixes_partition, check_keys=False)
 
 
+def replace_rows(gone: DataFrame, batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning) -> None:
+    """Delete the target rows whose key is in ``gone``, then insert ``batch``.
+
+    ``gone`` has the keys and the column that the storage partition derives from.
+    A key in ``gone`` alone vanishes from the table, which :func:`delete_insert` cannot do.
+    """
+    _replace_keys(batch, path, keys, partitioning, True, check_keys=False, gone=gone)
+
+
 def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Sequence[Column],
                     prefer_names: Sequence[str], partitioning: Partitioning,
                     tiebreak_columns: Sequence[str] | None = None) -> None:
@@ -297,8 +309,8 @@ def merge_keep_best(batch: DataFrame, path: str, keys: Sequence[str], prefer: Se
         if not table_exists(spark, path):
             _write(keep_first(staged, keys, prefer, prefer_names, tiebreak_columns), path, partitioning, "append")
             return
-        target = _whole(spark, path, partitioning)
-        pool = target.where(_in_partitions(partitioning.column, touched)).unionByName(staged, allowMissingColumns=True)
+        target = _stored(path, partitioning, touched, staged)
+        pool = target.unionByName(staged, allowMissingColumns=True)
         best = keep_first(pool, keys, prefer, prefer_names, tiebreak_columns)
         _swap_partitions(spark, path, best, touched, partitioning, target)
     finally:
@@ -317,7 +329,7 @@ def _first_load(spark: SparkSession, staging: str, staged: DataFrame, path: str,
 
 
 def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
-                  key_fixes_partition: bool, check_keys: bool) -> None:
+                  key_fixes_partition: bool, check_keys: bool, gone: DataFrame | None = None) -> None:
     # The batch is computed once, into a staging folder; the key check, the
     # partition list and the rewrite all read that copy.
     spark = batch.sparkSession
@@ -327,20 +339,23 @@ def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning
         if check_keys:
             check_batch_keys(staged, keys)
         touched = listed_partitions(spark, batch_staging, partitioning.column)
+        if gone is not None:
+            touched = sorted(set(touched) | set(_partition_values(partitioning.tag(gone), partitioning.column)), key=str)
         if not touched:
             _ensure_readable(staged, path, partitioning)
             return
         if not table_exists(spark, path):
             _first_load(spark, batch_staging, staged, path, partitioning)
             return
-        target = _whole(spark, path, partitioning)
-        batch_keys = staged.select(*keys).where(
+        batch_keys = (staged if gone is None else gone).select(*keys).where(
             F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()
         ).distinct()
         if not key_fixes_partition:
+            everywhere = read_table(spark, path, partitioning, keep_partition_column=True)
             touched = sorted(set(touched) | set(_partition_values(
-                target.join(batch_keys, list(keys), "left_semi"), partitioning.column)), key=str)
-        kept = target.where(_in_partitions(partitioning.column, touched)).join(batch_keys, list(keys), "left_anti")
+                everywhere.join(batch_keys, list(keys), "left_semi"), partitioning.column)), key=str)
+        target = _stored(path, partitioning, touched, staged)
+        kept = target.join(batch_keys, list(keys), "left_anti")
         new_rows = kept.unionByName(staged, allowMissingColumns=True)
         _swap_partitions(spark, path, new_rows, touched, partitioning, target)
     finally:
@@ -360,14 +375,15 @@ def replace_interval(batch: DataFrame, path: str, ts: str, start, end,
     if not table_exists(spark, path):
         append(inside, path, partitioning)
         return
-    target = _whole(spark, path, partitioning)
-    touched = _partition_values(target.where(partitioning.prune(ts, start, end) & in_range),
+    everywhere = read_table(spark, path, partitioning, keep_partition_column=True)
+    touched = _partition_values(everywhere.where(partitioning.prune(ts, start, end) & in_range),
                                 partitioning.column)
     batch_staging = _staging_path(path)
     try:
         staged = _stage(inside, batch_staging, partitioning)
         touched = sorted(set(touched) | set(listed_partitions(spark, batch_staging, partitioning.column)), key=str)
-        kept = target.where(_in_partitions(partitioning.column, touched)).where(~in_range | F.col(ts).isNull())
+        target = _stored(path, partitioning, touched, staged)
+        kept = target.where(~in_range | F.col(ts).isNull())
         new_rows = kept.unionByName(staged, allowMissingColumns=True)
         _swap_partitions(spark, path, new_rows, touched, partitioning, target)
     finally:

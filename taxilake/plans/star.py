@@ -170,16 +170,19 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     )
 
 
-def union_services(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Staged green and yellow trips stacked and tagged ``Green`` / ``Yellow``.
+def service_trips(staged: DataFrame, service: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Staged trips of one service in the columns of both.
 
     Yellow rows get trip type 1 (street hail) and an e-hail fee of 0.
     """
-    g = green.select(*GREEN_COLUMNS, F.lit(SERVICE_GREEN).alias("service_type"), *carry)
-    y = yellow.withColumns({"trip_type": F.lit(1).cast("int"),
-                            "ehail_fee": F.lit(0).cast(_MONEY),
-                            "service_type": F.lit(SERVICE_YELLOW)}).select(*UNION_COLUMNS, *carry)
-    return g.unionByName(y)
+    if service == SERVICE_YELLOW:
+        staged = staged.withColumns({"trip_type": F.lit(1).cast("int"), "ehail_fee": F.lit(0).cast(_MONEY)})
+    return staged.select(*GREEN_COLUMNS, F.lit(service).alias("service_type"), *carry)
+
+
+def union_services(green: DataFrame, yellow: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Staged green and yellow trips stacked and tagged ``Green`` / ``Yellow``."""
+    return service_trips(green, SERVICE_GREEN, carry).unionByName(service_trips(yellow, SERVICE_YELLOW, carry))
 
 
 def clean_trips(unioned: DataFrame, payment_types: DataFrame, batch_keys: Sequence[str] = ()) -> DataFrame:

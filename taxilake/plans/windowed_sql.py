@@ -14,14 +14,14 @@ _KEY = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_lo
         "taxi_type"]
 
 
-def staged_sql(source: str, start: str | None, end: str | None, dedup: bool = True) -> str:
+def staged_sql(source: str, start: str | None, end: str | None, dedup: bool = True, keep_version: bool = False) -> str:
     """Staged rows of ``source`` (a landing-table relation) for pickups in ``[start, end)``."""
     window = "" if start is None else (
         f"and pickup_datetime >= timestamp '{start}' and pickup_datetime < timestamp '{end}'")
     order = ", ".join(["extracted_at desc nulls last"] + [f"{c} nulls last" for c in _STAGED_ORDER if c not in _KEY])
     qualify = (f"qualify row_number() over (partition by {', '.join(_KEY)} order by {order}) = 1"
                if dedup else "")
-    cols = ", ".join(_STAGED_ORDER)
+    cols = ", ".join(_STAGED_ORDER + ["extracted_at"] * keep_version)
     return f"""
 with r as (
   select *, coalesce(tpep_pickup_datetime, lpep_pickup_datetime) as pickup_datetime,
@@ -180,3 +180,16 @@ select cast(pickup_datetime as date) as pickup_date, taxi_type, payment_type, co
 from ({STREAM_STAGE_TRIPS_SQL}) s
 group by 1, 2, 3
 """
+
+_ROW = ", ".join(_STAGED_ORDER)
+
+TRIP_VERSION_HISTORY_SQL = f"""
+with s as ({staged_sql("trip_extracts", None, None, dedup=False, keep_version=True)}),
+f as (select * from s where trip_id is not null
+      qualify row_number() over (partition by trip_id, extracted_at order by {", ".join(c + " nulls last" for c in _STAGED_ORDER)}) = 1),
+c as (select * from f
+      qualify lag(row({_ROW})) over (partition by trip_id order by extracted_at) is distinct from row({_ROW}))
+select trip_id, row_number() over (partition by trip_id order by extracted_at) as version, extracted_at as valid_from,
+       lead(extracted_at) over (partition by trip_id order by extracted_at) as valid_to, {", ".join(_STAGED_ORDER[1:])}
+from c
+"""

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DataType, DoubleType, FloatType, IntegerType, Lon
                                StructType, TimestampType)
 
 from taxilake.functions.dates import months_touched
-from taxilake.operators.tables import SchemaConflict, hadoop_path
+from taxilake.operators.tables import hadoop_path, overwrite
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MONTHLY_NAME = re.compile(r"^(?P<service>[a-z]+)_tripdata_(?P<month>\d{4}-\d{2})\.(?P<ext>.+)$")
@@ -259,15 +259,13 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: s
     partitioned by ``taxi_type`` and ``file_month``.
 
     Months whose partition already exists are skipped, so a stopped run
-    resumes; each service's pending files are written in one job whose dynamic
+    resumes; pending files with one header are written in one job whose dynamic
     partition overwrite commits all its months together, so a month is never
-    half written. Input files are kept. Columns are matched by name, and keep
-    the type they have in ``target``: a later file whose values need a wider one
-    is refused. Read the result with ``mergeSchema``. Returns the row count per
-    partition present afterwards.
+    half written. Input files are kept. Each run keeps the types that its own
+    files need, so a later month may bring wider ones: read the result with
+    :func:`read_converted`. Returns the row count per partition present afterwards.
     """
-    done = {(m.group(1), m.group(2)) for m in (
-        re.search(r"taxi_type=([^/]+)/file_month=([^/]+)$", p) for p in _partition_dirs(spark, target)) if m}
+    done = {(service, month) for service, month, _ in converted_months(spark, target)}
     pending: dict[str, list[str]] = {}
     for path in list_files(spark, source, f"*_tripdata_*.{ext}"):
         m = MONTHLY_NAME.match(base_name(path))
@@ -275,22 +273,51 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: s
             pending.setdefault(m["service"], []).append(path)
     for service, paths in sorted(pending.items()):
         month = F.regexp_extract(F.col("_metadata.file_path"), rf"{service}_tripdata_(\d{{4}}-\d{{2}})\.", 1)
-        rows = _united([df.withColumns({"taxi_type": F.lit(service), "file_month": month})
-                        for df in _inferred_groups(spark, paths)])
-        stored = {f.name: f.dataType for f in spark.read.option("mergeSchema", True).parquet(target).schema.fields} \
-            if _partition_dirs(spark, target) else {}
-        for f in rows.drop("taxi_type", "file_month").schema.fields:
-            if f.name in stored and stored[f.name] != f.dataType:
-                if common_type([stored[f.name], f.dataType]) != stored[f.name]:
-                    raise SchemaConflict(f"{f.name}: stored as {stored[f.name].simpleString()}, "
-                                         f"{service} files need {f.dataType.simpleString()}")
-                rows = rows.withColumn(f.name, F.col(f"`{f.name}`").cast(stored[f.name]))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("taxi_type", "file_month").parquet(target))
+        for rows in _inferred_groups(spark, paths):
+            (rows.withColumns({"taxi_type": F.lit(service), "file_month": month})
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("taxi_type", "file_month").parquet(target))
     return (spark.read.parquet(target).groupBy("taxi_type", "file_month")
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def converted_months(spark: SparkSession, target: str) -> list[tuple[str, str, str]]:
+    """Service, month and folder of every month that is converted."""
+    found = (re.search(r"taxi_type=([^/]+)/file_month=([^/]+)$", p) for p in _partition_dirs(spark, target))
+    return [(m.group(1), m.group(2), m.string) for m in found if m]
+
+
+def read_converted(spark: SparkSession, target: str, service: str, columns: Sequence[str] | None = None,
+                   types: dict[str, str] | None = None) -> DataFrame:
+    """All converted months of ``service``, columns matched by name without case.
+
+    A column has one type, wide enough for every month and no narrower than
+    its entry in ``types``. ``columns`` is as in :func:`scan_parquet_by_name`.
+    """
+    paths = [path for name, _, path in converted_months(spark, target) if name == service]
+    rows = scan_parquet_by_name(spark, paths, columns, types)
+    least = {name.lower(): DataType.fromDDL(kind) for name, kind in (types or {}).items()}
+    return rows.select(*[F.col(f"`{f.name}`").cast(common_type([f.dataType, least.get(f.name.lower(), f.dataType)])).alias(f.name)
+                         for f in rows.schema.fields])
+
+
+def load_raw_tables(spark: SparkSession, source: str, converted: str, tables: str,
+                    columns: dict[str, Sequence[str]] | None = None, types: dict[str, str] | None = None,
+                    ext: str = "csv.gz") -> dict[str, str]:
+    """Bring the raw table of each service up to date with the monthly CSV files in ``source``.
+
+    Each file is converted once, by its own header; then the table
+    ``{tables}/{service}_tripdata`` is created or replaced as a whole, with one
+    type for each column. Returns the path of each service's table.
+    """
+    convert_csv_to_parquet(spark, source, converted, ext)
+    paths = {}
+    for service in sorted({name for name, _, _ in converted_months(spark, converted)}):
+        paths[service] = f"{tables.rstrip('/')}/{service}_tripdata"
+        overwrite(read_converted(spark, converted, service, (columns or {}).get(service), types), paths[service])
+    return paths
+
+
 def _partition_dirs(spark: SparkSession, target: str) -> list[str]:
     fs, p = hadoop_path(spark, f"{target.rstrip('/')}/taxi_type=*/file_month=*")
     if not fs.exists(hadoop_path(spark, target)[1]):

@@ -3,7 +3,8 @@ on the smallest sample and on the sample with NULLs, repeats and repeated keys."
 
 import pytest
 
-from taxilake.plans import analytics, analytics_sql, checks, star, star_sql, warehouse, windowed, windowed_sql
+from taxilake.plans import (analytics, analytics_sql, checks, history, star, star_sql, usage, usage_sql, warehouse, windowed,
+                            windowed_sql)
 from taxilake.streaming import staging
 from tests.oracle import assert_same_rows, duck
 
@@ -66,12 +67,19 @@ JOBS = {
     "check_not_empty": (checks.check_not_empty, analytics_sql.CHECK_NOT_EMPTY_SQL),
     "check_row_rule": (checks.check_row_rule, analytics_sql.CHECK_ROW_RULE_SQL),
     "source_freshness": (checks.source_freshness, analytics_sql.SOURCE_FRESHNESS_SQL),
+    "trip_version_history": (history.trip_version_history, windowed_sql.TRIP_VERSION_HISTORY_SQL),
+    "previous_pickup_same_zone": (usage.previous_pickup_same_zone, usage_sql.PREVIOUS_PICKUP_SQL),
+    "trips_under_way": (usage.trips_under_way_job, usage_sql.TRIPS_UNDER_WAY_SQL),
+    "feed_outages": (usage.feed_outages_job, usage_sql.FEED_OUTAGES_SQL),
+    "revenue_cube": (usage.revenue_cube_job, usage_sql.REVENUE_CUBE_SQL),
+    "odd_fares": (usage.odd_fares_job, usage_sql.ODD_FARES_SQL),
     "stream_stage_trips": (staging.stream_stage_trips, windowed_sql.STREAM_STAGE_TRIPS_SQL),
     "stream_daily_report": (staging.stream_daily_report, windowed_sql.STREAM_DAILY_REPORT_SQL),
 }
 
 CORE_ON_ODD = ["clean_trip_checks", "grow_fact_table", "trip_quality_analysis", "daily_zone_demand", "refund_matching", "dedup_report", "clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
-               "backfill_trip_windows", "check_unique_combination", "check_relationship", "stream_stage_trips"]
+               "backfill_trip_windows", "check_unique_combination", "check_relationship", "stream_stage_trips", "trip_version_history", "previous_pickup_same_zone",
+               "trips_under_way", "feed_outages", "revenue_cube", "odd_fares"]
 
 
 @pytest.fixture(scope="module")
