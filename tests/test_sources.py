@@ -157,3 +157,17 @@ def test_empty_file_counts_as_landed(spark, scratch):
     expected = files.monthly_file_names(spark, ["green"], "2020-01", "2020-02", "csv")
     found = {r.file_name: r.landed for r in files.file_inventory(spark, scratch, expected).collect()}
     assert found == {"green_tripdata_2020-01.csv": True, "green_tripdata_2020-02.csv": False}
+
+
+def test_later_month_with_wider_types_converts(spark, scratch):
+    # Rows made up for the test: February needs decimals, March text, in another order and spelling.
+    texts = {"2020-01": "a,b\n1,2\n", "2020-02": "a,b\n3,2.5\n", "2020-03": "B,a,c\n7,x,4\n"}
+    for month, text in texts.items():
+        write_text(f"{scratch}/in/green_tripdata_{month}.csv.gz", text, compress=True)
+        counts = files.convert_csv_to_parquet(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(tuple(r) for r in counts.collect()) == [("green", month, 1) for month in sorted(texts)]
+    paths = files.load_raw_tables(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/raw", types={"c": "bigint", "d": "double"},
+                                  columns={"green": ["b", "a", "c", "d"]})
+    table = spark.read.parquet(paths["green"])
+    assert table.dtypes == [("b", "double"), ("a", "string"), ("c", "bigint"), ("d", "double")]
+    assert sorted(map(tuple, table.collect())) == [(2.0, "1", None, None), (2.5, "3", None, None), (7.0, "x", 4, None)]

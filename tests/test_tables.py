@@ -194,3 +194,15 @@ def test_empty_first_load_leaves_a_readable_table(spark, scratch):
     assert high_water_mark(spark, path, "ts", BY_MONTH) is None
     merge(batch, path, ["id"], BY_MONTH)
     assert [r[0] for r in content(spark, path)] == ["b"]
+
+
+def test_loads_open_only_the_partitions_they_touch(spark, scratch):
+    path, by_part = f"{scratch}/t", Partitioning("part", lambda: F.col("k") % 3)
+    rows = spark.range(9).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    append(rows, path, by_part)
+    # A file that cannot be read stands for the files of other partitions.
+    with open(f"{path}/part=2/part-broken.parquet", "w") as file:
+        file.write("not a data file")
+    merge(spark.createDataFrame([(0, "new", 1.5), (12, "new", None)], "k bigint, v string, gained double"), path, ["k"], by_part)
+    found = spark.read.parquet(f"{path}/part=0").collect()
+    assert sorted((r.k, r.v, r.gained) for r in found) == [(0, "new", 1.5), (3, "old", None), (6, "old", None), (12, "new", None)]
