@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,12 +20,14 @@ from taxilake.sources.tables import read
 LEAST_IMPORTANCE = 0.25
 
 #: Scripts, styles, text areas and titles run to their end tag or the end of the page. The other elements without text of
-#: the page go only up to an end tag of their own; without one, or self-closed, only the tag goes.
+#: the page go only up to an end tag of their own; without one, or self-closed, only the tag goes. A tag that never ends runs to
+#: the end of the page.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<unseen>noscript|template|iframe|select|svg(?![^>]*/>))(?=[\s/>])[^>]*>"""
     r"""[^<]*+(?:<(?!/?(?P=unseen)[\s/>])[^<]*+)*+</(?P=unseen)\s*>"""
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^>]*>"""
+    r"""|<[a-z!?/][^>]*+\Z""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption tr".split())
@@ -37,18 +40,10 @@ NOISE = frozenset("nav aside footer form menu dialog button".split())
 NOISE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                         "footer menu modal nav navbar navigation newsletter notice popup promo related share sidebar social "
                         "sponsored subscribe widget".split())
-#: Names of several words that mean noise; other names may hold any of the words above, as slugs of headings do.
-NOISE_COMPOUNDS = frozenset(
-    "ad-banner ad-block ad-box ad-container ad-slot ad-unit ad-wrapper banner-ad google-ad google-ads top-ad side-ad sidebar-ad "
-    "breadcrumb-nav breadcrumb-trail comment-form comment-list comment-respond comment-section comments-area comments-list "
-    "comments-section comments-wrapper post-comments user-comments disqus-thread cookie-banner cookie-bar cookie-consent cookie-notice "
-    "cookie-popup consent-banner consent-popup gdpr-consent footer-links footer-menu footer-nav footer-widget footer-widgets page-footer "
-    "site-footer main-menu mobile-menu side-menu top-menu menu-main menu-toggle main-nav nav-bar nav-links nav-menu post-navigation "
-    "primary-nav side-nav site-nav site-navigation main-navigation top-nav newsletter-box newsletter-form newsletter-popup newsletter-signup "
-    "promo-banner promo-box related-articles related-content related-links related-posts related-stories share-bar share-buttons "
-    "share-icons share-links social-bar social-buttons social-icons social-links social-share social-sharing left-sidebar right-sidebar "
-    "page-sidebar primary-sidebar secondary-sidebar side-bar sidebar-left sidebar-right sidebar-primary sidebar-secondary sidebar-widget "
-    "site-sidebar sponsored-content sponsored-links sponsored-posts subscribe-box subscribe-form widget-area".split())
+#: Words that say where a part stands or how it is built. A name made of these and of noise words means noise.
+LAYOUT = frozenset("area articles bar block body bottom box buttons container content float footer form gdpr google header icons inner item "
+                   "left links list main mobile outer page post posts primary respond right row secondary section sharing side signup site "
+                   "slot stories text thread toggle top trail unit user widgets wrap wrapper".split())
 #: Elements that hold the article or its headings, which their names do not make noise.
 UNNAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: The variant or number at the end of a name, as in menu--open or comment-17.
@@ -61,23 +56,28 @@ def digest(text: str) -> int:
 
 
 def means_noise(names: str) -> bool:
-    """Whether one of the names, each taken whole, stands for noise."""
-    plain = {VARIANT.sub("", name.replace("__", "-").replace("_", "-")) for name in names.split()}
-    return not (NOISE_NAMES.isdisjoint(plain) and NOISE_COMPOUNDS.isdisjoint(plain))
+    """Whether one of the names stands for noise, as sidebar-inner does and market-share does not."""
+    for name in names.split():
+        words = set(VARIANT.sub("", name.replace("__", "-").replace("_", "-")).split("-"))
+        if words & NOISE_NAMES and words <= NOISE_NAMES | LAYOUT:
+            return True
+    return False
 
 
 class Page:
     """The text blocks of a page, each with its branch of the style tree.
 
-    ``blocks`` holds text, branch (the chain of styles from the top), whether
-    markup marks it as noise, and whether it stands in the article: 0 outside, 1
-    directly in it, 2 in a container of its own there. ``shapes`` holds, by branch
-    of each container that the style tree judges, the styles of its children.
+    ``blocks`` holds text, branch (a hash of the chain of styles from the top),
+    whether markup marks it as noise, and whether it stands in an article: 0
+    outside, 1 directly in it, 2 in a container of its own there. ``shapes`` holds,
+    by branch of each container that the style tree judges, the styles of its children.
     """
 
     def __init__(self, html: str):
         self.blocks, self.shapes, self.text = [], {}, []
-        self.stack = [("", "", False, 0)]
+        self.stack, self.open = [("", 0, False, 0)], Counter()
+        #: Where main titles stand (in an article or not), and whether the page names its main part.
+        self.titles, self.named = set(), False
         at = 0
         for match in MARKUP.finditer(html):
             if match.start() > at:
@@ -98,42 +98,58 @@ class Page:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            _, branch, noise, main = self.stack[-1]
+            tag, branch, noise, main = self.stack[-1]
             self.blocks.append((text, branch, noise, main))
+            if tag == "h1" and not noise:
+                self.titles.add(main > 0)
 
     def _open(self, tag: str, rest: str) -> None:
         # A text block ends where the next block starts; list items and cells nest through their lists.
         while self.stack[-1][0] in TEXT_BLOCKS and (tag in TEXT_BLOCKS or self.stack[-1][0] != "li"):
-            self.stack.pop()
+            self.open[self.stack.pop()[0]] -= 1
         names = " ".join(filter(None, (x for m in NAMES.findall(rest) for x in m))).lower()
         _, parent, noise, main = self.stack[-1]
         style = f"{tag}.{names}" if names else tag
-        branch = f"{parent}>{style}"
         if parent and not noise and main != 1:
             self.shapes.setdefault(parent, []).append(style)
         # No menu or sidebar can hold the main element, so a name around it describes the layout.
         noise = (noise and tag != "main") or tag in NOISE or (tag == "header" and not main) or (tag not in UNNAMED and means_noise(names))
         main = 1 if tag in MAIN and not main else 2 if main and tag in CONTAINERS else main
-        self.stack.append((tag, branch, noise, main))
+        self.named |= tag == "main"
+        self.open[tag] += 1
+        self.stack.append((tag, digest(f"{parent}>{style}"), noise, main))
 
     def _close(self, tag: str) -> None:
+        if not self.open[tag]:
+            return
         for depth in range(len(self.stack) - 1, 0, -1):
             if self.stack[depth][0] == tag:
+                self.open.subtract(tag for tag, *_ in self.stack[depth:])
                 del self.stack[depth:]
                 return
             if tag in TEXT_BLOCKS and self.stack[depth][0] in CONTAINERS:
                 return
 
+    def content(self) -> str:
+        """What tells the page from others: the text of its articles, or all text if it has none."""
+        said = [(text, main) for text, _, noise, main in self.blocks if not noise]
+        return "\n".join([text for text, main in said if main] or [text for text, _ in said])
+
     def main_text(self, unimportant: frozenset[int]) -> str:
-        """The blocks that are neither noise nor in an unimportant branch; only those of the article if there is one."""
-        article = any(main and not noise for _, _, noise, main in self.blocks)
-        kept = []
+        """The blocks of the story that are neither noise nor in an unimportant branch.
+
+        The story stands either in the page's articles or outside them, where articles
+        are cards that lead elsewhere: the side with more such text has it, or if both
+        have as much, the one with the main title. A ``main`` element settles it.
+        """
+        sides = {False: [], True: []}
         for text, branch, noise, main in self.blocks:
-            if noise or article and not main:
-                continue
-            if main == 1 or digest(branch) not in unimportant:
-                kept.append(text)
-        return "\n".join(kept)
+            if not noise and (main == 1 or branch not in unimportant):
+                sides[main > 0].append(text)
+
+        def weight(side: bool) -> tuple[bool, int, bool]:
+            return side and self.named and bool(sides[True]), sum(map(len, sides[side])), side in self.titles
+        return "\n".join(sides[weight(True) >= weight(False)])
 
 
 def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +161,9 @@ def _observed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts, rows = [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             page = Page(html or "")
-            content = digest(page.main_text(frozenset()))
-            seen = {(digest(branch), digest("|".join(styles)), content) for branch, styles in page.shapes.items()}
-            seen.update((digest(branch), digest("=" + text), content)
+            content = digest(page.content())
+            seen = {(branch, digest("|".join(styles)), content) for branch, styles in page.shapes.items()}
+            seen.update((branch, digest("=" + text), content)
                         for text, branch, noise, main in page.blocks if not noise and main != 1)
             hosts.extend([host] * (len(seen) + 1))
             rows.extend([(None, None, content), *seen])
@@ -184,22 +200,26 @@ def main_text(pages: DataFrame) -> DataFrame:
     comments, what elements or whole class names and ids mark as menu, header, footer, sidebar, notice, advert,
     form or reader comments, and branches that the host's style tree finds
     unimportant. Text that stands directly in an article is never left out for
-    being repeated, and a page with an article gives nothing else. Null or empty
+    being repeated. Of articles and the text outside them, the side with more
+    text is the story, and the other one goes. Null or empty
     html gives an empty text. Pages without a host share one tree. A column that
     is called ``main_text`` already is replaced.
     """
     names = [c for c in pages.columns if c.lower() != "main_text"]
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     noise = unimportant_branches(pages.select(host.alias("host"), "html"))
-    rows = pages.select(F.struct(*names).alias("row"), host.alias("host")).join(noise, "host", "left").select("row", "unimportant")
+    rows = pages.select(F.struct(*names).alias("row"), host.alias("host")).join(noise, "host", "left").select("row", "host", "unimportant")
     at = [n.lower() for n in names].index("html")
     schema = T.StructType([*pages.select(names).schema.fields, T.StructField("main_text", T.StringType())])
 
     def extract(batches):
         for batch in batches:
             columns = batch.column(0).flatten()
-            texts = [Page(html or "").main_text(frozenset(low or ()))
-                     for html, low in zip(columns[at].to_pylist(), batch.column(1).to_pylist())]
+            hosts, low, texts = batch.column(1).to_pylist(), {}, []
+            for row, html in enumerate(columns[at].to_pylist()):
+                if hosts[row] not in low:
+                    low[hosts[row]] = frozenset(batch.column(2)[row].as_py() or ())
+                texts.append(Page(html or "").main_text(low[hosts[row]]))
             yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], names=[*names, "main_text"])
     return rows.mapInArrow(extract, schema)
 

@@ -1,5 +1,7 @@
 """Page texts and near vectors on small inputs made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -24,7 +26,30 @@ def test_names_that_only_hold_a_noise_word_keep_their_text(body):
     assert html.Page(body).main_text(frozenset()) == "Text"
 
 
-@pytest.mark.parametrize("names", ["ad", "box sidebar", "right-sidebar", "Cookie_Banner", "menu--open", "comment-17", "site-footer"])
+def test_story_beside_article_cards_stays():
+    cards = "<section><article><h3>Teaser</h3></article><article><h3>Other</h3></article></section>"
+    story = "<div class='content'><h1>Story</h1><p>It goes on for a while.</p></div>"
+    assert html.Page(story + cards).main_text(frozenset()) == "Story\nIt goes on for a while."
+    assert html.Page("<div class=content><h1>Tale</h1><p>.</div><article><h3>Tease</h3></article>").main_text(frozenset()) == "Tale\n."
+    assert html.Page("<div>Much longer text about the site</div><main><p>Short</main>").main_text(frozenset()) == "Short"
+
+
+def test_repeated_text_does_not_outweigh_the_article(spark):
+    top = "<div class=about>" + "What this site is about. " * 20 + "</div>"
+    rows = [(k, f"https://h.example/{k}", f"{top}<article><p>Text {k}</article>") for k in range(40)]
+    found = html.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in found} == {k: f"Text {k}" for k in range(40)}
+    assert html.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("text", ["<a " * 300_000, "<a \"" * 250_000, "<div>" * 10_000 + "</section>" * 10_000 + "<p>x", "<p>x" * 50_000])
+def test_broken_pages_take_time_in_proportion(text):
+    start = time.perf_counter()
+    html.Page(text)
+    assert time.perf_counter() - start < 5
+
+
+@pytest.mark.parametrize("names", ["comments-container", "sidebar-inner", "advertisement-top", "cookie-notice-container", "ad", "box sidebar", "right-sidebar", "Cookie_Banner", "menu--open", "comment-17", "site-footer"])
 def test_named_noise_goes(names):
     assert html.Page(f"<p>Text</p><div class='{names}'><p>noise</div>").main_text(frozenset()) == "Text"
 
