@@ -346,6 +346,7 @@ def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning
             return
         if not table_exists(spark, path):
             _first_load(spark, batch_staging, staged, path, partitioning)
+            _ensure_readable(staged.limit(0), path, partitioning)
             return
         batch_keys = (staged if gone is None else gone).select(*keys).where(
             F.greatest(*[F.col(k).isNotNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNotNull()

@@ -12,11 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilake.functions import hours_between, month_start
+from taxilake.functions import hours_between, month_start, to_money
 from taxilake.functions.dates import epoch_seconds
 from taxilake.operators.tables import overwrite, read_table
-from taxilake.plans import star
+from taxilake.plans import star, windowed
+from taxilake.plans.analytics import daily_zone_demand_job
 from taxilake.session import work_dir
+from taxilake.sources.tables import read
 
 WARN_HOURS, ERROR_HOURS = 24, 48
 #: With this size, a quantile of a merged sketch is off by about 0.15% in rank.
@@ -144,6 +146,48 @@ def odd_fares(facts: DataFrame, spreads: float = 3.0) -> DataFrame:
         "trip_id", "service_type", "pickup_datetime", "trip_distance", "trip_duration_minutes", "fare_amount", "expected_fare", "deviation")
 
 
+def reconcile_models(star_trips: DataFrame, windowed_trips: DataFrame) -> DataFrame:
+    """Trips and revenue that the star and the windowed model have in common, per service and pickup month.
+
+    Trips correspond if times, zones, fare and service are equal. Both models are
+    stacked and looked at by these once, so no trip is paired with another.
+    """
+    key = ["pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "fare_amount", "service_type"]
+
+    def side(trips, service, in_star):
+        return trips.select(*key[:2], *[F.col(c).cast("bigint").alias(c) for c in key[2:4]], to_money("fare_amount").alias("fare_amount"),
+                            F.initcap(service).alias("service_type"), to_money("total_amount").alias("total"), "vendor_id",
+                            F.lit(in_star).alias("in_star"))
+    both = side(star_trips, "service_type", True).unionByName(side(windowed_trips, "taxi_type", False))
+    alike, in_star, total = Window.partitionBy(*key), F.col("in_star"), F.col("total")
+    matched = F.max(in_star).over(alike) & ~F.min(in_star).over(alike)
+    status = (F.when(F.col("matched"), "both").when(in_star, "star_only").when(F.col("vendor_id").isNull(), "no_vendor")
+              .otherwise("windowed_only"))
+    return both.withColumn("matched", matched).groupBy(
+        "service_type", month_start("pickup_datetime").alias("pickup_month"), status.alias("status")).agg(
+        F.count_if(in_star).alias("star_trips"), F.count_if(~in_star).alias("windowed_trips"),
+        F.sum(F.when(in_star, total)).alias("star_revenue"), F.sum(F.when(~in_star, total)).alias("windowed_revenue"))
+
+
+def forecast_demand(history: DataFrame, first: str, days: int, level_days: int = 28, week_days: int = 84) -> DataFrame:
+    """Expected pickups per zone for ``days`` days from ``first`` on, from daily demand before it.
+
+    A zone's level is its mean over the last ``level_days``. All zones together tell
+    how busy each day of the week is, over the last ``week_days``.
+    """
+    start = F.lit(first).cast("date")
+    before = history.where(F.col("pickup_date") < start)
+    levels = before.where(F.col("pickup_date") >= F.date_sub(start, level_days)).groupBy("location_id", "zone").agg(
+        F.avg("total_trips").alias("level"))
+    weekday = F.weekday("pickup_date").alias("weekday")
+    week = before.where(F.col("pickup_date") >= F.date_sub(start, week_days)).groupBy(weekday).agg(F.avg("total_trips").alias("mean"))
+    # Seven rows.
+    week = week.select("weekday", F.coalesce(F.try_divide("mean", F.avg("mean").over(Window.partitionBy())), F.lit(1.0)).alias("share"))
+    ahead = levels.withColumn("pickup_date", F.explode(F.sequence(start, F.date_add(start, days - 1)))).withColumn("weekday", weekday)
+    return ahead.join(week, "weekday", "left").select(
+        "location_id", "zone", "pickup_date", (F.col("level") * F.coalesce("share", F.lit(1.0))).alias("forecast_trips"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder: each takes (spark, root).
 
@@ -178,3 +222,16 @@ def fare_quantiles_by_range(spark: SparkSession, root: str) -> DataFrame:
 def odd_fares_job(spark: SparkSession, root: str) -> DataFrame:
     """Trips of `root` whose fare does not fit their distance and duration."""
     return odd_fares(star.trip_fact_table(spark, root))
+
+
+def reconcile_trip_models(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue of `root` that the star and the windowed model share, and those that only one has."""
+    raw = {"yellow": read(spark, root, "yellow_tripdata"), "green": read(spark, root, "green_tripdata")}
+    landed = [windowed.align_to_landing(rows, service, windowed.LOAD_TIME) for service, rows in raw.items()]
+    staged = windowed.stage_rows(landed[0].unionByName(landed[1]), read(spark, root, "payment_lookup"))
+    return reconcile_models(star.clean_service_trips(spark, root), staged)
+
+
+def forecast_zone_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Expected pickups per zone and day of June 2021, from the demand of `root` before it."""
+    return forecast_demand(daily_zone_demand_job(spark, root), "2021-06-01", 30)

@@ -1,6 +1,7 @@
 """Independent DuckDB statements of what the usage jobs return."""
 
-from taxilake.plans.star_sql import TRIP_FACTS_SQL, UNION_SERVICES_SQL
+from taxilake.plans.star_sql import CLEAN_TRIPS_SQL, TRIP_FACTS_SQL, UNION_SERVICES_SQL
+from taxilake.plans.windowed_sql import staged_sql
 
 PREVIOUS_PICKUP_SQL = f"""
 with f as ({TRIP_FACTS_SQL}),
@@ -54,3 +55,29 @@ d as (select *, y - expected_fare as deviation, sqrt(avg((y - expected_fare) **
 select trip_id, service_type, pickup_datetime, trip_distance, trip_duration_minutes, fare_amount, expected_fare, deviation
 from d where abs(deviation) > 3 * spread
 """
+
+_LANDED = """(
+  select *, null::timestamp as lpep_pickup_datetime, null::timestamp as lpep_dropoff_datetime, 'yellow' as taxi_type,
+         timestamp '2021-07-01' as extracted_at from yellow_tripdata
+  union all by name
+  select *, 'green' as taxi_type, timestamp '2021-07-01' as extracted_at from green_tripdata)"""
+
+RECONCILE_TRIP_MODELS_SQL = f"""
+with s as (select pickup_datetime as a, dropoff_datetime as b, pickup_location_id as p, dropoff_location_id as d,
+                  fare_amount as f, service_type as t, total_amount as total from ({CLEAN_TRIPS_SQL})),
+w as (select pickup_datetime as a, dropoff_datetime as b, pickup_location_id as p, dropoff_location_id as d,
+             cast(fare_amount as decimal(18,3)) as f, case taxi_type when 'green' then 'Green' else 'Yellow' end as t,
+             cast(total_amount as decimal(18,3)) as total, vendor_id
+      from ({staged_sql(_LANDED, None, None)})),
+u as (
+  select t, a, case when exists (select 1 from w where (w.a, w.b, w.p, w.d, w.t) = (s.a, s.b, s.p, s.d, s.t)
+                                 and w.f is not distinct from s.f) then 'both' else 'star_only' end as status,
+         1 as n, 0 as m, total as x, null as y from s
+  union all
+  select t, a, case when exists (select 1 from s where (w.a, w.b, w.p, w.d, w.t) = (s.a, s.b, s.p, s.d, s.t)
+                                 and w.f is not distinct from s.f) then 'both'
+                    when vendor_id is null then 'no_vendor' else 'windowed_only' end, 0, 1, null, total from w)
+select t as service_type, cast(date_trunc('month', a) as date) as pickup_month, status,
+       cast(sum(n) as bigint) as star_trips, cast(sum(m) as bigint) as windowed_trips, sum(x) as star_revenue, sum(y) as windowed_revenue
+from u group by 1, 2, 3
+"""

@@ -193,3 +193,18 @@ select trip_id, row_number() over (partition by trip_id order by extracted_at) a
        lead(extracted_at) over (partition by trip_id order by extracted_at) as valid_to, {", ".join(_STAGED_ORDER[1:])}
 from c
 """
+
+LATE_PICKUPS_SQL = """
+with r as (
+  select coalesce(tpep_pickup_datetime, lpep_pickup_datetime) as a, coalesce(tpep_dropoff_datetime, lpep_dropoff_datetime) as b,
+         "PULocationID" as pickup_location_id, "DOLocationID" as z, fare_amount, taxi_type, extracted_at
+  from trip_extracts
+),
+t as (select a, b, pickup_location_id, z, fare_amount, taxi_type, min(extracted_at) as landed_at,
+             cast(date_trunc('month', a) as date) as pickup_month
+      from r where a is not null and b is not null and pickup_location_id is not null and z is not null group by all)
+select taxi_type, pickup_month, pickup_location_id,
+       count(*) filter (landed_at < pickup_month + interval 1 month + interval 7 day) as on_time_trips,
+       count(*) filter (landed_at >= pickup_month + interval 1 month + interval 7 day) as late_trips
+from t group by 1, 2, 3
+"""

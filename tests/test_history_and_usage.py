@@ -1,9 +1,12 @@
 """Histories built in batches, and jobs whose results are estimates."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from taxilake.operators.tables import read_table
 from taxilake.plans import history, star, usage
+from taxilake.plans.analytics import daily_zone_demand_job
 from taxilake.plans.windowed import STAGED_BY_MONTH, STAGED_COLUMNS, stage_rows
 from taxilake.sources.tables import read
 from tests.oracle import rows_of_spark
@@ -37,3 +40,16 @@ def test_fare_quantiles_are_close_in_rank(spark, sf001):
         assert row.trips == len(fares)
         for share, value in [(0.5, row.fare_p50), (0.9, row.fare_p90), (0.99, row.fare_p99)]:
             assert (fares < value).mean() <= share + 0.005 and (fares <= value).mean() >= share - 0.005
+
+
+def test_forecast_is_no_worse_than_recent_means(spark, sf001):
+    demand = daily_zone_demand_job(spark, sf001).select("location_id", "pickup_date", "total_trips").toPandas()
+    found = usage.forecast_zone_demand(spark, sf001).toPandas()
+    assert len(found) == 265 * 30 and found.forecast_trips.ge(0).all()
+    june, may = dt.date(2021, 6, 1), demand[(demand.pickup_date >= dt.date(2021, 5, 4)) & (demand.pickup_date < dt.date(2021, 6, 1))]
+    real = demand[demand.pickup_date >= june].merge(found, on=["location_id", "pickup_date"])
+    plain = real.location_id.map(may.groupby("location_id").total_trips.mean())
+
+    def error(forecast):
+        return ((real.total_trips - forecast) ** 2).mean() ** 0.5
+    assert len(real) == len(found) and error(real.forecast_trips) <= 1.05 * error(plain)

@@ -5,7 +5,7 @@ import pytest
 
 from taxilake.plans import (analytics, analytics_sql, checks, history, star, star_sql, usage, usage_sql, warehouse, windowed,
                             windowed_sql)
-from taxilake.streaming import staging
+from taxilake.streaming import late, staging
 from tests.oracle import assert_same_rows, duck
 
 JOBS = {
@@ -73,13 +73,15 @@ JOBS = {
     "feed_outages": (usage.feed_outages_job, usage_sql.FEED_OUTAGES_SQL),
     "revenue_cube": (usage.revenue_cube_job, usage_sql.REVENUE_CUBE_SQL),
     "odd_fares": (usage.odd_fares_job, usage_sql.ODD_FARES_SQL),
+    "reconcile_trip_models": (usage.reconcile_trip_models, usage_sql.RECONCILE_TRIP_MODELS_SQL),
+    "late_pickups_stream": (late.late_pickups_stream, windowed_sql.LATE_PICKUPS_SQL),
     "stream_stage_trips": (staging.stream_stage_trips, windowed_sql.STREAM_STAGE_TRIPS_SQL),
     "stream_daily_report": (staging.stream_daily_report, windowed_sql.STREAM_DAILY_REPORT_SQL),
 }
 
 CORE_ON_ODD = ["clean_trip_checks", "grow_fact_table", "trip_quality_analysis", "daily_zone_demand", "refund_matching", "dedup_report", "clean_trips", "trip_facts", "monthly_zone_revenue", "stage_trip_window", "windowed_trip_run",
                "backfill_trip_windows", "check_unique_combination", "check_relationship", "stream_stage_trips", "trip_version_history", "previous_pickup_same_zone",
-               "trips_under_way", "feed_outages", "revenue_cube", "odd_fares"]
+               "trips_under_way", "feed_outages", "revenue_cube", "odd_fares", "reconcile_trip_models", "late_pickups_stream"]
 
 
 @pytest.fixture(scope="module")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from taxilake.plans import windowed
 from taxilake.sources.tables import read
-from taxilake.streaming import staging
+from taxilake.streaming import late, staging
 
 
 def land_in_batches(spark, root, folder, groups):
@@ -72,3 +72,20 @@ def test_stream_quarantines_rows_without_trip_id(spark, sf0001, scratch):
     def keys(df):
         return {tuple(r) for r in df.select(*windowed.DEDUP_KEY).distinct().collect()}
     assert keys(quarantined) == keys(staged.where(F.col("trip_id").isNull()))
+
+
+def test_late_trips_are_listed_once_over_restarts(spark, sf0001, scratch):
+    os.makedirs(f"{scratch}/in")
+    landed = land_in_batches(spark, sf0001, scratch, 3)
+    last = sorted(os.listdir(f"{scratch}/in"))[-1]
+    os.rename(f"{scratch}/in/{last}", f"{scratch}/{last}")
+    for _ in range(2):
+        query, paths = late.start_landing_stream(spark, f"{scratch}/in", f"{scratch}/out", max_files_per_trigger=1)
+        query.awaitTermination()
+        if not os.path.exists(f"{scratch}/in/{last}"):
+            os.rename(f"{scratch}/{last}", f"{scratch}/in/{last}")
+    first = late.landings(landed).groupBy(*late.TRIP, "pickup_month").agg(F.min("landed_at").alias("landed_at"))
+    want = sorted(map(str, first.where(late.is_late()).select(*late.TRIP, "landed_at").collect()))
+    stored = spark.read.parquet(paths["late_trips"]).select(*late.TRIP, "landed_at")
+    assert want and sorted(map(str, stored.collect())) == want
+    assert late.landing_report(spark, paths).agg(F.sum("on_time_trips") + F.sum("late_trips")).first()[0] == first.count()
