@@ -1,15 +1,16 @@
 """Frequent phrases whose words keep company more often than chance has it.
 
-Words and pairs of words are counted by their fingerprints first. Phrases whose
-pairs are all frequent are then counted with the place of one occurrence, and
-only the frequent ones are read from the text. Each phrase has a second
-fingerprint: where it differs among occurrences, different phrases share the
-first one, and these are counted again by their text.
+Words and pairs of words are counted by their fingerprints, then longer phrases
+whose pairs are all frequent. Each count comes with a document that holds an
+occurrence, and only the frequent phrases are read from these. A second
+fingerprint is summed over all occurrences: where the sum does not fit the text
+that was read, different phrases share the first one, and these are counted again
+by their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class Grams:
     """The words of a run of texts, and the fingerprints of the phrases that start at each."""
 
     def __init__(self, data: np.ndarray, ends: np.ndarray, seeds: np.ndarray):
-        self.data, self.ends = data, ends
+        self.data = data
         self.starts, self.stops, hashes = words(data, ends, WORD)
         self.text = np.searchsorted(ends, self.starts, "right") - 1
         piece = np.cumsum(BREAKS[data])[self.starts] + self.text
@@ -56,24 +57,20 @@ class Grams:
         return mix(span_hashes(self.prefixes, at, at + size) + self.seeds[at] + np.uint64(size))
 
     def likely(self, short: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Sizes, starts and fingerprints of words and pairs that the filter ``short`` admits and of longer phrases made of such pairs."""
+        """Sizes, starts and fingerprints of phrases of three words or more whose pairs the filter ``short`` admits."""
         fits = np.zeros(len(self.room), bool)
-        for size in range(1, longest + 1):
-            if size < 3:
-                at, prints = self.of_size(size)
-                known = admits(short, prints)
-                at, prints = at[known], prints[known]
-                fits[:] = False
-                fits[at] = True
-            else:
-                at = at[(self.room[at] >= size)]
-                at = at[fits[at + size - 2]]
-                prints = self._prints(at, size)
-            yield size, at, prints
+        pairs, prints = self.of_size(2)
+        fits[pairs] = admits(short, prints)
+        at = np.flatnonzero(fits)
+        for size in range(3, longest + 1):
+            at = at[self.room[at] >= size]
+            at = at[fits[at + size - 2]]
+            yield size, at, self._prints(at, size)
 
-    def second_prints(self) -> np.ndarray:
-        """Prefixes of the second fingerprint over the words."""
-        return prefix_hashes(mix(span_hashes(prefix_hashes(OTHER[self.data]), self.starts, self.stops)))
+    def checks(self) -> Callable[[np.ndarray, int], np.ndarray]:
+        """The second fingerprint, of 20 bits, of the phrases of some size that start at given words."""
+        seconds = prefix_hashes(span_hashes(prefix_hashes(OTHER[self.data]), self.starts, self.stops))
+        return lambda at, size: (span_hashes(seconds, at, at + size) >> np.uint64(44)).astype(np.int64)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, Grams]]:
@@ -83,97 +80,83 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, i
             yield batch, first, Grams(data, ends, seeds[first:first + len(ends) - 1])
 
 
-def short_counts(texts: DataFrame, least: int) -> DataFrame:
-    """Fingerprints of words and pairs that occur ``least`` times or more: columns print, n.
-
-    The seed of a language counts as a fingerprint of each of its words.
-    """
-    def add_up(held):
-        prints, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(counts)], names=["print", "n"])
-
-    def run(batches):
-        held = []
-        for _, _, grams in _runs(batches):
-            held += [grams.seeds, grams.of_size(1)[1], grams.of_size(2)[1]]
-            if sum(map(len, held)) > 2 * HELD:
-                yield add_up(held)
-                held = []
-        if held:
-            yield add_up(held)
-    found = texts.select("seed", "text").mapInArrow(run, "print long, n long")
-    return found.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
-def placed_counts(texts: DataFrame, short: np.ndarray, longest: int, least: int) -> DataFrame:
-    """Frequent fingerprints with the place of one occurrence: columns print, n, low, high, content, place.
+def print_counts(texts: DataFrame, least: int, longest: int = 2, short: np.ndarray | None = None) -> DataFrame:
+    """Fingerprints that occur ``least`` times or more: columns print, n, checks, spot.
 
-    low and high are the least and greatest second fingerprint. ``content`` names
-    the text, and ``place`` holds the first byte there and the length in bytes.
+    Those of words and pairs, or with the filter ``short`` those of longer phrases
+    made of pairs in it. ``checks`` is the sum of the second fingerprints, and
+    ``spot`` the greatest among the documents. The seed of a language counts as a
+    fingerprint of each of its words.
     """
     shared = texts.sparkSession.sparkContext.broadcast(short)
-    names = ["print", "n", "low", "high", "content", "place"]
 
     def add_up(held):
-        prints, seconds, contents, places = (np.concatenate(column) for column in zip(*held))
+        prints, checks, spots = (np.concatenate(column) for column in zip(*held))
         order = np.argsort(prints)
-        prints, seconds = prints[order], seconds[order].view(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])) if len(prints) else order
-        lows, highs = (f.reduceat(seconds, first) if len(first) else seconds for f in (np.minimum, np.maximum))
-        columns = [prints[first].view(np.int64), np.diff(np.append(first, len(prints))), lows, highs,
-                   contents[order[first]], places[order[first]]]
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names=names)
+        prints = prints[order]
+        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]])[:len(prints)])
+        sums, most = (f.reduceat(values[order], first) if len(first) else values for f, values in ((np.add, checks), (np.maximum, spots)))
+        columns = [prints[first].view(np.int64), np.diff(np.append(first, len(prints))), sums, most]
+        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["print", "n", "checks", "spot"])
 
     def run(batches):
         held = []
         for batch, start, grams in _runs(batches):
-            contents, seconds = batch["content"].to_numpy()[start:], grams.second_prints()
-            for size, at, prints in grams.likely(shared.value, longest):
-                begins, text = grams.starts[at], grams.text[at]
-                held.append((prints, mix(span_hashes(seconds, at, at + size)), contents[text],
-                             begins - grams.ends[text] << 32 | grams.stops[at + size - 1] - begins))
+            check, spots = grams.checks(), batch["spot"].to_numpy()[start:][grams.text]
+            if shared.value is None:
+                held.append((grams.seeds, np.zeros(len(spots), np.int64), spots))
+                found = [(size, *grams.of_size(size)) for size in (1, 2)]
+            else:
+                found = grams.likely(shared.value, longest)
+            held += [(prints, check(at, size), spots[at]) for size, at, prints in found]
             if sum(len(part[0]) for part in held) > HELD:
                 yield add_up(held)
                 held = []
         if held:
             yield add_up(held)
-    found = texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
-    return found.groupBy("print").agg(
-        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("content").alias("content"),
-        F.max_by("place", "content").alias("place")).where(F.col("n") >= least)
-
-
-def _spelled(phrase: Column) -> Column:
-    """A phrase as its text has it, with A-Z in lower case and one space between words."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.regexp_replace(F.translate(phrase, upper, upper.lower()), "[ \t]+", " ")
+    found = texts.select("seed", "spot", "text").mapInArrow(run, "print long, n long, checks long, spot long")
+    return found.groupBy("print").agg(*[F.sum(c).alias(c) for c in ("n", "checks")], F.max("spot").alias("spot")).where(F.col("n") >= least)
 
 
-def read_phrases(texts: DataFrame, placed: DataFrame) -> DataFrame:
-    """Read each placed phrase from its text: columns lang, phrase, n."""
-    places = placed.groupBy("content").agg(F.collect_list(F.struct("n", "place")).alias("places"))
-    found = texts.join(places.select("content"), "content", "left_semi").groupBy("content").agg(
-        F.first("lang").alias("lang"), F.first("text").alias("text"))
-    spans = found.join(places, "content").select("lang", F.col("text").cast("binary").alias("bytes"), F.explode("places").alias("at"))
-    start, length = F.shiftright("at.place", 32).cast("int") + 1, F.col("at.place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-    return spans.select("lang", _spelled(F.substring("bytes", start, length).cast("string")).alias("phrase"), "at.n")
-
-
-def recounted(texts: DataFrame, prints: np.ndarray, longest: int) -> DataFrame:
-    """Occurrences of each phrase whose fingerprint the filter ``prints`` admits, by its text: columns lang, phrase, n."""
+def _occurrences(texts: DataFrame, prints: np.ndarray, longest: int, each: bool) -> DataFrame:
+    """Phrases whose fingerprint the filter ``prints`` admits: columns print, check, lang, phrase; ``each`` occurrence or one a text run."""
     shared = texts.sparkSession.sparkContext.broadcast(prints)
 
     def run(batches):
         for batch, start, grams in _runs(batches):
-            raw = grams.data.tobytes()
+            raw, check = grams.data.tobytes(), grams.checks()
             for size in range(1, longest + 1):
                 at, found = grams.of_size(size)
-                at = at[admits(shared.value, found)]
+                known = admits(shared.value, found)
+                at, found = at[known], found[known]
+                if not each:
+                    found, first = np.unique(found, return_index=True)
+                    at = at[first]
                 spans = zip(grams.starts[at].tolist(), grams.stops[at + size - 1].tolist())
-                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(start + grams.text[at])), pa.array(
-                    [raw[a:b].decode() for a, b in spans], pa.string())], names=["lang", "phrase"])
-    found = texts.mapInArrow(run, "lang string, phrase string")
-    return found.groupBy("lang", _spelled(F.col("phrase")).alias("phrase")).agg(F.count("*").alias("n"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(found.view(np.int64)), pa.array(check(at, size)), batch["lang"].take(pa.array(start + grams.text[at])),
+                    pa.array([raw[a:b].decode() for a, b in spans], pa.string())], names=["print", "check", "lang", "phrase"])
+    found = texts.select("seed", "lang", "text").mapInArrow(run, "print long, check long, lang string, phrase string")
+    return found.withColumn("phrase", _spelled(F.col("phrase")))
+
+
+def _spelled(phrase: Column) -> Column:
+    """A phrase as its text has it, with A-Z in lower case and one space between words."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.regexp_replace(F.translate(phrase, upper, upper.lower()), "[ \t]+", " ")
+
+
+def read_phrases(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Read frequent phrases from the documents at their spots: columns print, n, lang, phrase, alone.
+
+    ``alone`` tells whether all occurrences have the second fingerprint of this text.
+    """
+    # Copies of a document are read once.
+    pointed = texts.join(frequent.select("spot").distinct(), "spot", "left_semi").dropDuplicates(["content"])
+    said = _occurrences(pointed, hash_filter(frequent, "print"), longest, each=False).groupBy("print").agg(
+        F.min(F.struct("lang", "phrase", "check")).alias("one"))
+    return frequent.join(said, "print").select(
+        "print", "n", "one.lang", "one.phrase", (F.col("checks") == F.col("n") * F.col("one.check")).alias("alone"))
 
 
 def scored(counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -220,14 +203,18 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     """
     work = Workspace(docs.sparkSession, "phrases")
     lang = F.coalesce("lang", F.lit("und"))
-    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), F.xxhash64(lang, "text").alias("content"), "text")
-    short = work.save(short_counts(texts, least), "short")
-    placed = work.save(placed_counts(texts, hash_filter(short, "print"), longest, least), "placed")
-    counts = read_phrases(texts, placed.where("low = high"))
-    shared = placed.where("low <> high")
+    content = F.xxhash64(lang, "text")
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("seed"), content.alias("content"),
+                        F.shiftrightunsigned(content, 33).alias("spot"), "text")
+    short = work.save(print_counts(texts, least), "short")
+    long = work.save(print_counts(texts, least, longest, hash_filter(short, "print")), "long")
+    found = work.save(read_phrases(texts, short.union(long), longest), "found")
+    counts = found.where("alone").select("lang", "phrase", "n")
+    shared = found.where("not alone")
     if not shared.isEmpty():
         # The filter may admit other phrases too; those have been counted already, to the same number.
-        counts = counts.union(recounted(texts, hash_filter(shared, "print"), longest).where(F.col("n") >= least)).distinct()
+        again = _occurrences(texts, hash_filter(shared, "print"), longest, each=True).groupBy("lang", "phrase").agg(F.count("*").alias("n"))
+        counts = counts.union(again.where(F.col("n") >= least)).distinct()
     counts = work.save(counts, "counts")
     languages = counts.select("lang").distinct()
     totals = languages.join(short, F.xxhash64("lang") == F.col("print")).select("lang", "n")
