@@ -33,6 +33,8 @@ WORD[list(b" \t")] = False
 OTHER = mix(LOWER.astype(np.uint64) + np.uint64(1000))
 
 LONGEST, LEAST, TOP = 5, 100, 2000
+#: Parts of a language's phrases that are ranked by themselves first.
+SHARES = 256
 #: Phrases that a task holds before it adds up equal ones.
 HELD = 1 << 21
 
@@ -218,8 +220,11 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     counts = work.save(counts, "counts")
     languages = counts.select("lang").distinct()
     totals = languages.join(short, F.xxhash64("lang") == F.col("print")).select("lang", "n")
-    best = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored(counts, totals).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    ranked = scored(counts, totals).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES)))
+    # The best of each share of a language come first, so no task ranks all its phrases.
+    for group in (["lang", "share"], ["lang"]):
+        best = W.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
     return work.finish(ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"), "phrases")
 
 
