@@ -37,6 +37,8 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 SHARES = 256
 #: Phrases that a task holds before it adds up equal ones.
 HELD = 1 << 21
+#: Rows that a task hands to Spark at once.
+SENT = 1 << 16
 
 
 class Grams:
@@ -101,6 +103,10 @@ def print_counts(texts: DataFrame, least: int, longest: int = 2, short: np.ndarr
         columns = [prints[first].view(np.int64), np.diff(np.append(first, len(prints))), sums, most]
         return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["print", "n", "checks", "spot"])
 
+    def in_parts(added):
+        # Spark holds a whole batch outside its heap, so large ones go in parts.
+        return (added.slice(start, SENT) for start in range(0, len(added), SENT))
+
     def run(batches):
         held = []
         for batch, start, grams in _runs(batches):
@@ -112,10 +118,11 @@ def print_counts(texts: DataFrame, least: int, longest: int = 2, short: np.ndarr
                 found = grams.likely(shared.value, longest)
             held += [(prints, check(at, size), spots[at]) for size, at, prints in found]
             if sum(len(part[0]) for part in held) > HELD:
-                yield add_up(held)
-                held = []
+                added, held = add_up(held), []
+                yield from in_parts(added)
         if held:
-            yield add_up(held)
+            added, held = add_up(held), []
+            yield from in_parts(added)
     found = texts.select("seed", "spot", "text").mapInArrow(run, "print long, n long, checks long, spot long")
     return found.groupBy("print").agg(*[F.sum(c).alias(c) for c in ("n", "checks")], F.max("spot").alias("spot")).where(F.col("n") >= least)
 
