@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.storage import Workspace
-from taxilake.llm.text import BASE, mix, prefix_hashes, slices, span_hashes
+from taxilake.llm.text import mix, powers, prefix_hashes, slices
 from taxilake.sources.tables import read
 
 LENGTH = 50
@@ -26,6 +26,9 @@ LENGTH = 50
 GRAM = 20
 BEFORE = LENGTH - GRAM
 BLOCK_BYTES = 2 << 20
+#: Bytes, or sorted rows, that are looked at in one go.
+TILE = 1 << 15
+BLOCKS_A_PART = 8
 ENTRY = np.dtype([("place", np.uint32), ("left", np.uint8), ("right", np.uint8), ("doc", np.int64),
                   ("bytes", np.uint8, BEFORE + LENGTH)])
 SPAN = np.dtype([("start", np.uint32), ("end", np.uint32)])
@@ -58,21 +61,34 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Sampled places in a block, with 48-bit hashes of the GRAM bytes there.
 
     A place is sampled if its hash is the least in some window of LENGTH bytes
-    that lies in one document.
+    that lies in one document. Tiles that fit a processor's cache are read one by one,
+    each with the bytes that its places share a window with.
     """
+    found = []
+    for first in range(0, len(data) - GRAM + 1, TILE):
+        low, high = max(first - BEFORE, 0), min(first + TILE + LENGTH, len(data))
+        inner = ends[np.searchsorted(ends, low, "right"):np.searchsorted(ends, high, "left")] - low
+        places, hashes = _tile_anchors(data[low:high], np.unique(inner))
+        own = slice(*np.searchsorted(places, [first - low, first - low + TILE]))
+        found.append((places[own] + low, hashes[own]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+
+
+def _tile_anchors(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of a short run of bytes that documents end in at ``cuts``."""
     count, spread = len(data) - LENGTH + 1, LENGTH - GRAM + 1
     if count < 1:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.arange(len(data) - GRAM + 1)
-    hashes = mix(span_hashes(prefix_hashes(data), at, at + GRAM)) >> np.uint64(16) | np.uint64(1)
-    least = sliding(hashes, spread, np.minimum)
-    cut = np.zeros(len(data) + 1, np.int32)
-    np.add.at(cut, ends[1:-1], 1)
-    within = np.cumsum(cut, dtype=np.int32)
-    least = np.where(within[:count] == within[LENGTH - 1:LENGTH - 1 + count], least, np.uint64(0))
-    edge = np.zeros(spread - 1, np.uint64)
-    most = sliding(np.concatenate([edge, least, edge]), spread, np.maximum)
-    places = np.flatnonzero(most == hashes)
+    prefixes = prefix_hashes(data)
+    _, down = powers(1 << 20)
+    hashes = mix((prefixes[GRAM:] - prefixes[:-GRAM]) * down[:len(data) - GRAM + 1]) >> np.uint64(16) | np.uint64(1)
+    least = np.zeros(count + 2 * (spread - 1), np.uint64)
+    least[spread - 1:spread - 1 + count] = sliding(hashes, spread, np.minimum)
+    crossing = (cuts[:, None] - np.arange(1, LENGTH)).ravel()
+    least[crossing[(crossing >= 0) & (crossing < count)] + spread - 1] = 0
+    places = np.flatnonzero(sliding(least, spread, np.maximum) == hashes)
     return places, hashes[places]
 
 
@@ -220,87 +236,69 @@ def merged(spans: np.ndarray) -> np.ndarray:
     return out
 
 
-def suffix_order(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort rows of bytes by merging, and tell how far each agrees with the one before it.
-
-    ``hashes[i, r]`` covers the first r bytes of row i. A comparison finds the common
-    extension of two rows by binary search over these hashes, then looks at one byte.
-    """
+def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort rows of bytes, and tell how many bytes each shares with the one before it."""
     count, width = text.shape
+    padded = np.zeros((count, -(-width // 8) * 8), np.uint8)
+    padded[:, :width] = text
+    order = np.lexsort(padded.view(">u8").astype(np.uint64).T[::-1])
+    agree = np.zeros(count, np.int64)
+    for first in range(1, count, TILE):
+        here = order[first - 1:first + TILE]
+        differs = np.ones((len(here) - 1, width + 1), bool)
+        np.not_equal(text[here[1:]], text[here[:-1]], out=differs[:, :width])
+        agree[first:first + TILE] = differs.argmax(axis=1)
+    return order, agree
+
+
+def _ranks(order: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """Numbers for sorted rows; those that are not ``apart`` from the one before share its number."""
+    out = np.empty(len(order), np.uint64)
+    out[order] = np.cumsum(apart, dtype=np.uint64)
+    return out
+
+
+def _least(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, and the smallest document of each one's key."""
+    sort = np.argsort(key)
+    key = key[sort]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return sort, np.repeat(np.minimum.reduceat(doc[sort], starts), np.diff(np.r_[starts, len(key)]))
 
-    def common(a, b):
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), width)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            equal = hashes[a, middle] == hashes[b, middle]
-            low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
-        return low
-
-    def before(a, b, ties):
-        upto = common(a, b)
-        at = np.minimum(upto, width - 1)
-        return np.where(upto == width, ties, text[a, at] < text[b, at])
-
-    order, run, places = np.arange(count), 1, np.arange(count)
-    while run < count:
-        base = places // (2 * run) * (2 * run)
-        right = places - base >= run
-        start = np.where(right, base, np.minimum(base + run, count))
-        low, high = start.copy(), np.where(right, base + run, np.minimum(base + 2 * run, count))
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            ahead = before(order[middle], order[open_], right[open_])
-            low[open_], high[open_] = np.where(ahead, middle + 1, low[open_]), np.where(ahead, high[open_], middle)
-        target = places - np.where(right, run, 0) + low - start
-        merged_order = np.empty_like(order)
-        merged_order[target] = order
-        order, run = merged_order, 2 * run
-    return order, np.r_[0, common(order[1:], order[:-1])]
-
-
-def covered(entries: np.ndarray, base: np.uint64 = BASE) -> np.ndarray:
+
+def covered(entries: np.ndarray) -> np.ndarray:
     """How far left and right of each anchor strings of LENGTH bytes reach that a smaller document holds.
 
-    Returns two columns, zero where there is none. Equality is first told by
-    hashes; the strings found are then compared byte by byte, and a collision
-    starts over with another hash base.
+    Returns two columns, zero where there is none. What follows the anchors is sorted
+    forwards and what precedes them backwards. Strings around two anchors are equal
+    if both parts are, and these are neighbours in the two orders.
     """
-    text = entries["bytes"]
-    steps = np.cumprod(np.full(LENGTH, base, np.uint64), dtype=np.uint64)
-    right = np.zeros((len(text), LENGTH + 1), np.uint64)
-    np.cumsum((text[:, BEFORE:].astype(np.uint64) + np.uint64(1)) * steps, axis=1, dtype=np.uint64, out=right[:, 1:])
-    _, chosen, back = np.unique(right[:, LENGTH], return_index=True, return_inverse=True)
-    order, agree = suffix_order(text[chosen, BEFORE:], right[chosen])
-    left, doc = np.zeros(len(text), np.uint64), entries["doc"]
-    reach, models = np.zeros((len(text), 2), np.int64), np.zeros((len(text), 2), np.int64)
+    reach = np.zeros((len(entries), 2), np.int64)
+    if not len(entries):
+        return reach
+    text, doc = entries["bytes"], entries["doc"]
+    left, right = entries["left"].astype(np.int64), entries["right"].astype(np.int64)
+    after, after_agree = suffix_order(text[:, BEFORE:])
+    ahead, ahead_agree = suffix_order(text[:, BEFORE - 1::-1])
+    shift = np.uint64(32)
+    # Surroundings that a smaller document has as a whole need no closer look, and no other anchor needs them.
+    whole = _ranks(ahead, ahead_agree < BEFORE) << shift | _ranks(after, after_agree < LENGTH)
+    same = np.unique(whole, return_inverse=True)[1] * (BEFORE + 1) * (LENGTH + 1) + left * (LENGTH + 1) + right
+    sort, least = _least(same, doc)
+    copied = np.zeros(len(doc), bool)
+    copied[sort] = doc[sort] > least
+    full = np.flatnonzero(copied & (left + right >= LENGTH))
+    reach[full] = np.c_[left[full], right[full]]
     for before in range(BEFORE + 1):
-        if before:
-            left = left + (text[:, BEFORE - before].astype(np.uint64) + np.uint64(1)) * steps[before - 1]
-        # Suffixes that agree on what remains of the string are neighbours in the order.
-        group = np.empty(len(order), np.uint64)
-        group[order] = np.cumsum(agree < LENGTH - before).astype(np.uint64)
-        valid = np.flatnonzero((entries["left"] >= before) & (entries["right"] >= LENGTH - before))
+        valid = np.flatnonzero(~copied & (left >= before) & (right >= LENGTH - before))
         if len(valid) < 2:
             continue
-        key = mix(left[valid] + mix(group[back[valid]] + np.uint64(1)))
-        sort = np.argsort(key)
-        key, valid = key[sort], valid[sort]
-        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-        sizes = np.diff(np.r_[starts, len(key)])
-        least = np.repeat(np.minimum.reduceat(doc[valid], starts), sizes)
-        later = doc[valid] > least
-        if not later.any():
-            continue
-        model = np.repeat(np.minimum.reduceat(np.where(later, len(text), valid), starts), sizes)
-        hit, model = valid[later], model[later]
-        reach[hit, 0], models[hit, 0] = before, model
-        new = reach[hit, 1] == 0
-        reach[hit[new], 1], models[hit[new], 1] = LENGTH - before, model[new]
-    hit = np.flatnonzero(reach[:, 1])
-    for side, first in ((0, BEFORE - reach[hit, 0]), (1, BEFORE + reach[hit, 1] - LENGTH)):
-        at = first[:, None] + np.arange(LENGTH)
-        if (text[hit[:, None], at] != text[models[hit, side][:, None], at]).any():
-            return covered(entries, mix(np.array([base]))[0] | np.uint64(1))
+        key = _ranks(ahead, ahead_agree < before)[valid] << shift | _ranks(after, after_agree < LENGTH - before)[valid]
+        sort, least = _least(key, doc[valid])
+        hit = valid[sort[doc[valid[sort]] > least]]
+        reach[hit, 0] = before
+        new = hit[reach[hit, 1] == 0]
+        reach[new, 1] = LENGTH - before
     return reach
 
 
@@ -360,14 +358,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     empty. Rows that share a doc_id remove nothing from each other; a row
     without doc_id is left whole and removes nothing.
 
-    The number of parts that anchors are dealt to follows
-    ``spark.sql.shuffle.partitions``, which should suit the input's size.
+    The number of parts that anchors are dealt to follows the number of blocks,
+    and is at least four times ``spark.sql.shuffle.partitions``.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "repeated-spans")
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = work.save(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _blocks, "block long, ids array<long>, digests array<binary>, ends binary, data binary"), "blocks")
+    parts = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), blocks.count() // BLOCKS_A_PART)
     row, answer = "part long, block long, blob binary", "block long, blob binary"
     gathered = F.collect_list("blob").alias("blobs")
     # A later copy of a whole document goes at once; its strings all start in the first one.

@@ -1,9 +1,11 @@
 """Operators over documents against brute force, on small texts made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,3 +215,20 @@ def test_empty_tables(spark, docs):
     assert suffixes.repeated_spans(none).count() == 0
     assert curriculum.mixed(none).count() == 0
     assert secrets.secret_spans(none).count() == 0
+
+
+def test_anchors_do_not_depend_on_tiles(monkeypatch):
+    data = np.random.default_rng(3).integers(0, 5, 3000).astype(np.uint8)
+    ends = np.array([0, 0, 30, 700, 701, 1800, 3000])
+    places, hashes = suffixes.anchors(data, ends)
+    monkeypatch.setattr(suffixes, "TILE", 64)
+    tiled = suffixes.anchors(data, ends)
+    assert len(places) and (tiled[0] == places).all() and (tiled[1] == hashes).all()
+
+
+def test_suffixes_are_sorted_by_their_bytes():
+    rows = np.random.default_rng(4).integers(0, 2, (300, 11)).astype(np.uint8)
+    order, agree = suffixes.suffix_order(rows)
+    texts = [rows[i].tobytes() for i in order]
+    assert texts == sorted(texts)
+    assert agree.tolist() == [0] + [len(os.path.commonprefix(pair)) for pair in zip(texts, texts[1:])]
