@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import uuid
 from urllib.parse import unquote
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.dedup import keep_first
@@ -124,15 +125,27 @@ def _stored(path: str, partitioning: Partitioning, values: Sequence, like: DataF
     return rows.withColumn(column, F.col(column).cast(like.schema[column].dataType))
 
 
-def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: str) -> None:
+def _writer(df: DataFrame, mode: str) -> DataFrameWriter:
+    # Hashed ids, which fill much of a table, take half the space with this codec.
+    return df.write.mode(mode).option("compression", "zstd")
+
+
+def _balanced(df: DataFrame, partitioning: Partitioning, arranged: bool) -> DataFrame:
+    """Rows tagged with their storage partition and gathered by it.
+
+    Adaptive execution splits a hot partition over several tasks and packs small
+    ones together, so files stay even. Rows that are ``arranged``, each task
+    holding few partitions already, are not shuffled again.
+    """
+    tagged = df if partitioning.column in df.columns else partitioning.tag(df)
+    return tagged if arranged else tagged.hint("rebalance", partitioning.column)
+
+
+def _write(df: DataFrame, path: str, partitioning: Partitioning | None, mode: str, arranged: bool = False) -> None:
     if partitioning is None:
-        df.write.mode(mode).parquet(path)
+        _writer(df, mode).parquet(path)
         return
-    tagged = df if partitioning.column in df.columns else partitioning.tag(df)
-    # Rebalance by partition value: adaptive execution splits a hot partition
-    # over several tasks and packs small ones together, so files stay even.
-    (tagged.hint("rebalance", partitioning.column)
-     .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    (_writer(_balanced(df, partitioning, arranged), mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(partitioning.column).parquet(path))
 
 
@@ -143,14 +156,15 @@ def _ensure_readable(df: DataFrame, path: str, partitioning: Partitioning) -> No
             f"{path}/{partition_folder(partitioning.column, None)}")
 
 
-def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None) -> None:
-    """Replace the whole table (rows and schema) with ``df``."""
+def overwrite(df: DataFrame, path: str, partitioning: Partitioning | None = None, arranged: bool = False) -> None:
+    """Replace the whole table (rows and schema) with ``df``.
+
+    ``arranged`` says that the rows already lie together by storage partition.
+    """
     if partitioning is None:
-        df.write.mode("overwrite").parquet(path)
+        _writer(df, "overwrite").parquet(path)
         return
-    tagged = partitioning.tag(df)
-    (tagged.hint("rebalance", partitioning.column)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (_writer(_balanced(partitioning.tag(df), partitioning, arranged), "overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partitioning.column).parquet(path))
     _ensure_readable(df, path, partitioning)
 
@@ -187,9 +201,26 @@ def append_evolving(batch: DataFrame, path: str, partitioning: Partitioning | No
     append(batch, path, partitioning)
 
 
-def _stage(df: DataFrame, path: str, partitioning: Partitioning | None) -> DataFrame:
+@contextmanager
+def unsorted_writes(spark: SparkSession, files: int = 1000) -> Iterator[None]:
+    """Writes by partition column within this block stream each row to its partition's file.
+
+    Otherwise a task sorts all its rows by partition first, which takes memory
+    for all of them. Only for rows of which each task holds few partitions: it
+    keeps a file open for each, up to ``files``.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _stage(df: DataFrame, path: str, partitioning: Partitioning | None, arranged: bool = False) -> DataFrame:
     """Write ``df`` to a staging folder and read it back, cutting its lineage."""
-    _write(df, path, partitioning, "overwrite")
+    _write(df, path, partitioning, "overwrite", arranged)
     schema = (partitioning.tag(df) if partitioning is not None and partitioning.column not in df.columns
               else df).schema
     return read_table(df.sparkSession, path, partitioning, keep_partition_column=True, schema=schema)
@@ -234,7 +265,7 @@ def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touche
     try:
         staged = _stage(new_rows, staging, partitioning)
         filled = set(listed_partitions(spark, staging, partitioning.column))
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        _writer(staged, "overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(partitioning.column).parquet(path)
         emptied = [v for v in touched if v not in filled]
         if emptied:
@@ -246,28 +277,33 @@ def _swap_partitions(spark: SparkSession, path: str, new_rows: DataFrame, touche
 
 
 def check_batch_keys(batch: DataFrame, keys: Sequence[str]) -> None:
-    """Raise :class:`BatchKeyError` if a key is NULL or repeats in ``batch``."""
+    """Raise :class:`BatchKeyError` if a key is NULL or repeats in ``batch``.
+
+    Short hashes of the keys are compared first; only if two are equal are the
+    keys themselves.
+    """
     any_null = F.greatest(*[F.col(k).isNull().cast("int") for k in keys]) if len(keys) > 1 \
         else F.col(keys[0]).isNull().cast("int")
-    stats = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(any_null).alias("null_key"))
+    stats = (batch.groupBy(F.xxhash64(*keys)).agg(F.count(F.lit(1)).alias("n"), F.max(any_null).alias("null_key"))
              .agg(F.max("n").alias("most"), F.max("null_key").alias("nulls")).first())
     if stats["nulls"]:
         raise BatchKeyError(f"batch has NULL values in key {list(keys)}")
-    if stats["most"] is not None and stats["most"] > 1:
+    if stats["most"] is not None and stats["most"] > 1 and not batch.groupBy(*keys).count().where("count > 1").isEmpty():
         raise BatchKeyError(f"batch repeats key {list(keys)}")
 
 
 def merge(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
-          key_fixes_partition: bool = True) -> None:
+          key_fixes_partition: bool = True, arranged: bool = False) -> None:
     """Upsert: batch rows replace target rows with equal keys, new keys are added.
 
     The batch must have unique, non-NULL keys; otherwise it is rejected and the
     table is left unchanged. When ``key_fixes_partition`` is true a key always
     lands in the same storage partition, so only the batch's partitions are
     read and rewritten; otherwise the partitions holding matched keys are
-    found with a semi-join first.
+    found with a semi-join first. ``arranged`` says that the batch already lies
+    together by storage partition, which saves a shuffle of it.
     """
-    _replace_keys(batch, path, keys, partitioning, key_fixes_partition, check_keys=True)
+    _replace_keys(batch, path, keys, partitioning, key_fixes_partition, check_keys=True, arranged=arranged)
 
 
 def delete_insert(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
@@ -329,13 +365,14 @@ def _first_load(spark: SparkSession, staging: str, staged: DataFrame, path: str,
 
 
 def _replace_keys(batch: DataFrame, path: str, keys: Sequence[str], partitioning: Partitioning,
-                  key_fixes_partition: bool, check_keys: bool, gone: DataFrame | None = None) -> None:
+                  key_fixes_partition: bool, check_keys: bool, gone: DataFrame | None = None,
+                  arranged: bool = False) -> None:
     # The batch is computed once, into a staging folder; the key check, the
     # partition list and the rewrite all read that copy.
     spark = batch.sparkSession
     batch_staging = _staging_path(path)
     try:
-        staged = _stage(batch, batch_staging, partitioning)
+        staged = _stage(batch, batch_staging, partitioning, arranged)
         if check_keys:
             check_batch_keys(staged, keys)
         touched = listed_partitions(spark, batch_staging, partitioning.column)
@@ -412,13 +449,13 @@ def high_water_mark(spark: SparkSession, path: str, ts: str, partitioning: Parti
 
 
 def load_after_high_water(batch: DataFrame, path: str, ts: str, keys: Sequence[str],
-                          partitioning: Partitioning, lookback=None) -> None:
+                          partitioning: Partitioning, lookback=None, arranged: bool = False) -> None:
     """Merge only batch rows with ``ts`` strictly after the table's newest ``ts``.
 
     A missing or empty table counts as a first load: the whole batch loads.
     Rows at or before the mark are skipped even if their key is new, unless a
     ``lookback`` (a ``datetime.timedelta``) moves the mark back to pick up
-    late rows; they are merged on their keys, so reloading them is harmless.
+    late rows; they are merged on their keys, so reloading them is harmless. ``arranged`` is as in :func:`merge`.
     """
     spark = batch.sparkSession
     mark = high_water_mark(spark, path, ts, partitioning)
@@ -427,4 +464,4 @@ def load_after_high_water(batch: DataFrame, path: str, ts: str, keys: Sequence[s
     # The mark is a zone-less wall-clock time: build the literal from its text
     # so that no process or session time zone shifts it.
     fresh = batch if mark is None else batch.where(F.col(ts) > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz"))
-    merge(fresh, path, keys, partitioning)
+    merge(fresh, path, keys, partitioning, arranged=arranged)

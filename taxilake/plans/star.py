@@ -193,13 +193,16 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame, batch_keys: Sequen
     code becomes 0 and is labelled from the lookup, ``Unknown`` when absent.
     With ``batch_keys`` (columns carried through staging, e.g. the file
     month) each batch is deduplicated on its own and those columns are kept.
+
+    Trips are dealt to tasks by ranges of pickup time, which is part of the key:
+    the same shuffle serves the deduplication and a later write by pickup month.
     """
     payments = payment_types.select(F.col("payment_type").cast("int").alias("payment_type"),
                                     F.col("description").alias("payment_type_description"))
     coded = unioned.withColumn("payment_type", F.coalesce(F.col("payment_type"), F.lit(0)))
     # Id and label follow from other columns, so they break no ties and are added to the survivors only.
     ties = [c for c in CLEAN_COLUMNS if c in UNION_COLUMNS]
-    kept = keep_earliest(coded, [*TRIP_KEY, *batch_keys], "dropoff_datetime", tiebreak_columns=ties)
+    kept = keep_earliest(coded.repartitionByRange("pickup_datetime"), [*TRIP_KEY, *batch_keys], "dropoff_datetime", tiebreak_columns=ties)
     return lookup(kept, payments, "payment_type", "left").withColumns({
         "payment_type_description": F.coalesce(F.col("payment_type_description"), F.lit(UNKNOWN_PAYMENT)),
         "trip_id": surrogate_key(F.col("vendor_id"), time_text("pickup_datetime"),
@@ -307,12 +310,12 @@ def load_fact_table(facts: DataFrame, path: str, schema: StructType = FACT_SCHEM
     An empty or missing table counts as a first load. A ``schema`` with further
     columns lets the table grow by them; any other difference is refused.
     """
-    load_after_high_water(enforce(facts, schema), path, "pickup_datetime", ["trip_id"], PICKUP_MONTH)
+    load_after_high_water(enforce(facts, schema), path, "pickup_datetime", ["trip_id"], PICKUP_MONTH, arranged=True)
 
 
 def rebuild_fact_table(facts: DataFrame, path: str) -> None:
     """Full refresh: replace the fact table's rows and schema, no high-water rule."""
-    overwrite(enforce(facts, FACT_SCHEMA), path, PICKUP_MONTH)
+    overwrite(enforce(facts, FACT_SCHEMA), path, PICKUP_MONTH, arranged=True)
 
 
 def read_fact_table(spark, path: str) -> DataFrame:
@@ -527,7 +530,7 @@ def grow_fact_table(spark, root: str) -> DataFrame:
              (yellow.select(*wider.names), wider),
              (recent.where(F.col("service_type") == SERVICE_GREEN), FACT_SCHEMA)]
     for load, declared in loads:
-        merge(enforce(load, declared), path, ["trip_id"], PICKUP_MONTH)
+        merge(enforce(load, declared), path, ["trip_id"], PICKUP_MONTH, arranged=True)
     stored = StructType([*wider.fields, StructField(PICKUP_MONTH.column, StringType())])
     return read_table(spark, path, PICKUP_MONTH, schema=stored).select(*wider.names)
 

@@ -171,9 +171,9 @@ def current_revenue_view(spark: SparkSession, root: str) -> DataFrame:
     facts = star.facts_from_raw(*star.raw_inputs(spark, root))
     path = f"{work_dir(spark, 'view')}/trip_facts"
     early = F.col("pickup_datetime") < F.lit("2020-07-01 00:00:00").cast("timestamp_ntz")
-    merge(facts.where(early), path, ["trip_id"], star.PICKUP_MONTH)
+    merge(facts.where(early), path, ["trip_id"], star.PICKUP_MONTH, arranged=True)
     revenue_view(spark, "monthly_zone_revenue_view", path)
-    merge(facts.where(~early), path, ["trip_id"], star.PICKUP_MONTH)
+    merge(facts.where(~early), path, ["trip_id"], star.PICKUP_MONTH, arranged=True)
     return spark.table("monthly_zone_revenue_view")
 
 
@@ -183,9 +183,9 @@ def load_after_high_water_job(spark: SparkSession, root: str) -> DataFrame:
     facts = star.facts_from_raw(*star.raw_inputs(spark, root))
     path = f"{work_dir(spark, 'high-water')}/trip_facts"
     ts = F.col("pickup_datetime")
-    merge(facts.where(ts < F.lit("2020-07-01 00:00:00").cast("timestamp_ntz")), path, ["trip_id"], star.PICKUP_MONTH)
+    merge(facts.where(ts < F.lit("2020-07-01 00:00:00").cast("timestamp_ntz")), path, ["trip_id"], star.PICKUP_MONTH, arranged=True)
     batch = facts.where(ts >= F.lit("2020-06-15 00:00:00").cast("timestamp_ntz"))
-    load_after_high_water(batch, path, "pickup_datetime", ["trip_id"], star.PICKUP_MONTH)
+    load_after_high_water(batch, path, "pickup_datetime", ["trip_id"], star.PICKUP_MONTH, arranged=True)
     return star.read_fact_table(spark, path)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilake.functions import month_text
+from taxilake.operators import tables
 from taxilake.operators.tables import (BatchKeyError, Partitioning, SchemaConflict, append, append_evolving,
                                        delete_insert, high_water_mark, load_after_high_water, merge,
                                        merge_keep_best, overwrite, read_table, replace_interval, table_exists)
@@ -206,3 +207,25 @@ def test_loads_open_only_the_partitions_they_touch(spark, scratch):
     merge(spark.createDataFrame([(0, "new", 1.5), (12, "new", None)], "k bigint, v string, gained double"), path, ["k"], by_part)
     found = spark.read.parquet(f"{path}/part=0").collect()
     assert sorted((r.k, r.v, r.gained) for r in found) == [(0, "new", 1.5), (3, "old", None), (6, "old", None), (12, "new", None)]
+
+
+def test_unsorted_writes_stream_rows_to_one_file_per_value(spark, scratch):
+    rows = spark.range(100).withColumn("part", F.col("id") % 3).repartition(1)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with tables.unsorted_writes(spark):
+        assert int(spark.conf.get(setting)) > 3
+        rows.write.partitionBy("part").parquet(f"{scratch}/t")
+    assert spark.conf.get(setting) == before
+    stored = spark.read.parquet(f"{scratch}/t")
+    assert len(stored.inputFiles()) == 3
+    assert {(r.id, r.part) for r in stored.collect()} == {(i, i % 3) for i in range(100)}
+
+
+def test_arranged_batches_keep_their_tasks(spark, scratch):
+    month = tables.Partitioning("part", lambda: F.col("id") % 2)
+    batch = spark.range(40).repartition(4)
+    tables.merge(batch, f"{scratch}/t", ["id"], month, arranged=True)
+    stored = tables.read_table(spark, f"{scratch}/t", month)
+    assert len(stored.inputFiles()) == 8
+    assert sorted(r.id for r in stored.collect()) == list(range(40))
