@@ -16,6 +16,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures", "status"]
 
@@ -127,6 +128,18 @@ def _long(wide: DataFrame, labelled: list[tuple[Check, str]]) -> DataFrame:
         for c, name in labelled])).alias("r")).select("r.*")
 
 
+def _short(df: DataFrame, col: str) -> Column:
+    """A value to group by instead of ``col``, equal for equal values only.
+
+    Hexadecimal text, the form of hashed ids, is packed into half its bytes.
+    """
+    c = F.col(col)
+    if df.select(c).schema[0].dataType != StringType():
+        return c
+    packed = F.concat(F.lit(b"\x01"), F.unhex(c))
+    return F.when(c.rlike("^([0-9a-f]{2})+$"), packed).otherwise(F.concat(F.lit(b"\x00"), c.cast("binary")))
+
+
 def _fused_with_unique(df: DataFrame, unique_check: Check, row_checks: list[Check]) -> tuple[DataFrame, list[Check]]:
     """The unique check and the row checks that decompose, in one grouped pass.
 
@@ -138,10 +151,10 @@ def _fused_with_unique(df: DataFrame, unique_check: Check, row_checks: list[Chec
     col = unique_check.column_name
     fusable = [c for c in row_checks if c.violation is not None or c.check_name == "not_empty"]
     rest = [c for c in row_checks if c not in fusable]
-    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("__n"), *[
+    per_value = df.groupBy(_short(df, col).alias("__value")).agg(F.count(F.lit(1)).alias("__n"), *[
         F.count_if(F.coalesce(c.violation, F.lit(False))).alias(f"__v{i}")
         for i, c in enumerate(fusable) if c.violation is not None])
-    aggs = [F.count_if(F.col(col).isNotNull() & (F.col("__n") > 1)).alias("__unique")]
+    aggs = [F.count_if(F.col("__value").isNotNull() & (F.col("__n") > 1)).alias("__unique")]
     for i, c in enumerate(fusable):
         if c.violation is not None:
             aggs.append(F.coalesce(F.sum(f"__v{i}"), F.lit(0)).alias(f"__f{i}"))

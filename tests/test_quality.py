@@ -103,3 +103,9 @@ def test_scalar_check(spark):
     report = q.run_checks(df, "t", [q.scalar("row_count_is_2", F.count(F.lit(1)), 2),
                                      q.scalar("row_count_is_3", F.count(F.lit(1)), 3)])
     assert sorted((r.check_name, r.failures) for r in report.collect()) == [("row_count_is_2", 0), ("row_count_is_3", 1)]
+
+
+def test_unique_tells_packed_ids_from_other_text(spark):
+    df = spark.createDataFrame([("ab",), ("ab",), ("AB",), ("abc",), ("",), ("\u0001«",), (None,), (None,)], "id string")
+    report = {r.check_name: r.failures for r in q.run_checks(df, "t", [q.unique("id"), q.not_null("id")]).collect()}
+    assert report == {"unique": 1, "not_null": 2}
