@@ -31,22 +31,23 @@ def previous_pickups(facts: DataFrame) -> DataFrame:
 
     Of several trips picked up at that moment, the one with the smallest id
     counts. Within a day, a window finds it; the first pickups of a day take the
-    last one of the zone's previous busy day. ``facts`` is read twice.
+    last one of the zone's previous busy day. Trips are shuffled once, by zone and
+    day; every step over trips works on that.
     """
     zone, at = "pickup_location_id", "pickup_datetime"
-    moment = facts.groupBy(zone, at).agg(F.min("trip_id").alias("id"))
-    last = moment.groupBy(zone, F.to_date(at).alias("day")).agg(F.max(F.struct(F.col(at).alias("at"), "id")).alias("last"))
-    carried = last.select(F.col(zone).alias("zone"), F.col("day").alias("on"), F.lag("last").over(
-        Window.partitionBy(zone).orderBy("day")).alias("carried"))
-    trips = facts.select("trip_id", zone, at, F.to_date(at).alias("day"))
-    same_moment = Window.partitionBy(zone, "day", at)
+    trips = facts.select("trip_id", at, F.struct(zone, F.to_date(at).alias("day")).alias("place")).repartition("place")
+    moment = trips.groupBy("place", at).agg(F.min("trip_id").alias("id"))
+    last = moment.groupBy("place").agg(F.max(F.struct(F.col(at).alias("at"), "id")).alias("last"))
+    carried = last.select(F.col("place").alias("on"), F.lag("last").over(
+        Window.partitionBy(f"place.{zone}").orderBy("place.day")).alias("carried"))
+    same_moment = Window.partitionBy("place", at)
     trips = trips.withColumn("moment", F.struct(F.col(at).alias("at"), F.min("trip_id").over(same_moment).alias("id")))
-    before = Window.partitionBy(zone, "day").orderBy(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01")), F.col(at))) \
+    before = Window.partitionBy("place").orderBy(F.timestamp_diff("MICROSECOND", F.to_timestamp_ntz(F.lit("1970-01-01")), F.col(at))) \
         .rangeBetween(Window.unboundedPreceding, -1)
     trips = trips.withColumn("earlier", F.max("moment").over(before))
-    found = trips.join(carried, F.col(zone).eqNullSafe(F.col("zone")) & (F.col("day") == F.col("on")), "left").withColumn(
-        "previous", F.coalesce("earlier", "carried"))
-    return found.select("trip_id", zone, at, F.col("previous.id").alias("previous_trip_id"), F.col("previous.at").alias("previous_pickup"),
+    # Places compare as a whole, so trips without a zone find theirs too.
+    found = trips.join(carried, F.col("place") == F.col("on"), "left").withColumn("previous", F.coalesce("earlier", "carried"))
+    return found.select("trip_id", f"place.{zone}", at, F.col("previous.id").alias("previous_trip_id"), F.col("previous.at").alias("previous_pickup"),
                         (epoch_seconds(at) - epoch_seconds("previous.at")).alias("seconds_since_previous"))
 
 

@@ -53,3 +53,24 @@ def test_forecast_is_no_worse_than_recent_means(spark, sf001):
     def error(forecast):
         return ((real.total_trips - forecast) ** 2).mean() ** 0.5
     assert len(real) == len(found) and error(real.forecast_trips) <= 1.05 * error(plain)
+
+
+def test_trips_are_shuffled_once_for_deduplication_and_storage(spark):
+    types = {f.name: f.dataType for f in star.FACT_SCHEMA.fields}
+    trips = spark.range(2).select(*[F.col("id").cast("string").cast(types[c]).alias(c) for c in star.UNION_COLUMNS])
+    payments = spark.createDataFrame([(0, "Unknown")], "payment_type int, description string")
+    plan = star.clean_trips(trips, payments)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(pickup_datetime") == 1
+    assert "Exchange hashpartitioning(vendor_id" not in plan
+
+
+def test_previous_pickups_shuffle_trips_by_zone_and_day_only(spark):
+    facts = spark.createDataFrame([("a", None, "2020-01-01 10:00:00"), ("b", None, "2020-01-03 09:00:00"), ("c", 7, "2020-01-03 09:30:00"),
+                                   ("d", 7, "2020-01-03 09:30:00"), ("e", 7, "2020-01-03 09:31:00")],
+                                  "trip_id string, pickup_location_id int, at string").select(
+        "trip_id", "pickup_location_id", F.col("at").cast("timestamp_ntz").alias("pickup_datetime"))
+    found = usage.previous_pickups(facts)
+    assert {r.trip_id: (r.previous_trip_id, r.seconds_since_previous) for r in found.collect()} == {
+        "a": (None, None), "b": ("a", 47 * 3600), "c": (None, None), "d": (None, None), "e": ("c", 60)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression [place") == 2
