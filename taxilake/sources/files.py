@@ -19,7 +19,7 @@ from pyspark.sql.types import (DataType, DoubleType, FloatType, IntegerType, Lon
                                StructType, TimestampType)
 
 from taxilake.functions.dates import months_touched
-from taxilake.operators.tables import hadoop_path, overwrite
+from taxilake.operators.tables import hadoop_path, overwrite, unsorted_writes
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MONTHLY_NAME = re.compile(r"^(?P<service>[a-z]+)_tripdata_(?P<month>\d{4}-\d{2})\.(?P<ext>.+)$")
@@ -274,9 +274,11 @@ def convert_csv_to_parquet(spark: SparkSession, source: str, target: str, ext: s
     for service, paths in sorted(pending.items()):
         month = F.regexp_extract(F.col("_metadata.file_path"), rf"{service}_tripdata_(\d{{4}}-\d{{2}})\.", 1)
         for rows in _inferred_groups(spark, paths):
-            (rows.withColumns({"taxi_type": F.lit(service), "file_month": month})
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("taxi_type", "file_month").parquet(target))
+            # A task reads whole files, each of one month.
+            with unsorted_writes(spark):
+                (rows.withColumns({"taxi_type": F.lit(service), "file_month": month})
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("taxi_type", "file_month").parquet(target))
     return (spark.read.parquet(target).groupBy("taxi_type", "file_month")
             .agg(F.count(F.lit(1)).alias("row_count")))
 
