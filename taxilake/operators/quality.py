@@ -165,8 +165,14 @@ def _fused_with_unique(df: DataFrame, unique_check: Check, row_checks: list[Chec
     return part, rest
 
 
+def _may_repeat(df: DataFrame, col: str) -> bool:
+    """Whether two non-NULL values of ``col`` have one short hash; if none have, none are equal."""
+    per_hash = df.where(F.col(col).isNotNull()).groupBy(F.xxhash64(col)).agg(F.count(F.lit(1)).alias("n"))
+    return (per_hash.agg(F.max("n")).first()[0] or 0) > 1
+
+
 def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check],
-               raise_on_error: bool = False) -> DataFrame:
+               raise_on_error: bool = False, stored: bool = False) -> DataFrame:
     """Run a table's checks and return the report, one row per check.
 
     When the suite has a ``unique`` check, it and the row checks are
@@ -174,12 +180,19 @@ def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check],
     share one aggregation. Each other key check adds one grouped pass. With
     ``raise_on_error`` the report is computed at once and
     :class:`DataCheckError` is raised if any check fails.
+
+    ``stored`` says that ``df`` reads a stored table, which is cheap to read
+    again: short hashes of the unique column are then compared at once, and the
+    grouped pass, which shuffles the values themselves, runs only if two are equal.
     """
     parts: list[DataFrame] = []
     row_checks = [c for c in checks if c.measure is not None]
     key_checks = [c for c in checks if c.evaluate is not None]
     first_unique = next((c for c in key_checks if c.check_name == "unique"), None)
-    if first_unique is not None:
+    if first_unique is not None and stored and not _may_repeat(df, first_unique.column_name):
+        row_checks = [Check("unique", first_unique.column_name, F.lit(0)), *row_checks]
+        key_checks = [c for c in key_checks if c is not first_unique]
+    elif first_unique is not None:
         part, row_checks = _fused_with_unique(df, first_unique, row_checks)
         parts.append(part)
         key_checks = [c for c in key_checks if c is not first_unique]

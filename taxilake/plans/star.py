@@ -342,18 +342,18 @@ def star_checks_suite(payment_types: DataFrame, staged_green: DataFrame,
     and total not NULL, service in Green/Yellow. Facts: the same plus both
     locations present in the zone dimension. Dimensions: id unique and not
     NULL. Mart: keys and totals not NULL, service accepted, keys unique
-    together.
+    together. ``clean`` and ``facts`` are read from stored tables.
     """
     reports = [
         q.run_checks(payment_types, "payment_types", [q.not_null("payment_type"), q.unique("payment_type")]),
         q.run_checks(staged_green, "stg_green_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
         q.run_checks(staged_yellow, "stg_yellow_tripdata", [q.not_null("vendor_id"), q.not_null("pickup_datetime")]),
-        q.run_checks(clean, "int_trips", trip_checks()),
+        q.run_checks(clean, "int_trips", trip_checks(), stored=True),
         q.run_checks(zone_dim, "dim_zones", [q.unique("location_id"), q.not_null("location_id")]),
         q.run_checks(vendors, "dim_vendors", [q.unique("vendor_id"), q.not_null("vendor_id")]),
         q.run_checks(facts, "fct_trips", trip_checks() + [
             q.relationship("pickup_location_id", zone_dim, "location_id"),
-            q.relationship("dropoff_location_id", zone_dim, "location_id")]),
+            q.relationship("dropoff_location_id", zone_dim, "location_id")], stored=True),
         q.run_checks(mart, "fct_monthly_zone_revenue", [
             q.not_null("pickup_zone"), q.not_null("revenue_month"), q.not_null("service_type"),
             q.not_null("revenue_monthly_total_amount"), q.not_null("total_monthly_trips"),

@@ -109,3 +109,15 @@ def test_unique_tells_packed_ids_from_other_text(spark):
     df = spark.createDataFrame([("ab",), ("ab",), ("AB",), ("abc",), ("",), ("\u0001«",), (None,), (None,)], "id string")
     report = {r.check_name: r.failures for r in q.run_checks(df, "t", [q.unique("id"), q.not_null("id")]).collect()}
     assert report == {"unique": 1, "not_null": 2}
+
+
+def test_stored_table_shuffles_its_ids_only_if_hashes_repeat(spark, scratch):
+    checks = [q.unique("id"), q.not_null("id"), q.accepted_values("id", ["a", "b"]), q.not_empty()]
+    for name, ids, repeated in [("single", ["a", "b", "c", None, None], 0), ("twice", ["a", "a", "c", "c", "b", None], 2),
+                                ("none", [], 0)]:
+        spark.createDataFrame([(i,) for i in ids], "id string").write.parquet(f"{scratch}/{name}")
+        table = spark.read.parquet(f"{scratch}/{name}")
+        report = q.run_checks(table, "t", checks, stored=True)
+        assert sorted(report.collect()) == sorted(q.run_checks(table, "t", checks).collect())
+        assert {r.check_name: r.failures for r in report.collect()}["unique"] == repeated
+        assert ("__value" in report._jdf.queryExecution().toString()) == (repeated > 0)
