@@ -229,3 +229,16 @@ def test_arranged_batches_keep_their_tasks(spark, scratch):
     stored = tables.read_table(spark, f"{scratch}/t", month)
     assert len(stored.inputFiles()) == 8
     assert sorted(r.id for r in stored.collect()) == list(range(40))
+
+
+def test_rows_stream_to_their_partitions_without_a_sort(spark, scratch):
+    spark.sql("create table streamed_months (fare int, month string) using parquet partitioned by (month) "
+              f"location '{scratch}/months'")
+    insert = "explain insert into streamed_months select cast(id as int), cast(id % 3 as string) from range(9)"
+    try:
+        assert "Sort [" in spark.sql(insert).first()[0]
+        with tables.unsorted_writes(spark):
+            assert "Sort [" not in spark.sql(insert).first()[0]
+        assert "Sort [" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("drop table streamed_months")
